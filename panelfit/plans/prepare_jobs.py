@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.functions.rdump import render_model_input
 from panelfit.operators import inputs as inp
 from panelfit.operators import panel as pnl
 from panelfit.operators.series import add_time_since_start as _add_tss
 from panelfit.operators.series import add_upc_in_brand as _add_uib
 from panelfit.operators.series import keep_longest_run as _keep_longest_run
 from panelfit.operators.series import label_runs as _label_runs
-from panelfit.plans.prepare import prepare_stages, stage_pass_rates, stages_from_folder
+from panelfit.plans.prepare import stage_pass_rates, stages_from_folder
 from panelfit.plans.study import STUDY_RULES
 from panelfit.schemas import FIT, Rules
+from panelfit.sources.sinks import model_input_documents
 from panelfit.sources.tables import read_sales_tables
 
 # ---------------------------------------------------------------------------
@@ -418,18 +418,7 @@ def prepare_fit_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each prepared fit as ``<category>/<stem>.R`` and its R-dump text;
     :func:`panelfit.sources.sinks.write_rdump_files` writes them out."""
-    inputs = prepare_fit_inputs(spark, tables_dir)
-    return rdump_documents(inputs)
-
-
-def rdump_documents(inputs: DataFrame) -> DataFrame:
-    """(path, content) of every model input row."""
-    fields = {name: F.col(name) for name in ("t", "time_since_start", "dollars", "units", "acv", "obs_id", "upc_id", "avgunitprice", "upc_in_brand", "N_upc", "N_obs", "obs_per_upc")}
-    fields["brand_id"] = F.array_repeat(F.col("brand_id"), F.col("N_obs"))
-    return inputs.select(
-        F.concat(F.col("thg_category"), F.lit("/"), F.col("stem"), F.lit(".R")).alias("path"),
-        render_model_input(fields).alias("content"),
-    )
+    return model_input_documents(prepare_fit_inputs(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
