@@ -18,6 +18,7 @@ from panelfit.operators import runs
 from panelfit.operators.inputs import largest_inputs
 from panelfit.operators.inputs import upc_index as _upc_index
 from panelfit.plans.prepare_jobs import prepare_fit_inputs
+from panelfit.plans.summary_jobs import DRAWS_SQL
 from panelfit.plans.study import FIRST_SEED, MAX_ATTEMPTS, N_CHAINS
 from panelfit.schemas import MODEL_INPUT_FIELDS
 from panelfit.sources import model_inputs as mi
@@ -51,6 +52,9 @@ def check_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mi.check_model_inputs(_files(spark, tables_dir))
 
 
+UPC_INDEX_SQL = DRAWS_SQL + "SELECT thg_category, stem, brand_id, idx, upc_id FROM upc_idx"
+
+
 def upc_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored input, its products numbered by first appearance."""
     return _upc_index(parse_model_inputs(spark, tables_dir))
