@@ -40,7 +40,11 @@ def fit_run_report(events: DataFrame, n_chains: int = 8) -> DataFrame:
     killed, seconds from the first start until half the chains finished
     (the ceil(n/2)-th finish) and until all finished (complete attempts only),
     and ``complete``."""
-    chains = chain_status(events)
+    return report_from_chains(chain_status(events), n_chains)
+
+
+def report_from_chains(chains: DataFrame, n_chains: int = 8) -> DataFrame:
+    """:func:`fit_run_report` from a :func:`chain_status` table."""
     half_rank = math.ceil(n_chains / 2)
     by_finish = Window.partitionBy("fit_path", "attempt").orderBy(F.col("finished_at").asc_nulls_last(), "chain")
     chains = chains.withColumn("_finish_rank", F.when(F.col("finished_at").isNotNull(), F.row_number().over(by_finish)))

@@ -60,6 +60,20 @@ def upc_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upc_index(parse_model_inputs(spark, tables_dir))
 
 
+LARGEST_FITS_SQL = r"""
+WITH sized AS (
+  SELECT path, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS thg_category,
+         regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.R$', '') AS stem,
+         CAST(TRY_CAST(regexp_extract(content, '(?s)(?:^|[^A-Za-z0-9_.])N_upc\s*<-\s*(?:c\s*\()?\s*([^,)\s]+)', 1) AS DOUBLE) AS INTEGER) AS N_upc,
+         CAST(TRY_CAST(regexp_extract(content, '(?s)(?:^|[^A-Za-z0-9_.])N_obs\s*<-\s*(?:c\s*\()?\s*([^,)\s]+)', 1) AS DOUBLE) AS INTEGER) AS N_obs
+  FROM model_input_files
+)
+SELECT CAST(rank AS INTEGER) AS rank, path, thg_category, stem, N_upc, N_obs FROM (
+  SELECT *, row_number() OVER (ORDER BY N_obs DESC NULLS LAST, path) AS rank FROM sized
+) WHERE rank <= 20
+"""
+
+
 def largest_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty largest stored inputs by observation count."""
     return largest_inputs(parse_model_inputs(spark, tables_dir), 20)
