@@ -70,3 +70,16 @@ def parameter_index(name) -> Column:
     idx = F.regexp_extract(_c(name), r"^[^.]*\.([0-9]+)$", 1)
     as_int = idx.try_cast("int")
     return F.when(as_int > 0, as_int)
+
+
+def relative_file_path(file_uri, root: str) -> Column:
+    """Path of a scanned file (``_metadata.file_path``, a percent-encoded URI)
+    relative to ``root``, decoded back to plain text.  A literal '+' stays '+'."""
+    decoded = F.try_url_decode(F.regexp_replace(_c(file_uri), r"\+", "%2B"))
+    local = F.regexp_replace(decoded, r"^file:(//)?", "")
+    base = root.rstrip("/")
+    local_base = base.split(":", 1)[1].lstrip("/") if base.startswith("file:") else base
+    local_base = ("/" + local_base.lstrip("/")) if base.startswith("file:") else local_base
+    as_uri = F.when(decoded.startswith(base + "/"), F.substring(decoded, len(base) + 2, 1 << 30))
+    as_local = F.when(local.startswith(local_base + "/"), F.substring(local, len(local_base) + 2, 1 << 30))
+    return F.coalesce(as_uri, as_local, local)

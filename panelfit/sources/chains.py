@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.functions.names import chain_file_parts
+from panelfit.functions.names import chain_file_parts, relative_file_path
 from panelfit.operators.ranking import prefix_within
 
 
@@ -27,9 +27,7 @@ def read_chain_files(spark: SparkSession, root: str, glob: str = "*.csv") -> Dat
     split into numbered lines; ``path`` is relative to ``root``.
     """
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    full = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    prefix = root.rstrip("/").replace("file://", "").replace("file:", "") + "/"
-    rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
+    rel = relative_file_path(F.col("_metadata.file_path"), root)
     lines = files.select(rel.alias("path"), F.posexplode(F.split("value", "\n")).alias("_i", "line"))
     return lines.select("path", (F.col("_i") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfit.functions.names import path_dir, path_file
+from panelfit.functions.names import path_dir, path_file, relative_file_path
 from panelfit.functions.rdump import field_text, parse_fields
 from panelfit.schemas import MODEL_INPUT_FIELDS, OBS_VECTOR_FIELDS
 
@@ -23,14 +23,7 @@ def read_model_input_tree(spark: SparkSession, root: str) -> DataFrame:
     """(path, content) of every ``*.R`` file under ``root``; ``path`` is
     relative to ``root`` (``<category>/<stem>.R``)."""
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.R")
-    prefix = root.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(F.regexp_replace(full, r"^file:(//)?", ""), "^" + _literal_regex(prefix.replace("file://", "").replace("file:", "")), "")
-    return files.select(rel.alias("path"), F.col("value").alias("content"))
-
-
-def _literal_regex(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+    return files.select(relative_file_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("content"))
 
 
 def parse_model_inputs(files: DataFrame, keep_brand_vector: bool = False) -> DataFrame:
