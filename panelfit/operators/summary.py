@@ -98,10 +98,24 @@ def combine_summaries(brands: DataFrame, upcs: DataFrame) -> DataFrame:
     return b.unionByName(u)
 
 
-def parameter_order(draws: DataFrame, param: str) -> DataFrame:
-    """Per category, each parameter's first place in the files' headers
-    (``position``), the column order of the wide tables."""
-    return draws.groupBy("thg_category", F.col(param).alias("parameter")).agg(F.min("position").alias("position"))
+def parameter_order(positions: DataFrame, kind: str) -> DataFrame:
+    """Order of the wide table's parameters from header positions
+    (thg_category, name, position): brand parameters by full name, product
+    parameters by base name; each at its first place over all categories."""
+    names = F.col("name")
+    if kind == "brand":
+        param = F.when(names.startswith("brand"), names)
+    else:
+        param = F.when(names.startswith("upc") & parameter_index(names).isNotNull(), parameter_base(names))
+    return positions.select(param.alias("parameter"), "position").where(F.col("parameter").isNotNull()).groupBy("parameter").agg(
+        F.min("position").alias("position")
+    )
+
+
+def ordered_parameters(order: DataFrame) -> list[str]:
+    """The parameter names of a wide table in column order.  One name per
+    output column group, so the list has the size of a schema, not of data."""
+    return [r.parameter for r in order.orderBy("position", "parameter").select("parameter").collect()]
 
 
 def widen_summary(summary: DataFrame, id_col: str, parameters: list[str]) -> DataFrame:

@@ -327,3 +327,21 @@ def upc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.upc_report(
         summarize_upcs(spark, tables_dir), read_table(spark, tables_dir, "upc_table"), read_table(spark, tables_dir, "brand_table")
     )
+
+
+def _positions(spark, tables_dir) -> DataFrame:
+    return chains.header_positions(_lines(spark, tables_dir))
+
+
+def brand_summary_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brand table of the summarize stage: brand id, category, then
+    <parameter>_low, _mean, _high per brand parameter in header order,
+    aligned by name and NULL where a fit lacks the parameter."""
+    params = sm.ordered_parameters(sm.parameter_order(_positions(spark, tables_dir), "brand"))
+    return sm.widen_summary(summarize_brands(spark, tables_dir), "brand_id", params)
+
+
+def upc_summary_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table of the summarize stage, in the same wide layout."""
+    params = sm.ordered_parameters(sm.parameter_order(_positions(spark, tables_dir), "upc"))
+    return sm.widen_summary(summarize_upcs(spark, tables_dir), "upc_id", params)

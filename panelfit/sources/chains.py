@@ -127,3 +127,21 @@ def check_chain_files(lines: DataFrame) -> DataFrame:
         "n_nan",
     )
 
+
+
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per category, each column name's place in the headers of the chain-1
+    files - the column order of the wide summary tables."""
+    content = lines.where(is_content_line(F.col("line")))
+    headers = _headers(content)
+    parts = chain_file_parts(F.col("path"))
+    named = headers.select(
+        parts["thg_category"].alias("thg_category"),
+        parts["chain"].alias("chain"),
+        F.posexplode(_cells(F.col("_header"))).alias("position", "name"),
+    )
+    # Chain 1 sets the order; names only seen in other chains follow it.
+    first_chain = F.min(F.when(F.col("chain") == 1, F.col("position")))
+    return named.groupBy("thg_category", "name").agg(
+        F.coalesce(first_chain, F.min("position") + F.lit(1 << 20)).alias("position")
+    )
