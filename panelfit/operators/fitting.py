@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from panelfit.functions.names import path_parts
 from panelfit.operators.runs import attempt_seed
-from panelfit.session import cut_lineage
+from panelfit.session import cut_lineage, ship_package_code
 
 FIT_KEYS = ("thg_category", "stem")
 
@@ -152,7 +152,7 @@ def _chain_runner(fit_fn: Callable, num_samples: int, num_warmup: int, options:
 
     def run(batches):
         for pdf in batches:
-            frames = []
+            frames, statuses = [], []
             for row in pdf.to_dict("records"):
                 keys = {
                     "thg_category": row["thg_category"], "stem": row["stem"], "brand_id": row["brand_id"],
@@ -169,27 +169,17 @@ def _chain_runner(fit_fn: Callable, num_samples: int, num_warmup: int, options:
                     status, error = "finished", None
                 except Exception:
                     status, error = "failed", traceback.format_exc(limit=5)
-                status_row = dict(keys, draw=None, name=None, value=None, status=status, elapsed=time.perf_counter() - start, error=error)
-                frames.append(pd.DataFrame([status_row]))
+                statuses.append(dict(keys, status=status, elapsed=time.perf_counter() - start, error=error))
+            status_frame = pd.DataFrame(statuses).assign(draw=pd.NA, name=None, value=np.nan)
             if frames:
-                out = pd.concat(frames, ignore_index=True)
-                for col in ("status", "error", "elapsed"):
-                    if col not in out:
-                        out[col] = None
-                yield out[columns]
+                draws_frame = pd.concat(frames, ignore_index=True).assign(status=None, elapsed=np.nan, error=None)
+                yield draws_frame[columns]
+            if statuses:
+                yield status_frame[columns]
 
     return run
 
 
-def _ship_by_value() -> None:
-    """Pickle this package's task code by value, so executors run the model
-    runner (and models defined here) without the package installed."""
-    import panelfit
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(panelfit)
-
-
 def fit_groups(
     inputs: DataFrame,
     fit_fn: Callable,
@@ -210,7 +200,7 @@ def fit_groups(
     parameter name -> array of shape (num_samples,) or (num_samples, k).
     """
     spark = inputs.sparkSession
-    _ship_by_value()
+    ship_package_code()
     n_parts = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
     tasks = inputs.select(
         *FIT_KEYS,

@@ -6,8 +6,8 @@ puts a whole group into one task, so one hot group can stall a job.  The
 helpers here bound every task by a constant instead:
 
 * :func:`prefix_within` sums a weight over the rows that precede each row in
-  its group, in two levels: per block of 2**block_bits order values, then
-  inside one block.  No window partition holds more than one block.
+  its group, level by level: inside blocks of 2**block_bits order values, then
+  over the blocks themselves.  No window partition holds more than one block.
 * :func:`global_position` numbers a whole table in a given order from a range
   partitioning plus one offset per partition.
 * :func:`expand_copies` turns a (row, count) pair back into ``count`` rows,
@@ -39,26 +39,34 @@ def prefix_within(
     weight: str | Column | None = None,
     out: str = "prefix",
     block_bits: int = 16,
+    order_bits: int = 63,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over rows of the same group whose
     integral ``order_col`` is strictly smaller.
 
     ``(group_cols, order_col)`` must be unique.  ``weight`` defaults to 1, which
-    makes ``out + 1`` the dense rank of the row inside its group.
+    makes ``out + 1`` the dense rank of the row inside its group.  Orders that
+    span more than ``block_bits`` bits are cut into blocks of 2**block_bits
+    values: rows are ranked inside their block, and the blocks themselves are
+    ranked the same way, recursively, until the remaining ``order_bits`` fit
+    one block.  Every window partition therefore holds at most 2**block_bits
+    rows, however sparse the order values are.
     """
     group_cols = list(group_cols)
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    d = df.withColumn("_pf_w", w.cast("long")).withColumn(_BLOCK, F.shiftright(F.col(order_col).cast("long"), block_bits))
-    blocks = d.groupBy(*group_cols, _BLOCK).agg(F.sum("_pf_w").alias("_pf_bw"))
-    before_block = Window.partitionBy(*group_cols).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        *group_cols, _BLOCK, F.coalesce(F.sum("_pf_bw").over(before_block), F.lit(0)).alias(_BLOCK_OFF)
-    )
-    before_row = (
-        Window.partitionBy(*group_cols, _BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    d = df.withColumn("_pf_w", w.cast("long"))
+    if order_bits <= block_bits:
+        before = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        d = d.withColumn(out, F.coalesce(F.sum("_pf_w").over(before), F.lit(0)))
+        return d.select(*df.columns, out)
+    level = f"{_BLOCK}{order_bits}"
+    d = d.withColumn(level, F.shiftright(F.col(order_col).cast("long"), block_bits))
+    blocks = d.groupBy(*group_cols, level).agg(F.sum("_pf_w").alias("_pf_bw"))
+    blocks = prefix_within(blocks, group_cols, level, "_pf_bw", _BLOCK_OFF, block_bits, order_bits - block_bits)
+    before_row = Window.partitionBy(*group_cols, level).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn(_IN_BLOCK, F.coalesce(F.sum("_pf_w").over(before_row), F.lit(0)))
-    keys = [*group_cols, _BLOCK]
+    keys = [*group_cols, level]
+    blocks = blocks.select(*keys, _BLOCK_OFF)
     joined = d.join(blocks, _null_safe_on(d, blocks, keys), "inner")
     cols = [d[c] for c in df.columns]
     return joined.select(*cols, (d[_IN_BLOCK] + blocks[_BLOCK_OFF]).alias(out))

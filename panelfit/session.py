@@ -65,3 +65,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package_code() -> None:
+    """Pickle this package's functions by value in tasks that run Python on
+    executors (the model runner, the named-file writer), so executors need
+    only PySpark and the libraries the code imports, not this package."""
+    import panelfit
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(panelfit)

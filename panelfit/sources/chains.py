@@ -53,7 +53,7 @@ def draw_lines(lines: DataFrame) -> DataFrame:
     content = lines.where(is_content_line(F.col("line")))
     headers = _headers(content)
     body = content.join(headers, "path").where(F.col("line_no") > F.col("_header_no"))
-    body = prefix_within(body.select("path", "line_no", "line", "_header"), ["path"], "line_no", out="_before")
+    body = prefix_within(body.select("path", "line_no", "line", "_header"), ["path"], "line_no", out="_before", order_bits=31)
     parts = chain_file_parts(F.col("path"))
     return body.select(
         "path",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.rdump import render_model_input
+from panelfit.session import ship_package_code
 
 
 def write_model_inputs(inputs: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -55,6 +56,7 @@ def write_text_files(documents: DataFrame, base: str) -> None:
                 out.write(row["content"].encode("utf-8"))
             fs.move(tmp, target)
 
+    ship_package_code()
     documents.select("path", "content").foreachPartition(write_partition)
 
 

@@ -70,10 +70,12 @@ def test_kept_weeks_are_consecutive(spark):
 def test_prefix_within_small_blocks(spark):
     rng = random.Random(3)
     rows = [(g, o, rng.randint(1, 5)) for g in range(4) for o in rng.sample(range(-50, 500), 30)]
+    rows += [(9, o, 1) for o in (-(1 << 62), -3, 0, 1 << 40, (1 << 62) + 5)]
     df = spark.createDataFrame(rows, "g int, o long, w long")
-    got = {(r.g, r.o): r.prefix for r in prefix_within(df, ["g"], "o", "w", block_bits=3).collect()}
-    for g, o, _ in rows:
-        assert got[(g, o)] == sum(w for g2, o2, w in rows if g2 == g and o2 < o)
+    for order_bits in (3, 10, 63):
+        got = {(r.g, r.o): r.prefix for r in prefix_within(df, ["g"], "o", "w", block_bits=3, order_bits=order_bits).collect()}
+        for g, o, _ in rows:
+            assert got[(g, o)] == sum(w for g2, o2, w in rows if g2 == g and o2 < o)
 
 
 def test_global_position_matches_sort(spark):
