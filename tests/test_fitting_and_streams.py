@@ -126,3 +126,27 @@ def test_no_window_without_partition_over_rows(spark):
     for line in plan.split("\n"):
         if "windowspecdefinition(" in line:
             assert "windowspecdefinition(specifiedwindowframe" not in line, line
+
+
+def test_validation_splits_clean_and_quarantine(spark, tmp_path):
+    from panelfit.plans import quality_jobs
+    from panelfit.streaming.validate import read_validation, start_validation
+
+    folder = data_dir("sf0.01")
+    quality_jobs.validate_and_split(spark, folder, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    checked = {r.obs_id: r.reason for r in quality_jobs.validate_obs(spark, folder).collect()}
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean.count() == clean.select("obs_id").distinct().count() == sum(1 for v in checked.values() if v is None)
+    assert {r.obs_id: r.reason for r in quarantine.collect()} == {k: v for k, v in checked.items() if v is not None}
+
+    out, ck = str(tmp_path / "stream"), str(tmp_path / "ck")
+    upcs, brands = read_table(spark, folder, "upc_table"), read_table(spark, folder, "brand_table")
+    for _ in range(2):  # a second run finds nothing new and writes nothing twice
+        start_validation(read_table_stream(spark, folder, "obs_table"), upcs, brands, out, ck)
+    stream_clean = spark.read.parquet(f"{out}/clean")
+    assert stream_clean.count() == stream_clean.select("obs_id").distinct().count() == clean.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantine.count()
+    assert sorted(tuple(r) for r in read_validation(spark, out).collect()) == sorted(
+        tuple(r) for r in quality_jobs.validate_obs(spark, folder).collect()
+    )
