@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.functions.names import chain_file_parts, relative_file_path
+from panelfit.functions.names import chain_file_parts, path_dir, path_file, relative_file_path
 from panelfit.operators.ranking import prefix_within
 
 
@@ -37,6 +37,15 @@ def is_content_line(line: Column) -> Column:
     return (F.trim(line) != "") & ~F.ltrim(line).startswith("#")
 
 
+def pooled_file_parts(path: Column) -> dict:
+    """Category and stem of a pooled ``<category>/<stem>.csv`` file."""
+    return {
+        "thg_category": F.regexp_extract(path_dir(path), r"([^/]*)$", 1),
+        "stem": F.regexp_replace(path_file(path), r"\.csv$", ""),
+        "chain": F.lit(None).cast("int"),
+    }
+
+
 def _cells(line: Column) -> Column:
     return F.transform(F.split(line, ","), lambda c: F.trim(c))
 
@@ -47,14 +56,16 @@ def _headers(content: DataFrame) -> DataFrame:
     )
 
 
-def draw_lines(lines: DataFrame) -> DataFrame:
+def draw_lines(lines: DataFrame, pooled_files: bool = False) -> DataFrame:
     """One row per draw line: file parts, ``draw`` (1-based, counting every
-    line after the header), the file's header names and the line's cells."""
+    line after the header), the file's header names and the line's cells.
+    With ``pooled_files`` the files are pooled ``<stem>.csv`` files, whose
+    chain is unknown (NULL)."""
     content = lines.where(is_content_line(F.col("line")))
     headers = _headers(content)
     body = content.join(headers, "path").where(F.col("line_no") > F.col("_header_no"))
     body = prefix_within(body.select("path", "line_no", "line", "_header"), ["path"], "line_no", out="_before", order_bits=31)
-    parts = chain_file_parts(F.col("path"))
+    parts = pooled_file_parts(F.col("path")) if pooled_files else chain_file_parts(F.col("path"))
     return body.select(
         "path",
         parts["thg_category"].alias("thg_category"),
@@ -145,3 +156,13 @@ def header_positions(lines: DataFrame) -> DataFrame:
     return named.groupBy("thg_category", "name").agg(
         F.coalesce(first_chain, F.min("position") + F.lit(1 << 20)).alias("position")
     )
+
+
+def read_pooled_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form draws of every pooled ``<category>/<stem>.csv`` under ``root``:
+    each file has its own header, so cells align by that file's names; chain
+    identity is not stored in pooled files and is NULL."""
+    lines = read_chain_files(spark, root)
+    good = draw_lines(lines, pooled_files=True).where(F.size("_names") == F.size("_cells"))
+    zipped = good.select("thg_category", "stem", "chain", "draw", F.explode(F.arrays_zip(F.col("_names").alias("n"), F.col("_cells").alias("c"))).alias("z"))
+    return zipped.select("thg_category", "stem", "chain", "draw", F.col("z.n").alias("name"), F.col("z.c").try_cast("double").alias("value"))

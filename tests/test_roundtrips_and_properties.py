@@ -149,3 +149,14 @@ def test_chain_files_round_trip(spark, tmp_path):
     from_table = sorted(tuple(r) for r in chains.parse_chain_draws(table).collect())
     assert from_files == from_table
     assert ("C", "5_B", 1, 2, "brand_g", float("inf")) in from_table
+
+
+def test_pooled_files_align_each_by_its_own_header(spark, tmp_path):
+    root = tmp_path / "pooled" / "TEA"
+    root.mkdir(parents=True)
+    (root / "2_Ab_Co.csv").write_text("lp__,brand_growth,upc_level.1\n-1,0.5,3\n-2,0.7,4\n")
+    (root / "3_Cd.csv").write_text("lp__,upc_level.1,brand_growth\n-1,9,0.1\n")
+    rows = sorted(tuple(r) for r in chains.read_pooled_draws(spark, str(tmp_path / "pooled")).collect())
+    assert ("TEA", "2_Ab_Co", None, 2, "brand_growth", 0.7) in rows
+    assert ("TEA", "3_Cd", None, 1, "upc_level.1", 9.0) in rows
+    assert len(rows) == 9
