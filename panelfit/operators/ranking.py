@@ -38,7 +38,7 @@ def prefix_within(
     order_col: str,
     weight: str | Column | None = None,
     out: str = "prefix",
-    block_bits: int = 16,
+    block_bits: int = 21,
     order_bits: int = 63,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over rows of the same group whose
