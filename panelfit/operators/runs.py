@@ -142,3 +142,24 @@ def attempt_seed(seed: int, attempt: int) -> int:
     x ^= x >> 29
     value = x & 0x7FFFFFFF
     return value if value != seed else value ^ 1
+
+
+def report_from_runs(runs_table: DataFrame, n_chains: int = 8) -> DataFrame:
+    """The run report from the model runner's own status rows
+    (fit keys, attempt, chain, seed, status, elapsed): chains finished,
+    seconds until half of the chains had finished (the ceil(n/2)-th elapsed
+    time) and until all had, for attempts whose chains all finished."""
+    keys = ["thg_category", "stem", "attempt"]
+    finished = F.col("status") == "finished"
+    half_rank = math.ceil(n_chains / 2)
+    order = Window.partitionBy(*keys).orderBy(F.col("elapsed").asc_nulls_last(), "chain")
+    ranked = runs_table.withColumn("_rank", F.when(finished, F.row_number().over(order)))
+    agg = ranked.groupBy(*keys).agg(
+        F.max("seed").alias("seed"),
+        F.count_if(finished).cast("int").alias("finished"),
+        F.count_if(~finished).cast("int").alias("failed"),
+        F.max(F.when(F.col("_rank") == half_rank, F.col("elapsed"))).alias("half_seconds"),
+        F.max(F.when(finished, F.col("elapsed"))).alias("_last"),
+    )
+    complete = (F.col("finished") == n_chains) & (F.col("failed") == 0)
+    return agg.select(*keys, "seed", "finished", "failed", "half_seconds", F.when(complete, F.col("_last")).alias("all_seconds"), complete.alias("complete"))

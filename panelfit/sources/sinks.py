@@ -111,3 +111,37 @@ def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -
     cols = [c for c in checked.columns if c not in ("reason",)]
     checked.where(F.col("reason").isNull()).select(*cols).write.mode("errorifexists").parquet(clean_path)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def pooled_draw_documents(draws: DataFrame) -> DataFrame:
+    """(path, content): one wide CSV per fit at ``<category>/<stem>.csv`` - a
+    header of parameter names, then one line per pooled draw in chain, then
+    draw order.  Columns follow the names' order (parameter elements by
+    index).  The lines of one fit are gathered into its file, so a task holds
+    one fit's draws, the size of the file it writes."""
+    keys = ["thg_category", "stem"]
+    base = F.regexp_extract("name", r"^([^.]*)", 1)
+    idx = F.regexp_extract("name", r"\.([0-9]+)$", 1).try_cast("int")
+    ordered = draws.withColumn("_key", F.struct(base.alias("b"), F.coalesce(idx, F.lit(0)).alias("i"), F.col("name").alias("n")))
+    lines = ordered.groupBy(*keys, "chain", "draw").agg(
+        F.sort_array(F.collect_list(F.struct("_key", F.col("value").cast("string").alias("v")))).alias("_cells")
+    )
+    lines = lines.select(
+        *keys, "chain", "draw",
+        F.transform("_cells", lambda c: c.getField("_key").getField("n")).alias("_names"),
+        F.array_join(F.transform("_cells", lambda c: c.getField("v")), ",", "nan").alias("_line"),
+    )
+    files = lines.groupBy(*keys).agg(
+        F.min("_names").alias("_names"),
+        F.sort_array(F.collect_list(F.struct("chain", "draw", "_line"))).alias("_lines"),
+    )
+    content = F.concat(
+        F.array_join("_names", ","), F.lit("\n"),
+        F.array_join(F.transform("_lines", lambda r: r.getField("_line")), "\n"), F.lit("\n"),
+    )
+    return files.select(F.concat("thg_category", F.lit("/"), "stem", F.lit(".csv")).alias("path"), content.alias("content"))
+
+
+def write_pooled_csv(draws: DataFrame, base: str) -> None:
+    """Pooled draws as one wide CSV per fit beside its input, under ``base``."""
+    write_text_files(pooled_draw_documents(draws), base)

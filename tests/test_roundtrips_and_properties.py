@@ -160,3 +160,19 @@ def test_pooled_files_align_each_by_its_own_header(spark, tmp_path):
     assert ("TEA", "2_Ab_Co", None, 2, "brand_growth", 0.7) in rows
     assert ("TEA", "3_Cd", None, 1, "upc_level.1", 9.0) in rows
     assert len(rows) == 9
+
+
+def test_pooled_csv_round_trip(spark, tmp_path):
+    draws = spark.createDataFrame(
+        [("TEA", "2_Ab", c, d, n, float(c * 10 + d) if n != "upc_l.2" else float("nan"))
+         for c in (1, 2) for d in (1, 2, 3) for n in ("lp__", "brand_g", "upc_l.1", "upc_l.2", "upc_l.10")],
+        "thg_category string, stem string, chain int, draw int, name string, value double",
+    )
+    sinks.write_pooled_csv(draws, str(tmp_path / "pooled"))
+    text = (tmp_path / "pooled" / "TEA" / "2_Ab.csv").read_text()
+    assert text.splitlines()[0] == "brand_g,lp__,upc_l.1,upc_l.2,upc_l.10"
+    back = chains.read_pooled_draws(spark, str(tmp_path / "pooled"))
+    got = sorted((r.draw, r.name, r.value) for r in back.collect() if r.name != "upc_l.2")
+    want = sorted((c * 3 - 3 + d, n, float(c * 10 + d)) for c in (1, 2) for d in (1, 2, 3) for n in ("lp__", "brand_g", "upc_l.1", "upc_l.10"))
+    assert got == want
+    assert all(r.value != r.value for r in back.collect() if r.name == "upc_l.2")

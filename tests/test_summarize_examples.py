@@ -117,3 +117,12 @@ def test_incomplete_attempt_is_refit(spark):
 def test_attempt_seeds_differ():
     seeds = {runs.attempt_seed(561, a) for a in range(1, 10)}
     assert len(seeds) == 9 and runs.attempt_seed(561, 1) == 561
+
+
+def test_report_from_runner_status_rows(spark):
+    rows = [("A", "s", 1, c, 561, "finished", float(10 * c), None) for c in range(1, 9)]
+    rows += [("B", "t", 1, c, 561, "finished" if c != 5 else "failed", float(c), None) for c in range(1, 9)]
+    table = spark.createDataFrame(rows, "thg_category string, stem string, attempt int, chain int, seed long, status string, elapsed double, error string")
+    got = {r.thg_category: r for r in runs.report_from_runs(table).collect()}
+    assert (got["A"].finished, got["A"].half_seconds, got["A"].all_seconds, got["A"].complete) == (8, 40.0, 80.0, True)
+    assert (got["B"].finished, got["B"].failed, got["B"].all_seconds, got["B"].complete) == (7, 1, None, False)
