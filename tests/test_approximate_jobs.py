@@ -102,3 +102,59 @@ def test_render_parses_back_to_prepared_inputs(spark):
         for field in ("brand_id", "N_upc", "N_obs", "t", "time_since_start", "upc_in_brand", "obs_id", "upc_id", "dollars", "units", "acv", "avgunitprice", "obs_per_upc"):
             assert b[field] == r[field], field
     assert all(v.valid for v in mi.check_model_inputs(docs).collect())
+
+
+def test_changed_fit_inputs_brute_force(spark):
+    folder = data_dir("sf0.01")
+    fields = ("t", "time_since_start", "dollars", "units", "acv", "obs_id", "upc_id", "avgunitprice", "upc_in_brand", "N_upc", "N_obs", "obs_per_upc")
+    from panelfit.sources import model_inputs as mi
+
+    stored = {(r.thg_category, r.stem): r for r in mi.parse_model_inputs(read_table(spark, folder, "model_input_files"), keep_brand_vector=True).collect()}
+    current = {(r.thg_category, r.stem): r for r in prepare_jobs.prepare_fit_inputs(spark, folder).collect()}
+
+    def same(a, b):
+        def eq(x, y):
+            if isinstance(x, float) and isinstance(y, float) and x != x and y != y:
+                return True
+            return x == y
+
+        for f in fields:
+            x, y = a[f], b[f]
+            if isinstance(x, list) or isinstance(y, list):
+                if x is None or y is None or len(x) != len(y) or not all(eq(p, q) for p, q in zip(x, y)):
+                    return False
+            elif not eq(x, y):
+                return False
+        return b["brand_ids"] == [a["brand_id"]] * a["N_obs"]
+
+    got = {(r.thg_category, r.stem): r.status for r in fit_jobs.changed_fit_inputs(spark, folder).collect()}
+    for key in set(stored) & set(current):
+        assert got[key] == ("same" if same(current[key], stored[key]) else "changed"), key
+
+
+def test_run_report_text_brute_force(spark):
+    folder = data_dir("sf0.1")
+
+    def render(s):
+        if s is None:
+            return None
+        h = int(s // 3600)
+        m = int((s % 3600) // 60)
+        return f"{h}:{m:02d}:{s % 60:05.2f}"
+
+    report = {(r.fit_path, r.attempt): r for r in fit_jobs.fit_run_report(spark, folder).collect()}
+    for r in fit_jobs.run_report_text(spark, folder).collect():
+        src = report[(r.fit_path, r.attempt)]
+        assert (r.half_text, r.all_text) == (render(src.half_seconds), render(src.all_seconds))
+
+
+def test_wide_summaries_match_long(spark):
+    folder = data_dir("sf0.01")
+    long_rows = summary_jobs.summarize_brands(spark, folder).collect()
+    wide = {(r.brand_id, r.thg_category): r for r in summary_jobs.brand_summary_wide(spark, folder).collect()}
+    assert len(wide) == len({(r.brand_id, r.thg_category) for r in long_rows})
+    for r in long_rows:
+        w = wide[(r.brand_id, r.thg_category)]
+        assert (w[f"{r.parameter}_low"], w[f"{r.parameter}_mean"], w[f"{r.parameter}_high"]) == (r.low, r.mean, r.high)
+    upcs = summary_jobs.upc_summary_wide(spark, folder)
+    assert upcs.count() == len({(r.upc_id, r.thg_category) for r in summary_jobs.summarize_upcs(spark, folder).collect()})

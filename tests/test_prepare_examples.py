@@ -171,3 +171,11 @@ def test_null_first_name_is_not_excluded(spark):
     ).withColumn("brand_id", F.lit(7).cast("long"))
     checks = pnl.brand_checks(panel, 1, 10, 0, ["PRIVATE LABEL"]).collect()[0]
     assert checks.passes and checks.first_name is None
+
+
+def test_inputs_do_not_depend_on_layout(spark, tables):
+    obs, upcs, brands = tables
+    want = sorted(tuple(r) for r in prepare(obs, upcs, brands, RULES)["inputs"].collect())
+    shuffled = obs.repartition(7, "t").sortWithinPartitions(F.rand(3))
+    got = sorted(tuple(r) for r in prepare(shuffled, upcs.repartition(3), brands, RULES)["inputs"].collect())
+    assert got == want

@@ -4,6 +4,8 @@ import os
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelfit.operators.ranking import expand_copies, global_position, prefix_within
@@ -176,3 +178,18 @@ def test_pooled_csv_round_trip(spark, tmp_path):
     want = sorted((c * 3 - 3 + d, n, float(c * 10 + d)) for c in (1, 2) for d in (1, 2, 3) for n in ("lp__", "brand_g", "upc_l.1", "upc_l.10"))
     assert got == want
     assert all(r.value != r.value for r in back.collect() if r.name == "upc_l.2")
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 12), st.integers(1, 2)), min_size=1, max_size=40))
+def test_longest_run_property(spark, cells):
+    """Random (product, week, copies) cells; obs ids are assigned in order."""
+    rows, next_id = [], 1
+    for upc, t, copies in cells:
+        for _ in range(copies):
+            rows.append((next_id, upc, t, 1.0, 1.0, 1.0, None, None))
+        next_id += 1
+    df = spark.createDataFrame(rows, OBS_SCHEMA)
+    want_labels, want_kept = _brute_runs(rows)
+    assert sorted((r.upc_id, r.obs_id) for r in keep_longest_run(df).collect()) == want_kept
+    assert sorted((r.obs_id, r.upc_id, r.run) for r in label_runs(df).collect()) == want_labels
