@@ -83,12 +83,13 @@ def write_panel(panel: DataFrame, path: str, format: str = "csv") -> None:
 
 
 def write_pooled_draws(draws: DataFrame, path: str) -> None:
-    """Pooled draws per fit, partitioned by category; categories present in
-    this write replace their earlier folders, others are left as they are."""
+    """Pooled draws in a folder per category and fit.  A fit written here
+    replaces its own earlier draws as a whole; every other fit's draws are
+    left untouched, so refitting one fit never disturbs complete ones."""
     (
         draws.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("thg_category")
+        .partitionBy("thg_category", "stem")
         .parquet(path)
     )
 

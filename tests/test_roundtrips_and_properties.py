@@ -193,3 +193,14 @@ def test_longest_run_property(spark, cells):
     want_labels, want_kept = _brute_runs(rows)
     assert sorted((r.upc_id, r.obs_id) for r in keep_longest_run(df).collect()) == want_kept
     assert sorted((r.obs_id, r.upc_id, r.run) for r in label_runs(df).collect()) == want_labels
+
+
+def test_rewriting_one_fit_keeps_the_others(spark, tmp_path):
+    schema = "thg_category string, stem string, chain int, draw int, name string, value double"
+    first = spark.createDataFrame([("A", "1_X", 1, 1, "lp__", 1.0), ("A", "2_Y", 1, 1, "lp__", 2.0)], schema)
+    refit = spark.createDataFrame([("A", "1_X", 1, 1, "lp__", 9.0), ("A", "1_X", 2, 1, "lp__", 8.0)], schema)
+    path = str(tmp_path / "draws")
+    sinks.write_pooled_draws(first, path)
+    sinks.write_pooled_draws(refit, path)
+    got = sorted((r.stem, r.chain, r.value) for r in spark.read.parquet(path).collect())
+    assert got == [("1_X", 1, 9.0), ("1_X", 2, 8.0), ("2_Y", 1, 2.0)]
