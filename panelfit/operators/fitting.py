@@ -242,29 +242,42 @@ def fit_with_retries(
     max_attempts: int = 3,
     n_chains: int = 8,
     seed: int = 561,
+    start_attempts: DataFrame | None = None,
     **kwargs,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit every input; refit on a new seed every fit with a chain that did
     not finish, discarding all its chains, up to ``max_attempts`` attempts.
 
-    Returns ``(draws, runs)``: draws only of each fit's complete attempt, and
-    the status rows of every attempt.  Each attempt's result is written once
-    to the shared checkpoint folder, so deriving draws and runs never samples
-    twice and a lost executor does not rerun finished attempts.
+    ``start_attempts`` (fit keys, ``next_attempt``) lets fits resume at a
+    later attempt; the others start at 1.  Returns ``(draws, runs)``: draws
+    only of each fit's complete attempt, and the status rows of every attempt
+    run.  Each attempt's result is written once to the shared checkpoint
+    folder, so deriving draws and runs never samples twice and a lost
+    executor does not rerun finished attempts.
     """
-    pending = inputs
+    keys = list(FIT_KEYS)
+    pending = inputs.withColumn("_next", F.lit(1))
+    if start_attempts is not None:
+        starts = start_attempts.select(*keys, F.col("next_attempt").alias("_start"))
+        pending = pending.join(starts, keys, "left").withColumn("_next", F.coalesce("_start", "_next")).drop("_start")
     kept, runs = [], []
     for attempt in range(1, max_attempts + 1):
+        due = pending.where(F.col("_next") <= attempt).drop("_next")
+        if due.isEmpty():
+            if pending.isEmpty():
+                break
+            continue
         result = cut_lineage(
-            fit_groups(pending, fit_fn, n_chains=n_chains, seed=attempt_seed(seed, attempt), attempt=attempt, **kwargs)
+            fit_groups(due, fit_fn, n_chains=n_chains, seed=attempt_seed(seed, attempt), attempt=attempt, **kwargs)
         )
         attempt_runs = runs_of(result)
         done = complete_fits(attempt_runs, n_chains)
-        kept.append(draws_of(result).join(done, list(FIT_KEYS), "left_semi"))
+        kept.append(draws_of(result).join(done, keys, "left_semi"))
         runs.append(attempt_runs)
-        pending = pending.join(done, list(FIT_KEYS), "left_anti")
-        if pending.isEmpty():
-            break
+        pending = pending.join(done, keys, "left_anti")
+    if not kept:
+        empty = inputs.sparkSession.createDataFrame([], FIT_OUTPUT_SCHEMA)
+        return draws_of(empty), runs_of(empty)
     draws, report = kept[0], runs[0]
     for d, r in zip(kept[1:], runs[1:]):
         draws, report = draws.unionByName(d), report.unionByName(r)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelfit.operators import fitting as fit
@@ -29,6 +30,16 @@ def assigned_inputs(inputs: DataFrame, work_list_lines: DataFrame) -> DataFrame:
     return inputs.join(keep, ["thg_category", "stem"], "left_semi")
 
 
+def _stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def run_fit(
     spark: SparkSession,
     inputs_path: str,
@@ -42,19 +53,39 @@ def run_fit(
     max_attempts: int = 3,
     **options,
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit every stored input (or the assigned ones) and write
-    ``<out_dir>/draws`` and ``<out_dir>/runs``; returns both as read back."""
+    """Fit every stored input (or the assigned ones) into ``<out_dir>/draws``
+    and ``<out_dir>/runs``; returns both as read back.
+
+    Re-running resumes: fits with a complete attempt in the stored runs are
+    never fitted again, the others continue at their next attempt until
+    ``max_attempts``.  A fit's draws are replaced only as a whole, with one
+    attempt's chains; run rows are appended.
+    """
+    base = out_dir.rstrip("/")
+    runs_path = f"{base}/runs"
     inputs = spark.read.parquet(inputs_path)
     if work_list_lines is not None:
         inputs = assigned_inputs(inputs, work_list_lines)
+    starts = None
+    previous = _stored_table(spark, runs_path)
+    if previous is not None:
+        finished = F.col("status") == "finished"
+        per_attempt = previous.groupBy(*fit.FIT_KEYS, "attempt").agg(
+            (F.count_if(finished & F.col("chain").between(1, n_chains)) == n_chains).alias("_ok"),
+            F.count_if(~finished).alias("_bad"),
+        )
+        per_fit = per_attempt.groupBy(*fit.FIT_KEYS).agg(
+            F.max(F.col("_ok") & (F.col("_bad") == 0)).alias("_complete"), F.max("attempt").alias("_last")
+        )
+        inputs = inputs.join(per_fit.where("_complete").select(*fit.FIT_KEYS), list(fit.FIT_KEYS), "left_anti")
+        starts = per_fit.where(~F.col("_complete")).select(*fit.FIT_KEYS, (F.col("_last") + 1).alias("next_attempt"))
     draws, runs = fit.fit_with_retries(
-        inputs, fit_fn, max_attempts=max_attempts, n_chains=n_chains, seed=seed,
+        inputs, fit_fn, max_attempts=max_attempts, n_chains=n_chains, seed=seed, start_attempts=starts,
         num_samples=num_samples, num_warmup=num_warmup, **options,
     )
-    base = out_dir.rstrip("/")
     sinks.write_pooled_draws(draws, f"{base}/draws")
-    runs.write.mode("errorifexists").parquet(f"{base}/runs")
-    return spark.read.parquet(f"{base}/draws"), spark.read.parquet(f"{base}/runs")
+    runs.write.mode("append").parquet(runs_path)
+    return spark.read.parquet(f"{base}/draws"), spark.read.parquet(runs_path)
 
 
 def summarize(draws: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9) -> dict:

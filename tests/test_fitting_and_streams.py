@@ -150,3 +150,27 @@ def test_validation_splits_clean_and_quarantine(spark, tmp_path):
     assert sorted(tuple(r) for r in read_validation(spark, out).collect()) == sorted(
         tuple(r) for r in quality_jobs.validate_obs(spark, folder).collect()
     )
+
+
+def _stalls_once(data, rng, num_samples, num_warmup, chain=1, attempt=1, **_):
+    if data["N_obs"] == 2 and attempt == 1 and chain == 2:
+        raise RuntimeError("sampler stalled")
+    return {"lp__": np.zeros(num_samples), "brand_g": np.full(num_samples, float(attempt))}
+
+
+def test_run_fit_resumes_without_refitting_complete_fits(spark, tmp_path):
+    from panelfit.plans.pipeline import run_fit
+    from panelfit.sources import sinks
+
+    inputs_path = str(tmp_path / "inputs")
+    sinks.write_model_inputs(_inputs(spark), inputs_path)
+    out = str(tmp_path / "fit")
+    run_fit(spark, inputs_path, _stalls_once, out, n_chains=4, num_samples=3, max_attempts=1)
+    runs_first = spark.read.parquet(f"{out}/runs")
+    assert {(r.thg_category, r.attempt) for r in runs_first.select("thg_category", "attempt").distinct().collect()} == {("A", 1), ("B", 1)}
+    draws, report = run_fit(spark, inputs_path, _stalls_once, out, n_chains=4, num_samples=3, max_attempts=3)
+    # Only the stalled fit runs again, at attempt 2; the complete fit keeps its draws.
+    assert sorted((r.thg_category, r.attempt) for r in report.select("thg_category", "attempt").distinct().collect()) == [("A", 1), ("B", 1), ("B", 2)]
+    assert {(r.thg_category, r.attempt) for r in draws.select("thg_category", "attempt").distinct().collect()} == {("A", 1), ("B", 2)}
+    again_draws, again_runs = run_fit(spark, inputs_path, _stalls_once, out, n_chains=4, num_samples=3, max_attempts=3)
+    assert again_runs.count() == report.count() and again_draws.count() == draws.count()
