@@ -98,6 +98,35 @@ def combine_summaries(brands: DataFrame, upcs: DataFrame) -> DataFrame:
     return b.unionByName(u)
 
 
+def summarize_levels(draws: DataFrame, index: DataFrame, low: float = 0.1, high: float = 0.9, exact: bool = True) -> DataFrame:
+    """Brand and product summaries in one pass over the matched draws.
+
+    Each draw row is classified once - brand parameter, product parameter or
+    neither - product rows find their product through the fit's index, and a
+    single aggregation keyed by level produces both kinds of rows (the same
+    values as :func:`combine_summaries` of the two separate summaries).
+    """
+    name = F.col("name")
+    idx = parameter_index(name)
+    is_brand = name.startswith("brand")
+    is_upc = name.startswith("upc") & idx.isNotNull()
+    rows = draws.where(is_brand | is_upc).select(
+        "thg_category",
+        "stem",
+        "brand_id",
+        "value",
+        F.when(is_brand, F.lit("brand")).otherwise(F.lit("upc")).alias("level"),
+        F.when(is_brand, name).otherwise(parameter_base(name)).alias("_param"),
+        F.when(~is_brand, idx).alias("idx"),
+    )
+    products = index.select("thg_category", "stem", "idx", "upc_id")
+    placed = rows.join(products, ["thg_category", "stem", "idx"], "left")
+    entity = F.when(F.col("level") == "brand", F.col("brand_id")).otherwise(F.col("upc_id"))
+    placed = placed.where((F.col("level") == "brand") | F.col("upc_id").isNotNull()).withColumn("entity_id", entity)
+    out = summarize_draws(placed, ["level", "thg_category", "entity_id"], "_param", low, high, exact)
+    return out.select("level", "thg_category", "entity_id", "parameter", "low", "mean", "high")
+
+
 def parameter_order(positions: DataFrame, kind: str) -> DataFrame:
     """Order of the wide table's parameters from header positions
     (thg_category, name, position): brand parameters by full name, product

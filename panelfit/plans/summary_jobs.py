@@ -289,16 +289,15 @@ SELECT 'upc', thg_category, upc_id, parameter, low, mean, high FROM upc_summary
 
 
 def summarize_posteriors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Brand and product summaries in one long table keyed by level."""
-    return sm.combine_summaries(summarize_brands(spark, tables_dir), summarize_upcs(spark, tables_dir))
+    """Brand and product summaries in one long table keyed by level, from a
+    single pass over the draws."""
+    return sm.summarize_levels(_paired(spark, tables_dir), _upc_index(spark, tables_dir), LOW_Q, HIGH_Q)
 
 
 def approx_posterior_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posterior summaries with quantiles from a mergeable sketch, for
     draw volumes where buffering every draw of a parameter is too costly."""
-    brands = sm.summarize_brands(sm.brand_parameters(_paired(spark, tables_dir)), LOW_Q, HIGH_Q, exact=False)
-    upcs = sm.summarize_upcs(_resolved(spark, tables_dir), LOW_Q, HIGH_Q, exact=False)
-    return sm.combine_summaries(brands, upcs)
+    return sm.summarize_levels(_paired(spark, tables_dir), _upc_index(spark, tables_dir), LOW_Q, HIGH_Q, exact=False)
 
 
 CREDIBLE_GROWTH_BRANDS_SQL = DRAWS_SQL + """
