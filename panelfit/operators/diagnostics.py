@@ -73,3 +73,19 @@ def upc_report(upc_summary: DataFrame, upcs: DataFrame, brands: DataFrame) -> Da
     names = brands.select("brand_id", "brandhigh")
     out = upc_summary.join(products, "upc_id", "left").join(names, "brand_id", "left")
     return out.select("thg_category", "upc_id", "parameter", "low", "mean", "high", "upc_desc", "brand_id", "brandhigh")
+
+
+def fit_convergence(rhat: DataFrame, threshold: float = 1.1) -> DataFrame:
+    """Per fit: parameters with an R-hat, the worst R-hat, and the share of
+    those parameters above ``threshold`` - the fits to refit or inspect
+    before their summaries are trusted.  Parameters without an R-hat (one
+    chain, non-finite draws) are counted apart."""
+    r = F.col("rhat")
+    agg = rhat.groupBy("thg_category", "stem").agg(
+        F.count(F.lit(1)).cast("int").alias("parameters"),
+        F.count(r).cast("int").alias("with_rhat"),
+        F.max(r).alias("max_rhat"),
+        F.count_if(r > threshold).cast("int").alias("_above"),
+    )
+    share = F.try_divide(F.col("_above").cast("double"), F.col("with_rhat").cast("double"))
+    return agg.select("thg_category", "stem", "parameters", "with_rhat", "max_rhat", share.alias("share_above"))

@@ -344,3 +344,19 @@ def upc_summary_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product table of the summarize stage, in the same wide layout."""
     params = sm.ordered_parameters(sm.parameter_order(_positions(spark, tables_dir), "upc"))
     return sm.widen_summary(summarize_upcs(spark, tables_dir), "upc_id", params)
+
+
+FIT_CONVERGENCE_SQL = CHAIN_RHAT_SQL.replace(
+    "SELECT thg_category, stem, name, CAST(chains AS INTEGER) AS chains,",
+    ", rhats AS (SELECT thg_category, stem, name, CAST(chains AS INTEGER) AS chains,",
+).rstrip() + """)
+SELECT thg_category, stem, CAST(count(*) AS INTEGER) AS parameters, CAST(count(rhat) AS INTEGER) AS with_rhat,
+       max(rhat) AS max_rhat,
+       CASE WHEN count(rhat) = 0 THEN NULL ELSE count(*) FILTER (WHERE rhat > 1.1) / count(rhat) END AS share_above
+FROM rhats GROUP BY thg_category, stem
+"""
+
+
+def fit_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fit, the worst R-hat and the share of parameters above 1.1."""
+    return diag.fit_convergence(chain_rhat(spark, tables_dir))
