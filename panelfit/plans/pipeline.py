@@ -85,7 +85,7 @@ def run_fit(
     )
     sinks.write_pooled_draws(draws, f"{base}/draws")
     runs.write.mode("append").parquet(runs_path)
-    return spark.read.parquet(f"{base}/draws"), spark.read.parquet(runs_path)
+    return sinks.read_pooled_draw_table(spark, f"{base}/draws"), spark.read.parquet(runs_path)
 
 
 def summarize(draws: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9) -> dict:
@@ -104,14 +104,15 @@ def _order_by_name(summary: DataFrame) -> list[str]:
 
 def run_summarize(spark: SparkSession, draws_path: str, inputs_path: str, out_dir: str) -> dict:
     """Summarize stored draws and write ``<out_dir>/long/{brands,upcs}`` and
-    the wide tables ``<out_dir>/wide/{brands,upcs}`` partitioned by category
-    (categories in this run replace their earlier folders)."""
-    out = summarize(spark.read.parquet(draws_path), spark.read.parquet(inputs_path))
+    the wide tables ``<out_dir>/wide/{brands,upcs}`` partitioned by category;
+    categories in this run get a new version that readers
+    (:func:`panelfit.sources.sinks.read_summary_table`) take over the old one."""
+    out = summarize(sinks.read_pooled_draw_table(spark, draws_path), spark.read.parquet(inputs_path))
     base = out_dir.rstrip("/")
     for name, table in out.items():
-        table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("thg_category").parquet(f"{base}/long/{name}")
-    brands = spark.read.parquet(f"{base}/long/brands")
-    upcs = spark.read.parquet(f"{base}/long/upcs")
+        sinks.write_version(table, f"{base}/long/{name}", ["thg_category"])
+    brands = sinks.read_summary_table(spark, f"{base}/long/brands")
+    upcs = sinks.read_summary_table(spark, f"{base}/long/upcs")
     sinks.write_summaries(
         sm.widen_summary(brands, "brand_id", _order_by_name(brands)),
         sm.widen_summary(upcs, "upc_id", _order_by_name(upcs)),

@@ -1,7 +1,10 @@
 """Writers for the outputs of the three stages.
 
 Tables are written with Spark's own writers (Parquet by default, partitioned
-by category where readers select categories).  Files that must carry a given
+by category where readers select categories).  Tables whose parts are
+replaced over time (a fit's draws, a category's summaries) are written
+append-only: each write goes into a new ``version`` folder and readers take
+the newest version of each part, so replacing never deletes stored files.  Files that must carry a given
 name - one R-dump per fit - are rendered with Column expressions and written
 by the executors through PyArrow's file systems, each to a temporary name
 first and then moved into place, so a retried task rewrites the same file
@@ -10,9 +13,10 @@ instead of leaving a partial one.
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.functions.rdump import render_model_input
@@ -82,28 +86,50 @@ def write_panel(panel: DataFrame, path: str, format: str = "csv") -> None:
         writer.parquet(path)
 
 
-def write_pooled_draws(draws: DataFrame, path: str) -> None:
+def new_version() -> str:
+    """A version id that sorts by write time (microseconds, then a random tag)."""
+    now = time.time_ns() // 1000
+    return f"{now:017d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, path: str, parts) -> str:
+    """Append ``df`` as a new version of each of its ``parts`` (partition
+    columns) at ``path``; returns the version id."""
+    version = new_version()
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(*parts, "version").parquet(path)
+    return version
+
+
+def read_latest(spark: SparkSession, path: str, parts) -> DataFrame:
+    """The newest version of every part of a versioned table."""
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy(*parts).agg(F.max("version").alias("version"))
+    return stored.join(newest, [*parts, "version"], "left_semi").drop("version")
+
+
+def write_pooled_draws(draws: DataFrame, path: str) -> str:
     """Pooled draws in a folder per category and fit.  A fit written here
-    replaces its own earlier draws as a whole; every other fit's draws are
-    left untouched, so refitting one fit never disturbs complete ones."""
-    (
-        draws.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("thg_category", "stem")
-        .parquet(path)
-    )
+    replaces its earlier draws as a whole (readers see its newest version);
+    other fits keep theirs, so refitting one fit never disturbs complete ones."""
+    return write_version(draws, path, ["thg_category", "stem"])
+
+
+def read_pooled_draw_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current draws of every fit in a pooled-draw table."""
+    return read_latest(spark, path, ["thg_category", "stem"])
 
 
 def write_summaries(brands_wide: DataFrame, upcs_wide: DataFrame, path: str) -> None:
     """Per category a brand table and a product table (Parquet, partitioned
-    by category); only the categories in this run are replaced."""
+    by category); the categories in this run get a new version, the others
+    keep theirs."""
     for name, table in (("brands", brands_wide), ("upcs", upcs_wide)):
-        (
-            table.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("thg_category")
-            .parquet(f"{path.rstrip('/')}/{name}")
-        )
+        write_version(table, f"{path.rstrip('/')}/{name}", ["thg_category"])
+
+
+def read_summary_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of every category of a summary table."""
+    return read_latest(spark, path, ["thg_category"])
 
 
 def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:

@@ -1,11 +1,12 @@
 """Shared pieces of the incremental jobs.
 
 Every incremental job writes each micro-batch into its own ``batch_id``
-partition of an output table with dynamic partition overwrite.  A batch that
-is replayed after a failure or restart (Structured Streaming replays the
-last uncommitted batch from its checkpoint) rewrites exactly its own
-partition, so output is neither lost nor repeated; readers take the newest
-row per key where later batches update earlier ones.
+partition of an output table, as a new version of that partition.  A batch
+that is replayed after a failure or restart (Structured Streaming replays the
+last uncommitted batch from its checkpoint) writes another version of the
+same partition, and readers take only the newest version of each batch, so
+output is neither lost nor repeated and nothing stored is deleted.  Readers
+then take the newest row per key where later batches update earlier ones.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.schemas import TABLE_SCHEMAS
+from panelfit.sources.sinks import read_latest, write_version
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,15 +28,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch into the ``batch_id`` partition of ``path``,
-    replacing only that partition."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write one micro-batch as a new version of the ``batch_id`` partition
+    of ``path``."""
+    write_version(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every batch of an incremental output table, newest version only."""
+    return read_latest(spark, path, ["batch_id"])
 
 
 def latest_per_key(df: DataFrame, keys, order: str = "batch_id") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelfit.operators.ranking import prefix_within
 from panelfit.sources.chains import parse_chain_draws
-from panelfit.streaming.common import run_until_caught_up, write_batch
+from panelfit.streaming.common import read_batches, run_until_caught_up, write_batch
 
 
 def start_pool_draws(lines: DataFrame, draws_path: str, checkpoint: str):
@@ -28,7 +28,7 @@ def start_pool_draws(lines: DataFrame, draws_path: str, checkpoint: str):
 def read_pooled_draws(spark: SparkSession, draws_path: str) -> DataFrame:
     """The appended draws with ``pooled_draw``: 1-based place of (chain, draw)
     among the fit's draws in chain, then draw order."""
-    draws = spark.read.parquet(draws_path).drop("batch_id")
+    draws = read_batches(spark, draws_path).drop("batch_id")
     pairs = draws.select("thg_category", "stem", "chain", "draw").distinct()
     order = F.col("chain").cast("long") * F.lit(1 << 32) + F.col("draw").cast("long")
     placed = prefix_within(pairs.withColumn("_order", order), ["thg_category", "stem"], "_order", out="_before")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.operators.runs import report_from_chains
-from panelfit.streaming.common import latest_per_key, run_until_caught_up, write_batch
+from panelfit.streaming.common import latest_per_key, read_batches, run_until_caught_up, write_batch
 
 CHAIN_KEYS = ("fit_path", "attempt", "chain")
 
@@ -40,5 +40,5 @@ def start_run_report(events: DataFrame, state_path: str, checkpoint: str):
 
 def read_run_report(spark: SparkSession, state_path: str, n_chains: int = 8) -> DataFrame:
     """The run report from the newest state of every chain."""
-    state = latest_per_key(spark.read.parquet(state_path), CHAIN_KEYS)
+    state = latest_per_key(read_batches(spark, state_path), CHAIN_KEYS)
     return report_from_chains(state.drop("batch_id"), n_chains)

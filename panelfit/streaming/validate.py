@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelfit.operators.quality import validate_obs
 from panelfit.schemas import OBS_SCHEMA
-from panelfit.streaming.common import latest_per_key, run_until_caught_up, write_batch
+from panelfit.streaming.common import latest_per_key, read_batches, run_until_caught_up, write_batch
 
 FIELDS = [f.name for f in OBS_SCHEMA.fields if f.name not in ("obs_id", "loaded_at")]
 
@@ -60,7 +60,17 @@ def start_validation(obs: DataFrame, upcs: DataFrame, brands: DataFrame, out: st
     return run_until_caught_up(writer, checkpoint)
 
 
+def read_clean(spark: SparkSession, out: str) -> DataFrame:
+    """The clean table: one row per valid observation."""
+    return read_batches(spark, f"{out}/clean").drop("batch_id")
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine table: failing observations with their reason."""
+    return read_batches(spark, f"{out}/quarantine").drop("batch_id")
+
+
 def read_validation(spark: SparkSession, out: str) -> DataFrame:
     """(obs_id, copies, reason) from the newest update of every observation."""
-    checks = spark.read.parquet(f"{out}/checks")
+    checks = read_batches(spark, f"{out}/checks")
     return latest_per_key(checks, ["obs_id"]).select("obs_id", "copies", "reason")

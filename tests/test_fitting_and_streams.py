@@ -130,7 +130,7 @@ def test_no_window_without_partition_over_rows(spark):
 
 def test_validation_splits_clean_and_quarantine(spark, tmp_path):
     from panelfit.plans import quality_jobs
-    from panelfit.streaming.validate import read_validation, start_validation
+    from panelfit.streaming.validate import read_clean, read_quarantine, read_validation, start_validation
 
     folder = data_dir("sf0.01")
     quality_jobs.validate_and_split(spark, folder, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
@@ -144,9 +144,9 @@ def test_validation_splits_clean_and_quarantine(spark, tmp_path):
     upcs, brands = read_table(spark, folder, "upc_table"), read_table(spark, folder, "brand_table")
     for _ in range(2):  # a second run finds nothing new and writes nothing twice
         start_validation(read_table_stream(spark, folder, "obs_table"), upcs, brands, out, ck)
-    stream_clean = spark.read.parquet(f"{out}/clean")
+    stream_clean = read_clean(spark, out)
     assert stream_clean.count() == stream_clean.select("obs_id").distinct().count() == clean.count()
-    assert spark.read.parquet(f"{out}/quarantine").count() == quarantine.count()
+    assert read_quarantine(spark, out).count() == quarantine.count()
     assert sorted(tuple(r) for r in read_validation(spark, out).collect()) == sorted(
         tuple(r) for r in quality_jobs.validate_obs(spark, folder).collect()
     )

@@ -9,6 +9,7 @@ from panelfit.plans.pipeline import run_fit, run_summarize
 from panelfit.plans.prepare import run_prepare
 from panelfit.plans.study import STUDY_RULES
 from panelfit.sources import model_inputs as mi
+from panelfit.sources import sinks
 from tests.support import data_dir
 
 
@@ -32,10 +33,10 @@ def test_end_to_end(spark, tmp_path):
     assert draws.where(F.col("name") == "brand_growth").count() == 2 * 20 * n_fits
 
     summary = run_summarize(spark, f"{out}/fit/draws", f"{out}/prepare/inputs", f"{out}/summary")
-    brands = spark.read.parquet(f"{out}/summary/wide/brands")
+    brands = sinks.read_summary_table(spark, f"{out}/summary/wide/brands")
     assert brands.count() == n_fits
     assert {"brand_growth_low", "brand_growth_mean", "brand_growth_high"} <= set(brands.columns)
-    upcs = spark.read.parquet(f"{out}/summary/wide/upcs")
+    upcs = sinks.read_summary_table(spark, f"{out}/summary/wide/upcs")
     n_products = inputs.select(F.explode(F.array_distinct("upc_id"))).count()
     assert upcs.count() == n_products == summary["upcs"].count()
     assert all(r.upc_level_low <= r.upc_level_mean <= r.upc_level_high for r in upcs.collect())

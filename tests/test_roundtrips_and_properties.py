@@ -202,5 +202,7 @@ def test_rewriting_one_fit_keeps_the_others(spark, tmp_path):
     path = str(tmp_path / "draws")
     sinks.write_pooled_draws(first, path)
     sinks.write_pooled_draws(refit, path)
-    got = sorted((r.stem, r.chain, r.value) for r in spark.read.parquet(path).collect())
+    got = sorted((r.stem, r.chain, r.value) for r in sinks.read_pooled_draw_table(spark, path).collect())
     assert got == [("1_X", 1, 9.0), ("1_X", 2, 8.0), ("2_Y", 1, 2.0)]
+    # Nothing stored is deleted: the first version of 1_X is still on disk.
+    assert spark.read.parquet(path).count() == 4
