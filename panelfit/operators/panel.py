@@ -76,7 +76,7 @@ def _upc_test(total_dollars: Column, total_units: Column, n_periods: Column, min
 
 
 def upc_checks(panel: DataFrame, min_upc_dollars=0, min_upc_units=0, min_periods=0) -> DataFrame:
-    """One row per product: dollar and unit totals, row count and the verdict.
+    """One row per product: dollar and unit totals, row count and whether the product passes.
 
     ``passes`` needs total dollars and units strictly above their minimums and
     at least ``min_periods`` rows.

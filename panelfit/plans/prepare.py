@@ -27,7 +27,7 @@ from panelfit.sources.tables import read_sales_tables
 
 @dataclass
 class PrepareStages:
-    """The panel after each stage, and the product and brand verdicts."""
+    """The panel after each stage, and the product and brand pass/fail tables."""
 
     joined: DataFrame
     observations: DataFrame

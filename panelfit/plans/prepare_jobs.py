@@ -90,13 +90,13 @@ brand_first AS (
 brand_sums AS (
   SELECT brand_id, sum(dollars) AS window_dollars FROM in_window GROUP BY brand_id
 ),
-brand_verdict AS (
+brand_result AS (
   SELECT s.brand_id, s.window_dollars, f.first_name,
          (s.window_dollars > 1000 AND (f.first_name IS NULL OR f.first_name <> 'PRIVATE LABEL')) AS passes
   FROM brand_sums s JOIN brand_first f ON s.brand_id = f.brand_id
 ),
 brand_ok AS (
-  SELECT * FROM upc_ok WHERE brand_id IN (SELECT brand_id FROM brand_verdict WHERE passes)
+  SELECT * FROM upc_ok WHERE brand_id IN (SELECT brand_id FROM brand_result WHERE passes)
 ),
 final AS (
   SELECT obs_id, upc_id, t, dollars, units, acv, avgunitprice, loaded_at, brand_id,
@@ -165,7 +165,7 @@ UPC_CHECKS_SQL = CLEAN_PANEL_SQL + (
 
 
 def upc_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per product totals over its longest run and the product verdict."""
+    """Per product totals over its longest run and whether it passes the product rules."""
     return _stages(spark, tables_dir).upc_checks
 
 
@@ -177,11 +177,11 @@ def filter_upcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stages(spark, tables_dir).upcs
 
 
-BRAND_CHECKS_SQL = CLEAN_PANEL_SQL + "SELECT brand_id, window_dollars, first_name, passes FROM brand_verdict"
+BRAND_CHECKS_SQL = CLEAN_PANEL_SQL + "SELECT brand_id, window_dollars, first_name, passes FROM brand_result"
 
 
 def brand_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per brand window dollars, first name in the window and the verdict."""
+    """Per brand window dollars, first name in the window and whether it passes."""
     return _stages(spark, tables_dir).brand_checks
 
 

@@ -25,6 +25,7 @@ INPUTS_SCHEMA = (
 
 
 def _inputs(spark):
+    """Two small model inputs, made up for the test."""
     rows = [
         ("A", "1_X", 1, 2, 5, [4, 5, 6, 3, 4], [0, 1, 2, 0, 1], [1.0] * 5, [2.0, 3.0, 4.0, 5.0, 6.0], [1.0] * 5,
          [1, 2, 3, 4, 5], [10, 10, 10, 11, 11], [None] * 5, [1, 1, 1, 2, 2], [3, 2]),

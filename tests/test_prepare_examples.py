@@ -11,6 +11,7 @@ from panelfit.operators.series import keep_longest_run, label_runs
 from panelfit.plans.prepare import prepare, prepare_stages
 from panelfit.schemas import BRAND_SCHEMA, OBS_SCHEMA, UPC_SCHEMA, Rules
 
+# Brands, products and weekly sales below are made up for the test.
 BRANDS = [(1, "Acme Foods"), (2, "Store Brand"), (3, "Old Mill"), (4, "Tiny Co")]
 PRODUCTS = [
     (10, 1, "CHIPS", "a"),

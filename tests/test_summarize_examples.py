@@ -14,6 +14,7 @@ from panelfit.sources import chains
 from panelfit.sources import model_inputs as mi
 from panelfit.sources.worklist import read_work_list
 
+# Sampler output and model input text below are made up for the test.
 CHAIN_1 = ["# settings", "lp__,brand_growth,upc_level.1,upc_level.2", "# adaptation", "-1,1,10,0", "-1,2,20,0", "-1,3,30,nan", "# elapsed", ""]
 # Chain 2 lists its columns in another order; cells must follow its own header.
 CHAIN_2 = ["lp__,upc_level.1,upc_level.2,brand_growth", "-1,40,0,4", "-1,50,0,5", "-1,60,5,15"]
