@@ -10,7 +10,6 @@ header join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelfit.operators import diagnostics as diag
 from panelfit.operators import summary as sm
