@@ -54,13 +54,20 @@ def label_runs(panel: DataFrame, key: str = "upc_id", time: str = "t", tiebreak:
     return rows.select(*cols, run.alias(out))
 
 
-def keep_longest_run(panel: DataFrame, key: str = "upc_id", time: str = "t", tiebreak: str = "obs_id") -> DataFrame:
+def keep_longest_run(
+    panel: DataFrame, key: str = "upc_id", time: str = "t", tiebreak: str = "obs_id", keep_keys: DataFrame | None = None
+) -> DataFrame:
     """Keep each product's run with the most rows; the earliest run wins ties.
 
     A run holds at most one row per week, so the result has one row per kept
     week: the smallest-obs_id row of the week, or the largest one in the week
     where the run starts at the last of several rows.  The output stays
     partitioned by product, which later per-product rules reuse.
+
+    ``keep_keys`` (a one-column table of keys) restricts the result to those
+    products.  It is applied to the product-week cells, after the rows have
+    been combined map-side, so no product's raw rows are ever shuffled
+    together by a join.
     """
     row = F.struct(*[F.col(c) for c in panel.columns if c != key])
     weeks = panel.groupBy(key, time).agg(
@@ -68,6 +75,8 @@ def keep_longest_run(panel: DataFrame, key: str = "upc_id", time: str = "t", tie
         F.min_by(row, F.col(tiebreak)).alias("_first"),
         F.max_by(row, F.col(tiebreak)).alias("_last"),
     )
+    if keep_keys is not None:
+        weeks = weeks.join(keep_keys.select(key), key, "left_semi")
     weeks = _run_starts(weeks, key, time)
     # Only the first and last row of a week can belong to a run longer than
     # one row, and the product's very first row starts run 1, so these two

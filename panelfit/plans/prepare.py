@@ -49,11 +49,33 @@ class PrepareStages:
         ]
 
 
+def product_dimension(upcs: DataFrame, brands: DataFrame, categories) -> DataFrame:
+    """Products of the selected categories with a known brand, carrying the
+    product and brand attributes of the panel - one row per product."""
+    products = pnl.filter_categories(upcs, categories)
+    brands = pnl.drop_repeated_columns(products, brands, ["brand_id"])
+    return products.join(brands, "brand_id")
+
+
 def prepare_stages(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Rules) -> PrepareStages:
-    """Build every stage of the prepare plan lazily."""
+    """Build every stage of the prepare plan lazily.
+
+    Runs depend only on the observation columns, and a product's category and
+    brand are the same on all its rows, so the longest runs are found on bare
+    observations and the product and brand attributes (long descriptions and
+    names) are joined to the far smaller longest-run rows.  Rows are combined
+    per product-week before any shuffle; product eligibility is applied to
+    those cells, so no join ever gathers one product's raw rows in one task.
+    The ``joined`` and ``observations`` stages keep the full panel for reports.
+    """
     joined = pnl.filter_categories(pnl.build_panel(obs, upcs, brands), rules.categories)
     observations = pnl.filter_observations(joined, rules.min_obs_dollars, rules.min_obs_units, rules.min_acv)
-    longest = keep_longest_run(observations)
+    dimension = product_dimension(upcs, brands, rules.categories)
+    kept_obs = pnl.filter_observations(obs, rules.min_obs_dollars, rules.min_obs_units, rules.min_acv)
+    product_cols = [c for c in dimension.columns if c not in obs.columns]
+    longest = keep_longest_run(kept_obs, keep_keys=dimension.select("upc_id")).join(dimension, "upc_id").select(
+        *obs.columns, *product_cols
+    )
     upc_ok = pnl.filter_upcs(longest, rules.min_upc_dollars, rules.min_upc_units, rules.min_periods)
     checks = pnl.brand_checks(
         upc_ok,

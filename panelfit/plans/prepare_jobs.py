@@ -18,7 +18,7 @@ from panelfit.operators.series import add_time_since_start as _add_tss
 from panelfit.operators.series import add_upc_in_brand as _add_uib
 from panelfit.operators.series import keep_longest_run as _keep_longest_run
 from panelfit.operators.series import label_runs as _label_runs
-from panelfit.plans.prepare import stage_pass_rates, stages_from_folder
+from panelfit.plans.prepare import product_dimension, stage_pass_rates, stages_from_folder
 from panelfit.plans.study import STUDY_RULES
 from panelfit.schemas import FIT, Rules
 from panelfit.sources.sinks import model_input_documents
@@ -145,9 +145,17 @@ def filter_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 LABEL_RUNS_SQL = CLEAN_PANEL_SQL + f"SELECT {PANEL_COLUMNS_SQL}, CAST(run AS INTEGER) AS run FROM labelled"
 
 
-def label_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows numbered by run of consecutive weeks within each product."""
-    return _label_runs(_stages(spark, tables_dir).observations)
+def label_runs(spark: SparkSession, tables_dir: str, rules: Rules = STUDY_RULES) -> DataFrame:
+    """Cleaned rows numbered by run of consecutive weeks within each product.
+
+    Runs are labelled on the bare observations (rows combine per product-week
+    before any shuffle) and the product and brand attributes are joined
+    afterwards; that join also drops products outside the study."""
+    obs, upcs, brands = read_sales_tables(spark, tables_dir)
+    kept = pnl.filter_observations(obs, rules.min_obs_dollars, rules.min_obs_units, rules.min_acv)
+    dimension = product_dimension(upcs, brands, rules.categories)
+    product_cols = [c for c in dimension.columns if c not in obs.columns]
+    return _label_runs(kept).join(dimension, "upc_id").select(*obs.columns, *product_cols, "run")
 
 
 KEEP_LONGEST_RUN_SQL = CLEAN_PANEL_SQL + "SELECT * FROM longest"
