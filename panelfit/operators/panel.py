@@ -167,10 +167,16 @@ def category_list(panel: DataFrame) -> DataFrame:
     return numbered.select(F.col("position").cast("int").alias("position"), "thg_category")
 
 
-def stage_counts(panel: DataFrame, stage_no: int, stage: str) -> DataFrame:
-    """Rows, distinct products and distinct brands of one stage."""
-    return panel.agg(
-        F.count(F.lit(1)).alias("rows"),
+def product_rows(panel: DataFrame) -> DataFrame:
+    """Rows per (product, brand) of a panel - the counting table of a stage."""
+    return panel.groupBy("upc_id", "brand_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stage_counts(products: DataFrame, stage_no: int, stage: str) -> DataFrame:
+    """Rows, distinct products and distinct brands of one stage, from its
+    per-product row counts (:func:`product_rows`)."""
+    return products.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         F.count_distinct("upc_id").alias("upcs"),
         F.count_distinct("brand_id").alias("brands"),
     ).select(F.lit(stage_no).cast("int").alias("stage_no"), F.lit(stage).alias("stage"), "rows", "upcs", "brands")
@@ -178,7 +184,7 @@ def stage_counts(panel: DataFrame, stage_no: int, stage: str) -> DataFrame:
 
 def panel_counts(stages) -> DataFrame:
     """Counts after each cleaning stage; ``stages`` is a sequence of
-    (stage name, panel) in pipeline order."""
+    (stage name, per-product row counts) in pipeline order."""
     parts = [stage_counts(df, i + 1, name) for i, (name, df) in enumerate(stages)]
     out = parts[0]
     for p in parts[1:]:
@@ -186,14 +192,15 @@ def panel_counts(stages) -> DataFrame:
     return out
 
 
-def approx_stage_counts(panel: DataFrame, stage_no: int, stage: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimates of distinct products and brands.
+def approx_stage_counts(products: DataFrame, stage_no: int, stage: str, rsd: float = 0.01) -> DataFrame:
+    """Exact rows and HyperLogLog++ estimates of distinct products and brands,
+    from a stage's per-product row counts.
 
     Each estimate is a fixed-size sketch merged across partitions, so the cost
     stays flat however many distinct keys a stage holds.
     """
-    return panel.agg(
-        F.count(F.lit(1)).alias("rows"),
+    return products.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         F.approx_count_distinct("upc_id", rsd).cast("double").alias("upcs"),
         F.approx_count_distinct("brand_id", rsd).cast("double").alias("brands"),
     ).select(F.lit(stage_no).cast("int").alias("stage_no"), F.lit(stage).alias("stage"), "rows", "upcs", "brands")
@@ -202,14 +209,20 @@ def approx_stage_counts(panel: DataFrame, stage_no: int, stage: str, rsd: float
 def pass_rates(checks) -> DataFrame:
     """Share of rows (or products) surviving each filter.
 
-    ``checks`` is a sequence of (check name, surviving rows, rows before the
-    filter).  Both sides are counted with one-row aggregates that are unioned
-    and folded per check; ``rate`` is NULL when nothing was there to filter.
+    ``checks`` is a sequence of (check name, surviving count table, count
+    table before the filter); a count table has one row per counted item and
+    its count ``n``.  Both sides are summed with one-row aggregates that are
+    unioned and folded per check; ``rate`` is NULL when nothing was there to
+    filter.
     """
     parts = []
     for i, (check, passed, total) in enumerate(checks):
-        parts.append(passed.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("_i"), F.lit(check).alias("check"), F.lit(True).alias("_passed"), "n"))
-        parts.append(total.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("_i"), F.lit(check).alias("check"), F.lit(False).alias("_passed"), "n"))
+        for flag, table in ((True, passed), (False, total)):
+            parts.append(
+                table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
+                    F.lit(i).alias("_i"), F.lit(check).alias("check"), F.lit(flag).alias("_passed"), "n"
+                )
+            )
     allrows = parts[0]
     for p in parts[1:]:
         allrows = allrows.unionByName(p)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelfit.operators import inputs as inp
 from panelfit.operators import panel as pnl
@@ -37,15 +38,19 @@ class PrepareStages:
     final: DataFrame
     upc_checks: DataFrame
     brand_checks: DataFrame
+    joined_products: DataFrame
+    observation_products: DataFrame
 
     def counted(self):
-        """(stage name, panel) pairs in pipeline order, for the counts report."""
+        """(stage name, per-product row counts) in pipeline order, for the
+        counts report.  The first two stages are counted on the observations
+        before the product join, so the hot product is combined map-side."""
         return [
-            ("joined", self.joined),
-            ("observations", self.observations),
-            ("longest_run", self.longest_run),
-            ("upcs", self.upcs),
-            ("brands", self.brands),
+            ("joined", self.joined_products),
+            ("observations", self.observation_products),
+            ("longest_run", pnl.product_rows(self.longest_run)),
+            ("upcs", pnl.product_rows(self.upcs)),
+            ("brands", pnl.product_rows(self.brands)),
         ]
 
 
@@ -86,7 +91,13 @@ def prepare_stages(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Ru
     )
     brand_ok = pnl.filter_brands(upc_ok, checks)
     final = pnl.regroup_categories(brand_ok, rules.category_regroup)
+    def per_product(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("upc_id").agg(F.count(F.lit(1)).alias("n"))
+        return counts.join(dimension.select("upc_id", "brand_id"), "upc_id").select("upc_id", "brand_id", "n")
+
     return PrepareStages(
+        joined_products=per_product(obs),
+        observation_products=per_product(kept_obs),
         joined=joined,
         observations=observations,
         longest_run=longest,
@@ -106,11 +117,12 @@ def stages_from_folder(spark: SparkSession, tables_dir: str, rules: Rules) -> Pr
 def stage_pass_rates(stages: PrepareStages) -> DataFrame:
     """Share surviving the row rules, the longest run and the product checks,
     each relative to the stage before it."""
-    checks = stages.upc_checks
+    checks = stages.upc_checks.select("passes", F.lit(1).alias("n"))
+    longest = pnl.product_rows(stages.longest_run)
     return pnl.pass_rates(
         [
-            ("observations", stages.observations, stages.joined),
-            ("longest_run", stages.longest_run, stages.observations),
+            ("observations", stages.observation_products, stages.joined_products),
+            ("longest_run", longest, stages.observation_products),
             ("upcs", checks.where("passes"), checks),
         ]
     )
