@@ -205,3 +205,11 @@ def test_rewriting_one_fit_keeps_the_others(spark, tmp_path):
     assert got == [("1_X", 1, 9.0), ("1_X", 2, 8.0), ("2_Y", 1, 2.0)]
     # Nothing stored is deleted: the first version of 1_X is still on disk.
     assert spark.read.parquet(path).count() == 4
+
+
+def test_scanned_paths_decode_spaces_plus_and_accents(spark, tmp_path):
+    folder = tmp_path / "fits" / "TEA & C+O"
+    folder.mkdir(parents=True)
+    (folder / "9_Cåfé_Co.R").write_text("N_obs <- 0\n")
+    paths = [r.path for r in mi.read_model_input_tree(spark, str(tmp_path / "fits")).collect()]
+    assert paths == ["TEA & C+O/9_Cåfé_Co.R"]
