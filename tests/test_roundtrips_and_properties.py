@@ -213,3 +213,17 @@ def test_scanned_paths_decode_spaces_plus_and_accents(spark, tmp_path):
     (folder / "9_Cåfé_Co.R").write_text("N_obs <- 0\n")
     paths = [r.path for r in mi.read_model_input_tree(spark, str(tmp_path / "fits")).collect()]
     assert paths == ["TEA & C+O/9_Cåfé_Co.R"]
+
+
+def test_work_list_files(spark, tmp_path):
+    from panelfit.sources.worklist import read_work_list, read_work_list_files
+
+    # A made-up work list with an empty line, a lone quote and a repeat.
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "data_p00_aa").write_text('store://b/fits/TEA/2_Ab.R\n"\n\nstore://b/fits/TEA/2_Ab.R\n')
+    lines = read_work_list_files(spark, str(tmp_path / "lists"))
+    assert sorted((r.list_name, r.line_no, r.line) for r in lines.collect())[:2] == [
+        ("data_p00_aa", 1, "store://b/fits/TEA/2_Ab.R"), ("data_p00_aa", 2, '"')
+    ]
+    kept = sorted((r.line_no, r.path) for r in read_work_list(lines).collect())
+    assert kept == [(1, "store://b/fits/TEA/2_Ab.R"), (4, "store://b/fits/TEA/2_Ab.R")]
