@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.llm.mixing import measured, mix, mixing_plan
 from panelfit.llm.packing import pack
 from panelfit.llm.search import exact_top_k, usable
 from panelfit.llm.simhash import near_duplicates
+from panelfit.llm.surrogates import replace_personal_data
 from panelfit.llm.token_files import read_token_store, write_token_store
 from panelfit.llm.tree_search import tree_top_k
-from panelfit.session import scratch_path
+from panelfit.operators.ranking import global_position
+from panelfit.session import cut_lineage, scratch_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,6 +44,25 @@ def closest_quantized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_top_k(vectors, vectors.where("id % 50 = 0"), 5, "id", "vector")
 
 
+def ranked_weights(sized: DataFrame) -> DataFrame:
+    """(source, source_size, weight): sources by name, null last, weigh 5, 2, 1, 5, 2, 1 and so on."""
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    weight = F.element_at(F.array(*map(F.lit, (5.0, 2.0, 1.0))), ((F.col("position") - 1) % 3 + 1).cast("int"))
+    return global_position(sources, [F.asc_nulls_last("source")]).select("source", "source_size", weight.alias("weight"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, as large as all documents."""
+    sized = cut_lineage(measured(table(spark, tables_dir, "documents")).select("doc_id", "source", "size", "place"))
+    mixed = mix(sized, mixing_plan(sized, ranked_weights(sized), share=1.0, max_epochs=3.0))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"), "copies", "part")
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return replace_personal_data(table(spark, tables_dir, "documents"), key="documents").select("doc_id", "text", "replaced")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies it belongs to."""
     found = near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)

@@ -32,7 +32,7 @@ from panelfit.session import cut_lineage, ship_package_code
 #: Fingerprints on which the trees' upper levels are grown.
 SAMPLE = 8192
 #: Fingerprints that one task should index or look up at a time.
-SHARD = 20_000
+SHARD = 100_000
 #: Shingles hashed at a time, and fingerprints that are compared without further splits.
 HASH_RUN, LEAF = 1 << 16, 128
 

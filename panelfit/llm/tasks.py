@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelfit.session import ship_package_code
 
@@ -46,3 +47,10 @@ def runs_of(items: list, size: Callable[[Any], int], most: int) -> Iterator[tupl
         total += n
     if start < len(items):
         yield start, len(items)
+
+
+def beside(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """``df`` as the side of a join that goes to every task if it is small, as it is otherwise.
+
+    For tables of short rows, such as one per source; they are counted, so they should be cheap to compute."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
