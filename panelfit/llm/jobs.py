@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.llm.mixing import measured, mix, mixing_plan
@@ -18,6 +18,7 @@ from panelfit.llm.search import exact_top_k, usable
 from panelfit.llm.simhash import near_duplicates
 from panelfit.llm.surrogates import replace_personal_data
 from panelfit.llm.token_files import read_token_store, write_token_store
+from panelfit.llm.toxicity import score_toxicity
 from panelfit.llm.tree_search import tree_top_k
 from panelfit.operators.ranking import global_position
 from panelfit.session import cut_lineage, scratch_path
@@ -63,6 +64,22 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_personal_data(table(spark, tables_dir, "documents"), key="documents").select("doc_id", "text", "replaced")
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is in the fifth of all documents that no label is learned from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, label): the labels to learn from."""
+    return table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, with the labelled texts and words that speak for it."""
+    scores = score_toxicity(table(spark, tables_dir, "documents"), toxicity_labels(spark, tables_dir))
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted", "neighbours", "words")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies it belongs to."""
     found = near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
