@@ -16,6 +16,7 @@ from panelfit.llm.mixing import measured, mix, mixing_plan
 from panelfit.llm.packing import pack
 from panelfit.llm.search import exact_top_k, usable
 from panelfit.llm.simhash import near_duplicates
+from panelfit.llm.substrings import remove_repeated_passages
 from panelfit.llm.surrogates import replace_personal_data
 from panelfit.llm.token_files import read_token_store, write_token_store
 from panelfit.llm.toxicity import score_toxicity
@@ -93,10 +94,20 @@ def token_store_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_store(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pieces of all documents as packed into sequences of up to 2048 tokens."""
-    pieces = pack(table(spark, tables_dir, "documents"), vocabulary(), end_id=1)
-    return pieces.select(
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of documents packed into sequences of up to 2048 tokens, token ids as their check sum."""
+    return pack(docs, vocabulary(), end_id=1).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step",
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences."""
+    return packed_pieces(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once all passages of 35 words that occur twice are removed."""
+    kept = remove_repeated_passages(table(spark, tables_dir, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -103,7 +103,10 @@ def first_words(text: str | Column, n: str | Column) -> Column:
     return F.array_join(F.slice(pieces, F.lit(1), F.col(n).cast("int") if isinstance(n, str) else n.cast("int")), "")
 
 
-def mixed_documents(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: one row per repetition of a document, the last of a source cut short."""
-    whole = mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*columns)
-    return whole.unionByName(mixed.where("part > 0").withColumn("text", first_words("text", "part")).select(*columns))
+def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The mix itself, in the columns of ``docs``: one row per repetition of a document, the last of a source cut short."""
+    rows = measured(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
+    mixed = mix(rows, plan).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int"))))
+    text = F.when(F.col("copy") > 0, F.col("text")).otherwise(first_words("text", "part"))
+    mixed = mixed.where("copy > 0 or part > 0").withColumn("text", text)
+    return mixed.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

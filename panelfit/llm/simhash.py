@@ -217,3 +217,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     smallest = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = grouped.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each group that :func:`near_duplicates` finds, the one with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` stay or go together; groups of rows without one stay."""
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept"]), "left_semi")

@@ -142,13 +142,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the number of replaced values in ``replaced``.
 
     Texts without personal data, null and empty ones stay as they are.  Rows are
-    neither matched by id nor merged, so repeated rows and ids do no harm."""
-    columns = [F.col(c) for c in docs.columns]
+    neither matched by id nor merged, so repeated rows and ids do no harm.  Other
+    columns pass through, except that one named ``replaced`` gives way."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    restore = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "replaced")]
     has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    clean = docs.where(~has).select(*columns, F.lit(0).alias("replaced"))
-    found = docs.where(has).withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    list_id = [F.xxhash64("_found").alias("_a"), F.xxhash64(F.lit(1), F.reverse("_found")).alias("_b")]
-    found = found.select(*columns, "_found", *list_id)
+    clean = rows.where(~has).select(*restore, "text", F.lit(0).alias("replaced"))
+    found = rows.where(has).withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    # Two 64-bit hashes name a list of values.
+    found = found.select("*", F.xxhash64("_found").alias("_a"), F.xxhash64(F.lit(1), F.reverse("_found")).alias("_b"))
     # Surrogates are looked up once for each distinct list of values, not for each document.
     lists = found.groupBy("_a", "_b").agg(F.any_value("_found").alias("_found"))
     atoms = lists.select("_a", "_b", F.posexplode("_found").alias("i", "found")).select("_a", "_b", "i", F.posexplode(_atoms(F.col("found"))).alias("j", "atom"))
@@ -159,5 +161,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     new = values.groupBy("_a", "_b").agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "new"))), lambda p: p["new"]).alias("_new"))
     between = F.split("text", ANY, -1)
     text = F.concat(between[0], F.array_join(F.zip_with("_new", F.slice(between, F.lit(2), F.size("_new")), lambda n, b: F.concat(n, b)), ""))
-    changed = found.join(new, ["_a", "_b"]).select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns], F.size("_new").alias("replaced"))
-    return clean.unionByName(changed)
+    changed = found.join(new, ["_a", "_b"]).select(*restore, text.alias("text"), F.size("_new").alias("replaced"))
+    return clean.unionByName(changed).select(*[c for c in docs.columns if c != "replaced"], "replaced")

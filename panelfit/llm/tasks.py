@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelfit.session import ship_package_code
 
@@ -17,7 +18,7 @@ from panelfit.session import ship_package_code
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package's code shipped to the executors."""
     ship_package_code()
     return df.mapInArrow(function, schema)

@@ -125,14 +125,14 @@ def telling_words(examples: DataFrame) -> list[str]:
     return [r["word"] for r in best.orderBy(F.desc("excess"), "word").limit(WORDS).collect()]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score, predicted, neighbours, words) of every document.
+def count_words(texts: list[str | None], numbers: dict[str, int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(numbers of the telling words, ascending, and how often they occur) of each text."""
+    found = [Counter([numbers[w] for w in LETTERS.findall((t or "").lower()) if w in numbers]) for t in texts]
+    return [(np.array(sorted(c), np.int64), np.array([c[t] for t in sorted(c)], np.int64)) for c in found]
 
-    ``labels`` has ``doc_id`` and ``label`` (0 or 1; null is no label) of the rows to learn
-    from.  ``score`` is the probability of label 1, ``predicted`` is 1 from 0.5 on;
-    ``neighbours`` are the examples that voted and ``words`` the telling words of the text.
-    A null or empty text, or one without telling words, gets the rate of label 1 among such
-    examples.  Without any label 1 all scores are the same and below 0.5.  Repeated rows are scored each."""
+
+def fit_voter(docs: DataFrame, labels: DataFrame) -> tuple[Voter, list[str], DataFrame]:
+    """(voter, telling words, word counts of all documents), from ``labels`` as in :func:`score_toxicity`."""
     picked = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(EXAMPLES)
     picked = cut_lineage(picked.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
     # At most EXAMPLES rows of two numbers.
@@ -141,9 +141,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter([numbers[w] for w in LETTERS.findall((t or "").lower()) if w in numbers]) for t in batch.column("text").to_pylist()]
-            terms = [sorted(c) for c in found]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(terms, pa.list_(pa.int32())), pa.array([[c[t] for t in own] for c, own in zip(found, terms)], pa.list_(pa.int32()))], names=["doc_id", "terms", "counts"])
+            found = count_words(batch.column("text").to_pylist(), numbers)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))], names=["doc_id", "terms", "counts"])
 
     counted = cut_lineage(map_batches(docs.select("doc_id", "text"), count, "doc_id long, terms array<int>, counts array<int>"))
     texts = np.ones(len(words))
@@ -161,6 +160,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         voter.curve = fit_logistic(np.array([voter.vote(t, c, own)[0] for own, _, t, c in tried]), np.array([label for _, label, _, _ in tried], float))
     else:
         voter.curve = np.array([0.0, 0.0, -5.0])
+    return voter, words, counted
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, score, predicted, neighbours, words) of every document.
+
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1; null is no label) of the rows to learn
+    from.  ``score`` is the probability of label 1, ``predicted`` is 1 from 0.5 on;
+    ``neighbours`` are the examples that voted and ``words`` the telling words of the text.
+    All texts without telling words, null and empty ones too, have the same low
+    score.  Without any label 1 all scores are the same and below 0.5.  Repeated rows are scored each."""
+    voter, words, counted = fit_voter(docs, labels)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,3 +185,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             )
 
     return map_batches(counted, score, "doc_id long, score double, predicted int, neighbours array<long>, words array<string>")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that :func:`score_toxicity` predicts to be toxic, all columns as they were."""
+    voter, words, _ = fit_voter(docs, labels)
+    numbers = {w: i for i, w in enumerate(words)}
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = count_words(batch.column("text").to_pylist(), numbers)
+            votes = [voter.vote(t, c, own)[0] for own, (t, c) in zip(batch.column("doc_id").to_pylist(), counts)]
+            yield batch.filter(pa.array(voter.score(np.array(votes).reshape(-1, 2)) < 0.5))
+
+    return map_batches(docs, keep, docs.schema)
