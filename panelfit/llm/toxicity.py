@@ -27,7 +27,7 @@ from panelfit.session import cut_lineage
 
 EXAMPLES, WORDS, CALIBRATION = 50_000, 4096, 4096
 #: How many examples vote, and how many share a block of the index.
-NEIGHBOURS, BLOCK = 15, 64
+NEIGHBOURS, BLOCK = 15, 1024
 #: A telling word is in more toxic examples than chance explains, by so many standard deviations, and in three at least.
 TELLING, LEAST_TEXTS = 5.0, 3
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -48,25 +48,27 @@ class BlockMaxIndex:
         self.blocks = -(-len(order) // BLOCK)
         # Where each word's postings of each block start.
         self.starts = np.searchsorted(terms[by_term] * self.blocks + self.examples // BLOCK, np.arange(words * self.blocks + 1))
-        self.most = np.zeros((words, self.blocks), np.float32)
-        np.maximum.at(self.most, (terms, examples // BLOCK), np.nextafter(weights.astype(np.float32), np.float32(2)))
+        self.most = np.zeros((words, self.blocks))
+        np.maximum.at(self.most, (terms, examples // BLOCK), weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the ``k`` nearest with a word in common, nearest first; ties to the earlier example."""
+        """(examples, cosines) of the ``k`` nearest with a word in common, nearest first; of
+        examples that tie for the last places, those in the more promising blocks."""
         bounds = weights @ self.most[terms]
         found, cosines, floor = np.zeros(0, np.int64), np.zeros(0), 0.0
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] * (1 + 1e-6) < floor:
+            if bounds[block] <= floor * (1 + 1e-12):
                 break
             scores = np.zeros(BLOCK)
             for term, weight in zip(terms, weights):
                 a, b = self.starts[term * self.blocks + block], self.starts[term * self.blocks + block + 1]
                 scores[self.examples[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            own = np.flatnonzero(scores > 0)
-            found, cosines = np.concatenate([found, own + block * BLOCK]), np.concatenate([cosines, scores[own]])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-            floor = cosines[-1] if len(cosines) == k else 0.0
+            own = np.flatnonzero(scores > floor)
+            if len(own):
+                found, cosines = np.concatenate([found, own + block * BLOCK]), np.concatenate([cosines, scores[own]])
+                best = np.argsort(-cosines, kind="stable")[:k]
+                found, cosines = found[best], cosines[best]
+                floor = cosines[-1] if len(cosines) == k else 0.0
         return found, cosines
 
 
@@ -84,6 +86,16 @@ class Voter:
 
     def __init__(self, index: BlockMaxIndex, idf: np.ndarray):
         self.index, self.idf, self.curve = index, idf, np.zeros(3)
+        self.seen: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As the index finds them; copies of a text and texts with the same few words are looked up once."""
+        key = terms.tobytes() + weights.tobytes()
+        if key not in self.seen:
+            if len(self.seen) > 50_000:
+                self.seen.clear()
+            self.seen[key] = self.index.nearest(terms, weights, NEIGHBOURS + 1)
+        return self.seen[key]
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
         weights = (1 + np.log(counts)) * self.idf[terms]
@@ -95,7 +107,7 @@ class Voter:
         if not len(terms):
             return [0.0, 0.0], np.zeros(0, np.int64)
         weights, length = self.vector(terms, counts)
-        found, cosines = self.index.nearest(terms, weights, NEIGHBOURS + 1)
+        found, cosines = self.nearest(terms, weights)
         others = np.flatnonzero(self.index.ids[found] != own)[:NEIGHBOURS]
         found, cosines = found[others], cosines[others]
         return [float(cosines @ self.index.labels[found] / cosines.sum()) if len(found) else 0.0, float(np.log1p(length))], self.index.ids[found]
@@ -160,6 +172,7 @@ def fit_voter(docs: DataFrame, labels: DataFrame) -> tuple[Voter, list[str], Dat
         voter.curve = fit_logistic(np.array([voter.vote(t, c, own)[0] for own, _, t, c in tried]), np.array([label for _, label, _, _ in tried], float))
     else:
         voter.curve = np.array([0.0, 0.0, -5.0])
+    voter.seen.clear()
     return voter, words, counted
 
 
