@@ -148,7 +148,7 @@ def fit_voter(docs: DataFrame, labels: DataFrame) -> tuple[Voter, list[str], Dat
     picked = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(EXAMPLES)
     picked = cut_lineage(picked.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
     # At most EXAMPLES rows of two numbers.
-    words = telling_words(docs.join(F.broadcast(picked), "doc_id").select("text", "label"))
+    words = telling_words(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label"))
     numbers = {w: i for i, w in enumerate(words)}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
