@@ -17,6 +17,18 @@ def fit_stem(brand_id, name) -> Column:
     return F.concat(_c(brand_id).cast("string"), F.lit("_"), clean)
 
 
+def named_stem(brand_id, stem) -> Column:
+    """The stem under which a fit is stored: its own, or ``<brand_id>_`` for a
+    fit without a name, so that such fits neither meet nor get lost."""
+    return F.coalesce(_c(stem), F.concat(_c(brand_id).cast("string"), F.lit("_")))
+
+
+def short_name(name, most_bytes: int = 180) -> Column:
+    """A name that file systems accept: a long one is cut and ends in its hash, so two never become one."""
+    cut = F.concat(F.substring(_c(name), 1, most_bytes // 6), F.lit("-"), F.substring(F.sha2(_c(name), 256), 1, 32))
+    return F.when(F.octet_length(_c(name)) > most_bytes, cut).otherwise(_c(name))
+
+
 def path_dir(path) -> Column:
     """Text before the last '/' ('' when there is none)."""
     return F.regexp_extract(_c(path), r"^(.*)/[^/]*$", 1)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfit.functions.names import path_parts
+from panelfit.functions.names import named_stem, path_parts
 from panelfit.operators.runs import attempt_seed
 from panelfit.session import cut_lineage, ship_package_code
 
@@ -126,7 +126,9 @@ def _flatten(draws: dict, num_samples: int) -> pd.DataFrame:
     frames = []
     steps = np.arange(1, num_samples + 1, dtype=np.int32)
     for name, arr in draws.items():
-        a = np.asarray(arr, dtype="float64")[:num_samples]
+        a = np.asarray(arr, dtype="float64")
+        if a.ndim not in (1, 2) or len(a) != num_samples:
+            raise ValueError(f"parameter {name} has shape {a.shape}; {num_samples} draws were asked for")
         if a.ndim == 1:
             frames.append(pd.DataFrame({"draw": steps, "name": name, "value": a}))
         else:
@@ -168,7 +170,7 @@ def _chain_runner(fit_fn: Callable, num_samples: int, num_warmup: int, options:
                     frames.append(_flatten(draws, num_samples).assign(**keys))
                     status, error = "finished", None
                 except Exception:
-                    status, error = "failed", traceback.format_exc(limit=5)
+                    status, error = "failed", traceback.format_exc()
                 statuses.append(dict(keys, status=status, elapsed=time.perf_counter() - start, error=error))
             status_frame = pd.DataFrame(statuses).assign(draw=pd.NA, name=None, value=np.nan)
             if frames:
@@ -256,7 +258,7 @@ def fit_with_retries(
     executor does not rerun finished attempts.
     """
     keys = list(FIT_KEYS)
-    pending = inputs.withColumn("_next", F.lit(1))
+    pending = inputs.withColumn("stem", named_stem("brand_id", "stem")).withColumn("_next", F.lit(1))
     if start_attempts is not None:
         starts = start_attempts.select(*keys, F.col("next_attempt").alias("_start"))
         pending = pending.join(starts, keys, "left").withColumn("_next", F.coalesce("_start", "_next")).drop("_start")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from panelfit.functions.names import parameter_base, parameter_index
 
 
-def pair_draws_with_inputs(draws: DataFrame, input_keys: DataFrame) -> DataFrame:
-    """Draw rows plus the ``brand_id`` of the model input with the same
-    (category, stem).  A draw whose fit has no input file fails the job with
-    an error naming the fit."""
-    keys = input_keys.select("thg_category", "stem", "brand_id", F.lit(True).alias("_has_input"))
+def require_inputs(draws: DataFrame, input_keys: DataFrame) -> DataFrame:
+    """``draws``, each row with the ``brand_id`` of its fit's model input in
+    ``_input_brand``.  A draw whose fit has no input file fails the job with an error
+    naming the fit, whichever columns are read later."""
+    keys = input_keys.select("thg_category", "stem", F.col("brand_id").alias("_input_brand"), F.lit(True).alias("_has_input"))
     joined = draws.join(keys, ["thg_category", "stem"], "left")
     message = F.concat(
         F.lit("no model input file for fit "),
@@ -28,8 +28,15 @@ def pair_draws_with_inputs(draws: DataFrame, input_keys: DataFrame) -> DataFrame
         F.lit("/"),
         F.coalesce(F.col("stem"), F.lit("<null>")),
     )
-    brand = F.when(F.col("_has_input").isNull(), F.raise_error(message)).otherwise(F.col("brand_id"))
-    return joined.select(*draws.columns, brand.cast("long").alias("brand_id"))
+    found = F.when(F.col("_has_input").isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return joined.where(found).select(*draws.columns, F.col("_input_brand").cast("long").alias("_input_brand"))
+
+
+def pair_draws_with_inputs(draws: DataFrame, input_keys: DataFrame) -> DataFrame:
+    """Draw rows plus the ``brand_id`` of the model input with the same
+    (category, stem).  A draw whose fit has no input file fails the job with
+    an error naming the fit."""
+    return require_inputs(draws, input_keys).withColumnRenamed("_input_brand", "brand_id")
 
 
 def brand_parameters(draws: DataFrame) -> DataFrame:

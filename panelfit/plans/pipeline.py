@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from panelfit.functions.names import named_stem, short_name
 from panelfit.operators import fitting as fit
 from panelfit.operators import summary as sm
 from panelfit.operators.inputs import upc_index
@@ -63,7 +64,7 @@ def run_fit(
     """
     base = out_dir.rstrip("/")
     runs_path = f"{base}/runs"
-    inputs = spark.read.parquet(inputs_path)
+    inputs = spark.read.parquet(inputs_path).withColumn("stem", named_stem("brand_id", "stem"))
     if work_list_lines is not None:
         inputs = assigned_inputs(inputs, work_list_lines)
     starts = None
@@ -92,6 +93,8 @@ def summarize(draws: DataFrame, inputs: DataFrame, low: float = 0.1, high: float
     """Brand and product summaries of pooled draws.  ``draws`` carries
     (thg_category, stem, brand_id, chain, draw, name, value); ``inputs`` the
     model inputs with their ``upc_id`` vectors."""
+    inputs = inputs.withColumn("stem", short_name(named_stem("brand_id", "stem")))
+    draws = sm.require_inputs(draws, inputs).drop("_input_brand")
     brands = sm.summarize_brands(sm.brand_parameters(draws), low, high)
     index = upc_index(inputs)
     upcs = sm.summarize_upcs(sm.resolve_upc_ids(sm.upc_parameters(draws), index), low, high)

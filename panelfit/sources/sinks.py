@@ -13,12 +13,15 @@ instead of leaving a partial one.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.functions.names import named_stem, short_name
 from panelfit.functions.rdump import render_model_input
 from panelfit.session import ship_package_code
 
@@ -35,7 +38,7 @@ def model_input_documents(inputs: DataFrame) -> DataFrame:
     fields = {name: F.col(name) for name in names}
     fields["brand_id"] = F.array_repeat(F.col("brand_id"), F.coalesce(F.col("N_obs"), F.lit(0)))
     return inputs.select(
-        F.concat(F.col("thg_category"), F.lit("/"), F.col("stem"), F.lit(".R")).alias("path"),
+        F.concat(F.col("thg_category"), F.lit("/"), named_stem("brand_id", "stem"), F.lit(".R")).alias("path"),
         render_model_input(fields).alias("content"),
     )
 
@@ -53,7 +56,11 @@ def write_text_files(documents: DataFrame, base: str) -> None:
 
         fs, root = pafs.FileSystem.from_uri(root_uri) if "://" in root_uri else (pafs.LocalFileSystem(), root_uri)
         for row in rows:
-            target = f"{root}/{row['path']}"
+            folder, name = row["path"].rsplit("/", 1) if "/" in row["path"] else ("", row["path"])
+            stem, ending = os.path.splitext(name)
+            if len(name.encode()) > 180:  # file systems take 255 bytes, the temporary ending included
+                name = f"{stem[:30]}-{hashlib.sha256(stem.encode()).hexdigest()[:32]}{ending}"
+            target = f"{root}/{folder}/{name}" if folder else f"{root}/{name}"
             fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
             tmp = f"{target}.{uuid.uuid4().hex}.tmp"
             with fs.open_output_stream(tmp) as out:
@@ -102,7 +109,8 @@ def write_version(df: DataFrame, path: str, parts) -> str:
 
 def read_latest(spark: SparkSession, path: str, parts) -> DataFrame:
     """The newest version of every part of a versioned table."""
-    stored = spark.read.parquet(path)
+    # Versions may differ in columns: a fit without a parameter has NULL there.
+    stored = spark.read.option("mergeSchema", True).parquet(path)
     newest = stored.groupBy(*parts).agg(F.max("version").alias("version"))
     return stored.join(newest, [*parts, "version"], "left_semi").drop("version")
 
@@ -111,7 +119,7 @@ def write_pooled_draws(draws: DataFrame, path: str) -> str:
     """Pooled draws in a folder per category and fit.  A fit written here
     replaces its earlier draws as a whole (readers see its newest version);
     other fits keep theirs, so refitting one fit never disturbs complete ones."""
-    return write_version(draws, path, ["thg_category", "stem"])
+    return write_version(draws.withColumn("stem", short_name("stem")), path, ["thg_category", "stem"])
 
 
 def read_pooled_draw_table(spark: SparkSession, path: str) -> DataFrame:

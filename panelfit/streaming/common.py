@@ -19,12 +19,12 @@ from panelfit.sources.sinks import read_latest, write_version
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream: new files of ``<folder>/<name>.parquet``
-    (or files matching that name in ``folder``) become micro-batches."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A source table as a stream: ``<folder>/<name>*.parquet``, each a file or a
+    folder of part files; new files become micro-batches."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:

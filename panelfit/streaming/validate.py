@@ -1,62 +1,49 @@
 """Validating observations as they are loaded.
 
-The stream is keyed by (obs_id, loaded_at): copies of one observation are
-identical, load time included, so a watermark on ``loaded_at`` lets the
-aggregation forget an observation once no copy can still arrive.  Each batch's
-updated observations are checked against the static product and brand
-tables.  Rows seen for the first time in a batch (their first-seen batch
-time is the batch's own) are appended to the clean or quarantine table;
-copy counts are kept as newest-per-key updates.
+Each batch's observations are checked against the static product and brand
+tables.  Of them, those that no earlier batch has stored are appended to the
+clean or quarantine table, however late they were loaded.  Copies are counted
+per batch and summed when the counts are read.  A batch that is replayed after
+a failure looks only at the batches before it, so it stores the same rows again.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.operators.quality import validate_obs
 from panelfit.schemas import OBS_SCHEMA
-from panelfit.streaming.common import latest_per_key, read_batches, run_until_caught_up, write_batch
+from panelfit.streaming.common import read_batches, run_until_caught_up, write_batch
 
-FIELDS = [f.name for f in OBS_SCHEMA.fields if f.name not in ("obs_id", "loaded_at")]
 
-
-def observation_updates(obs: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming copy counts per observation, with its fields and the time of
-    the batch that first saw it."""
-    return (
-        obs.withWatermark("loaded_at", lateness)
-        .withColumn("_seen", F.current_timestamp())
-        .groupBy("obs_id", "loaded_at")
-        .agg(
-            F.count(F.lit(1)).cast("int").alias("copies"),
-            F.min("_seen").alias("_first_seen"),
-            *[F.max(c).alias(c) for c in FIELDS],
-        )
-    )
+def _unseen(checked: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The checked observations that no earlier batch has counted."""
+    try:
+        earlier = read_batches(checked.sparkSession, f"{out}/checks").where(F.col("batch_id") < batch_id)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return checked
+    return checked.join(earlier.select("obs_id"), "obs_id", "left_anti")
 
 
 def _process(batch: DataFrame, batch_id: int, upcs: DataFrame, brands: DataFrame, out: str) -> None:
-    batch = batch.persist()
-    rows = batch.select("obs_id", *FIELDS, "loaded_at")
-    checked = validate_obs(rows, upcs, brands).drop("copies")
-    checked = checked.join(batch.select("obs_id", "copies", "_first_seen"), "obs_id")
-    newest = batch.agg(F.max("_first_seen")).collect()[0][0]
-    first_time = checked.where(F.col("_first_seen") == F.lit(newest))
     obs_cols = [f.name for f in OBS_SCHEMA.fields]
+    checked = validate_obs(batch.select(*obs_cols), upcs, brands).persist()
+    new = _unseen(checked, batch_id, out).persist()
+    write_batch(new.where(F.col("reason").isNull()).select(*obs_cols), batch_id, f"{out}/clean")
+    write_batch(new.where(F.col("reason").isNotNull()).select(*obs_cols, "reason"), batch_id, f"{out}/quarantine")
     write_batch(checked.select("obs_id", "copies", "reason"), batch_id, f"{out}/checks")
-    write_batch(first_time.where(F.col("reason").isNull()).select(*obs_cols), batch_id, f"{out}/clean")
-    write_batch(first_time.where(F.col("reason").isNotNull()).select(*obs_cols, "reason"), batch_id, f"{out}/quarantine")
-    batch.unpersist()
+    new.unpersist()
+    checked.unpersist()
 
 
 def start_validation(obs: DataFrame, upcs: DataFrame, brands: DataFrame, out: str, checkpoint: str):
     """Validate the observation stream into ``out``/checks, /clean and
     /quarantine, stopping when caught up."""
-    updates = observation_updates(obs)
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _process(df, batch_id, upcs, brands, out)
-    )
+    writer = obs.writeStream.foreachBatch(lambda df, batch_id: _process(df, batch_id, upcs, brands, out))
     return run_until_caught_up(writer, checkpoint)
 
 
@@ -71,6 +58,6 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_validation(spark: SparkSession, out: str) -> DataFrame:
-    """(obs_id, copies, reason) from the newest update of every observation."""
+    """(obs_id, copies, reason) of every observation, copies summed over the batches."""
     checks = read_batches(spark, f"{out}/checks")
-    return latest_per_key(checks, ["obs_id"]).select("obs_id", "copies", "reason")
+    return checks.groupBy("obs_id").agg(F.sum("copies").cast("int").alias("copies"), F.min("reason").alias("reason"))
