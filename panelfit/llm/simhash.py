@@ -5,9 +5,10 @@ shingles' hashes.  Distinct fingerprints that differ in few bits are linked,
 and connected documents form a group.
 
 The search needs no comparison of all pairs.  Of two fingerprints within
-``max_bits`` at least one of ``max_bits // 2 + 1`` bit ranges differs in at most
-one bit.  So there is one vantage-point tree for each range, over the distance
-within it.  The upper levels of a tree, grown on a bounded sample, deal the
+``max_bits`` at least one of ``max_bits + 1`` bit ranges is the same in both.  So
+there is one vantage-point tree for each range.  A node splits by the distance
+within that range, where neighbours cannot be parted, or by the distance over
+all bits.  The upper levels of a tree, grown on a bounded sample, deal the
 fingerprints out into shards: the triangle inequality tells which shards may hold a
 neighbour, and a fingerprint near a boundary is sent to the shards on both
 sides.  The lower levels are grown in the tasks on each shard's own
@@ -30,9 +31,9 @@ from panelfit.llm.tasks import map_batches
 from panelfit.session import cut_lineage, ship_package_code
 
 #: Fingerprints on which the trees' upper levels are grown.
-SAMPLE = 8192
-#: Fingerprints that one task should index or look up at a time.
-SHARD = 100_000
+SAMPLE = 32_768
+#: Fingerprints that a shard should hold, and the most that are compared in one task if the trees leave larger ones.
+SHARD, MOST = 20_000, 500_000
 #: Shingles hashed at a time, and fingerprints that are compared without further splits.
 HASH_RUN, LEAF = 1 << 16, 128
 
@@ -161,13 +162,13 @@ def link_within(members: np.ndarray, queries: np.ndarray, metrics: list[tuple[np
     return points[linked], points[roots[linked]]
 
 
-def near_links(distinct: DataFrame, max_bits: int = 4, shard: int = SHARD, sample: int = SAMPLE) -> DataFrame:
+def near_links(distinct: DataFrame, max_bits: int = 4, shard: int = SHARD, sample: int = SAMPLE, most: int = MOST) -> DataFrame:
     """(a, b): links between distinct fingerprints that connect all, and only,
     those which steps of at most ``max_bits`` differing bits connect."""
-    ranges = max_bits // 2 + 1
+    ranges = max_bits + 1
     edges = [64 * i // ranges for i in range(ranges + 1)]
     full = np.uint64(2**64 - 1)
-    metrics = [[(np.uint64(2**b - 2**a), max_bits // ranges), (full, max_bits)] for a, b in zip(edges, edges[1:])]
+    metrics = [[(np.uint64(2**b - 2**a), 0), (full, max_bits)] for a, b in zip(edges, edges[1:])]
     total = distinct.count()
     picked = distinct.orderBy(F.xxhash64("fingerprint")).limit(sample).collect()  # a bounded sample
     points = np.array([r["fingerprint"] for r in picked], np.int64).view(np.uint64)
@@ -179,23 +180,22 @@ def near_links(distinct: DataFrame, max_bits: int = 4, shard: int = SHARD, sampl
             own = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
             for number, tree in enumerate(trees):
                 for node, home, near in shards_of(own, tree):
-                    at, is_home = np.concatenate([home, near]), np.arange(len(home) + len(near)) < len(home)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number, np.int32)), pa.array(np.full(len(at), node, np.int64)), pa.array(is_home), pa.array(own[at].view(np.int64))], names=["tree", "node", "home", "fingerprint"])
+                    is_home = np.zeros(len(own), bool)
+                    is_home[home] = True
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), number, np.int32)), pa.array(np.full(len(near), node, np.int64)), pa.array(is_home[near]), pa.array(own[near].view(np.int64))], names=["tree", "node", "home", "fingerprint"])
 
     dealt = map_batches(distinct.select("fingerprint"), deal, "tree int, node long, home boolean, fingerprint long")
-    # A shard that the trees could not split is cut into blocks, and every block of its members meets every block of its visitors.
+    # A shard that the trees could not split far enough is cut into blocks, and every two blocks meet.
     keys = ["tree", "node"]
-    sizes = dealt.groupBy(*keys).agg(F.greatest(F.count_if("home"), F.count_if(~F.col("home"))).alias("size"))
-    blocks = sizes.select(*keys, F.ceil(F.col("size") / F.lit(2.0 * shard)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = dealt.groupBy(*keys).agg(F.ceil(2 * F.count(F.lit(1)) / F.lit(most)).cast("int").alias("blocks")).withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
     # One row per shard, and as many shards as the sample allows.
-    dealt = dealt.join(F.broadcast(blocks), keys).withColumn("other", F.explode(every))
-    dealt = dealt.select(*keys, F.when(F.col("home"), own).otherwise(F.col("other")).alias("i"), F.when(F.col("home"), F.col("other")).otherwise(own).alias("j"), "home", "fingerprint")
+    dealt = dealt.join(F.broadcast(blocks), keys).withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(*keys, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "home", "fingerprint")
 
     def link(group: pa.Table) -> pa.Table:
         home, own = group.column("home").to_numpy(), group.column("fingerprint").to_numpy().view(np.uint64)
-        a, b = link_within(own[home], own[~home], metrics[group.column("tree")[0].as_py()], max_bits)
+        a, b = link_within(own[home], own, metrics[group.column("tree")[0].as_py()], max_bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     ship_package_code()

@@ -70,6 +70,19 @@ def test_links_within_a_shard_are_those_of_all_pairs():
     assert found == _components(len(points), want.tolist())
 
 
+def test_links_across_shards_and_blocks_are_those_of_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 300, dtype=np.uint64)
+    crowd = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 20, (300, 3), dtype=np.uint64), axis=1)
+    points = np.unique(np.concatenate([base, base ^ (np.uint64(0b1111) << rng.integers(0, 60, 300, dtype=np.uint64)), crowd]))
+    distinct = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
+    at = {int(p): i for i, p in enumerate(points.view(np.int64))}
+    want = _components(len(points), np.argwhere(np.bitwise_count(points[:, None] ^ points[None, :]) <= 4).tolist())
+    for most in (100_000, 40):
+        links = simhash.near_links(distinct, 4, shard=60, most=most).collect()
+        assert _components(len(points), [(at[r.a], at[r.b]) for r in links]) == want
+
+
 def test_repeated_passages_are_removed_word_for_word(spark):
     docs, window = _docs(spark), 12
     # The smallest index, so that shards are cut into blocks.
