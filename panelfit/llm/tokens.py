@@ -20,21 +20,30 @@ from pyspark.sql import DataFrame
 from panelfit.llm.tasks import map_batches, runs_of, worker_state
 
 #: Pieces kept by a Python worker, some 200 bytes each.
-MOST_PIECES = 500_000
+MOST_PIECES = 1_000_000
 #: Characters encoded at a time.
 TEXT_RUN = 4_000_000
 
 
 class _Pieces(dict):
-    """Ids of the pieces met so far, by piece; new ones are encoded when first asked for."""
+    """Ids of the pieces met lately, by piece; new ones are encoded when first asked for."""
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.encode(piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        self[piece] = ids
         return ids
 
+    def forget(self, most: int) -> None:
+        """Let go of what was not asked for lately, once there are more than ``most`` pieces."""
+        if 2 * len(self) > most:
+            self.older = dict(self)
+            self.clear()
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer
@@ -55,16 +64,29 @@ class TextEncoder:
         # The visible stand-ins for bytes in which the merge model is written, taken from the tokenizer itself.
         characters = [chr(c) for c in range(256) if self.plain.fullmatch(chr(c))] + [" ", "\n"]
         self.visible = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in characters}
+        self.space = self.visible[ord(" ")]
+        self.word = re.compile(rf"( [{letters}]+)([{marks}]+)?")
         self.id_bytes = [i.tobytes() for i in np.arange(self.tokenizer.get_vocab_size(), dtype="<u4")]
         # Words after a space, by the word alone, and other pieces, by the whole piece.
         self.words = _Pieces(lambda word: self._ids(" " + word))
         self.others = _Pieces(self._ids)
+        # Marks and line breaks between words: few, and met all the time.
+        self.marks = _Pieces(self._merged)
+
+    def _merged(self, unit: str) -> bytes:
+        """A letter, digit or mark run's ids, straight from the merge model."""
+        ids = self.id_bytes
+        # Visible ASCII characters stand for themselves.
+        shown = self.space + unit[1:] if unit[0] == " " and unit.isascii() else unit.translate(self.visible)
+        return b"".join([ids[t.id] for t in self.merge(shown)])
 
     def _ids(self, text: str) -> bytes:
         """A plain piece's units go straight to the merge model, other text through the whole tokenizer."""
+        if word := self.word.fullmatch(text):
+            letters, marks = word.groups()
+            return self._merged(letters) + self.marks[marks] if marks else self._merged(letters)
         if self.plain.fullmatch(text):
-            ids, merge, visible = self.id_bytes, self.merge, self.visible
-            return b"".join([ids[t.id] for unit in self.units.findall(text) for t in merge(unit.translate(visible))])
+            return b"".join([self._merged(u) if u[-1].isalnum() else self.marks[u] for u in self.units.findall(text)])
         return self._whole(text)
 
     def _whole(self, text: str) -> bytes:
@@ -73,9 +95,8 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self._whole(text)
-        for kept in (self.words, self.others):
-            if len(kept) > MOST_PIECES:
-                kept.clear()
+        for kept in (self.words, self.others, self.marks):
+            kept.forget(MOST_PIECES)
         if self.uneven.search(text):
             return b"".join(map(self.others.__getitem__, self.cut.split(text)))
         first, *rest = text.split(" ")
