@@ -27,7 +27,7 @@ from panelfit.session import cut_lineage
 
 EXAMPLES, WORDS, CALIBRATION = 50_000, 4096, 4096
 #: How many examples vote, and how many share a block of the index.
-NEIGHBOURS, BLOCK = 15, 1024
+NEIGHBOURS, BLOCK = 15, 16_384
 #: A telling word is in more toxic examples than chance explains, by so many standard deviations, and in three at least.
 TELLING, LEAST_TEXTS = 5.0, 3
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -59,11 +59,13 @@ class BlockMaxIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= floor * (1 + 1e-12):
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.starts[term * self.blocks + block], self.starts[term * self.blocks + block + 1]
-                scores[self.examples[a:b] - block * BLOCK] += weight * self.weights[a:b]
+            at = terms * self.blocks + block
+            runs = [(slice(a, b), w) for a, b, w in zip(self.starts[at].tolist(), self.starts[at + 1].tolist(), weights)]
+            own = np.concatenate([self.examples[run] for run, _ in runs]) - block * BLOCK
+            scores = np.bincount(own, np.concatenate([w * self.weights[run] for run, w in runs]), BLOCK)
             own = np.flatnonzero(scores > floor)
+            if len(own) > k:
+                own = own[scores[own] >= np.partition(scores[own], -k)[-k]]
             if len(own):
                 found, cosines = np.concatenate([found, own + block * BLOCK]), np.concatenate([cosines, scores[own]])
                 best = np.argsort(-cosines, kind="stable")[:k]
