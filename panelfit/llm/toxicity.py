@@ -28,6 +28,8 @@ from panelfit.session import cut_lineage
 EXAMPLES, WORDS, CALIBRATION = 50_000, 4096, 4096
 #: How many examples vote, and how many share a block of the index.
 NEIGHBOURS, BLOCK = 15, 16_384
+#: Words in more than one of so many examples are kept as full columns and scored by matrix products, for so many texts at a time.
+COMMON, TEXTS_AT_A_TIME = 8, 64
 #: A telling word is in more toxic examples than chance explains, by so many standard deviations, and in three at least.
 TELLING, LEAST_TEXTS = 5.0, 3
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -50,28 +52,45 @@ class BlockMaxIndex:
         self.starts = np.searchsorted(terms[by_term] * self.blocks + self.examples // BLOCK, np.arange(words * self.blocks + 1))
         self.most = np.zeros((words, self.blocks))
         np.maximum.at(self.most, (terms, examples // BLOCK), weights)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the ``k`` nearest with a word in common, nearest first; of
-        examples that tie for the last places, those in the more promising blocks."""
-        bounds = weights @ self.most[terms]
-        found, cosines, floor = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= floor * (1 + 1e-12):
-                break
-            at = terms * self.blocks + block
-            runs = [(slice(a, b), w) for a, b, w in zip(self.starts[at].tolist(), self.starts[at + 1].tolist(), weights)]
-            own = np.concatenate([self.examples[run] for run, _ in runs]) - block * BLOCK
-            scores = np.bincount(own, np.concatenate([w * self.weights[run] for run, w in runs]), BLOCK)
-            own = np.flatnonzero(scores > floor)
-            if len(own) > k:
-                own = own[scores[own] >= np.partition(scores[own], -k)[-k]]
-            if len(own):
-                found, cosines = np.concatenate([found, own + block * BLOCK]), np.concatenate([cosines, scores[own]])
-                best = np.argsort(-cosines, kind="stable")[:k]
-                found, cosines = found[best], cosines[best]
-                floor = cosines[-1] if len(cosines) == k else 0.0
-        return found, cosines
+        # Rows of the common words' weights over each block's examples; -1 for words that have only postings.
+        common = np.flatnonzero(np.bincount(terms, minlength=words) * COMMON > len(order))
+        self.row = np.full(words, -1)
+        self.row[common] = np.arange(len(common))
+        self.columns = np.zeros((self.blocks, len(common), BLOCK))
+        full = self.row[terms] >= 0
+        self.columns[examples[full] // BLOCK, self.row[terms[full]], examples[full] % BLOCK] = weights[full]
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(examples, cosines) of the ``k`` nearest with a word in common, nearest first, for each
+        text's (terms, weights); of examples that tie for the last places, those in the blocks scored first."""
+        bounds = np.array([weights @ self.most[terms] for terms, weights in texts]).reshape(len(texts), self.blocks)
+        common, rare = np.zeros((len(texts), self.columns.shape[1])), []
+        for i, (terms, weights) in enumerate(texts):
+            full = self.row[terms] >= 0
+            common[i, self.row[terms[full]]] = weights[full]
+            rare.append((terms[~full], weights[~full]))
+        best, floors = [(np.zeros(0, np.int64), np.zeros(0))] * len(texts), np.zeros(len(texts))
+        for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
+            open_texts = np.flatnonzero(bounds[:, block] > floors * (1 + 1e-12))
+            for i, scores in zip(open_texts, common[open_texts] @ self.columns[block]):
+                scores += self._posted(block, *rare[i])
+                own = np.flatnonzero(scores > floors[i])
+                if len(own) > k:
+                    own = own[scores[own] >= np.partition(scores[own], -k)[-k]]
+                found, cosines = np.concatenate([best[i][0], own + block * BLOCK]), np.concatenate([best[i][1], scores[own]])
+                first = np.argsort(-cosines, kind="stable")[:k]
+                best[i] = found[first], cosines[first]
+                floors[i] = cosines[first[-1]] if len(first) == k else 0.0
+        return best
+
+    def _posted(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray | float:
+        """What a text's rarer words add to the cosines of a block's examples."""
+        at = terms * self.blocks + block
+        runs = [(slice(a, b), w) for a, b, w in zip(self.starts[at].tolist(), self.starts[at + 1].tolist(), weights) if a < b]
+        if not runs:
+            return 0.0
+        own = np.concatenate([self.examples[run] for run, _ in runs]) - block * BLOCK
+        return np.bincount(own, np.concatenate([w * self.weights[run] for run, w in runs]), BLOCK)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -90,29 +109,32 @@ class Voter:
         self.index, self.idf, self.curve = index, idf, np.zeros(3)
         self.seen: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """As the index finds them; copies of a text and texts with the same few words are looked up once."""
-        key = terms.tobytes() + weights.tobytes()
-        if key not in self.seen:
-            if len(self.seen) > 50_000:
-                self.seen.clear()
-            self.seen[key] = self.index.nearest(terms, weights, NEIGHBOURS + 1)
-        return self.seen[key]
-
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
         weights = (1 + np.log(counts)) * self.idf[terms]
         length = float(np.sqrt((weights**2).sum()))
         return weights / (length or 1.0), length
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray, own: int | None) -> tuple[list[float], np.ndarray]:
-        """([vote, strength], ids of the voters); an example does not vote on itself."""
-        if not len(terms):
-            return [0.0, 0.0], np.zeros(0, np.int64)
-        weights, length = self.vector(terms, counts)
-        found, cosines = self.nearest(terms, weights)
-        others = np.flatnonzero(self.index.ids[found] != own)[:NEIGHBOURS]
-        found, cosines = found[others], cosines[others]
-        return [float(cosines @ self.index.labels[found] / cosines.sum()) if len(found) else 0.0, float(np.log1p(length))], self.index.ids[found]
+    def vote(self, texts: list[tuple[np.ndarray, np.ndarray]], owns: list[int | None]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """([vote, strength], ids of the voters) for each text's (terms, counts); an example does not vote on itself.
+
+        Copies of a text and texts with the same few words are looked up once."""
+        if len(self.seen) > 50_000:
+            self.seen.clear()
+        vectors = [self.vector(terms, counts) for terms, counts in texts]
+        keys = [terms.tobytes() + weights.tobytes() for (terms, _), (weights, _) in zip(texts, vectors)]
+        new = {key: (terms, weights) for key, (terms, _), (weights, _) in zip(keys, texts, vectors) if key and key not in self.seen}
+        for at in range(0, len(new), TEXTS_AT_A_TIME):
+            some = list(new)[at : at + TEXTS_AT_A_TIME]
+            self.seen.update(zip(some, self.index.nearest([new[key] for key in some], NEIGHBOURS + 1)))
+        votes, voters = np.zeros((len(texts), 2)), [np.zeros(0, np.int64)] * len(texts)
+        for i, (key, own, (_, length)) in enumerate(zip(keys, owns, vectors)):
+            if key:
+                found, cosines = self.seen[key]
+                others = np.flatnonzero(self.index.ids[found] != own)[:NEIGHBOURS]
+                found, cosines = found[others], cosines[others]
+                votes[i] = cosines @ self.index.labels[found] / cosines.sum() if len(found) else 0.0, np.log1p(length)
+                voters[i] = self.index.ids[found]
+        return votes, voters
 
     def score(self, votes: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(np.column_stack([votes, np.ones(len(votes))]) @ self.curve, -30, 30)))
@@ -171,7 +193,7 @@ def fit_voter(docs: DataFrame, labels: DataFrame) -> tuple[Voter, list[str], Dat
     voter.index = BlockMaxIndex([a[0] for a in shown], [a[1] for a in shown], [(a[2], voter.vector(a[2], a[3])[0]) for a in shown], len(words))
     if shown:
         tried = [arrays[i] for i in np.unique(np.linspace(0, len(arrays) - 1, CALIBRATION).astype(int))]
-        voter.curve = fit_logistic(np.array([voter.vote(t, c, own)[0] for own, _, t, c in tried]), np.array([label for _, label, _, _ in tried], float))
+        voter.curve = fit_logistic(voter.vote([(t, c) for _, _, t, c in tried], [own for own, *_ in tried])[0], np.array([label for _, label, _, _ in tried], float))
     else:
         voter.curve = np.array([0.0, 0.0, -5.0])
     voter.seen.clear()
@@ -190,12 +212,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
             terms, counts = ([np.array(x, np.int64) for x in batch.column(c).to_pylist()] for c in ("terms", "counts"))
-            votes = [voter.vote(t, c, own) for own, t, c in zip(ids, terms, counts)]
-            scores = voter.score(np.array([v for v, _ in votes]).reshape(-1, 2))
+            votes, voters = voter.vote(list(zip(terms, counts)), batch.column("doc_id").to_pylist())
+            scores = voter.score(votes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array([n for _, n in votes], pa.list_(pa.int64())), pa.array([[words[i] for i in t] for t in terms], pa.list_(pa.string()))],
+                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(voters, pa.list_(pa.int64())), pa.array([[words[i] for i in t] for t in terms], pa.list_(pa.string()))],
                 names=["doc_id", "score", "predicted", "neighbours", "words"],
             )
 
@@ -210,7 +231,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = count_words(batch.column("text").to_pylist(), numbers)
-            votes = [voter.vote(t, c, own)[0] for own, (t, c) in zip(batch.column("doc_id").to_pylist(), counts)]
-            yield batch.filter(pa.array(voter.score(np.array(votes).reshape(-1, 2)) < 0.5))
+            votes, _ = voter.vote(counts, batch.column("doc_id").to_pylist())
+            yield batch.filter(pa.array(voter.score(votes) < 0.5))
 
     return map_batches(docs, keep, docs.schema)

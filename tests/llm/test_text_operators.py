@@ -194,3 +194,23 @@ def test_empty_tables(spark, tmp_path):
         surrogates.replace_personal_data(docs, "key"), toxicity.score_toxicity(docs, none), token_files.read_token_store(spark, str(tmp_path / "none")),
     ):
         assert result.count() == 0
+
+
+def test_nearest_examples_match_all_cosines(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
+    rng = np.random.default_rng(5)
+    words, vectors = 60, []
+    for _ in range(500):
+        # A few words are in most texts, the others are rare.
+        terms = np.flatnonzero(rng.random(words) < np.where(np.arange(words) < 5, 0.6, 0.05))
+        weights = rng.random(len(terms)) + 0.1
+        vectors.append((terms, weights / max(np.linalg.norm(weights), 1e-9)))
+    dense = np.zeros((500, words))
+    for i, (terms, weights) in enumerate(vectors):
+        dense[i, terms] = weights
+    index = toxicity.BlockMaxIndex(list(range(400)), [0] * 400, vectors[:400], words)
+    asked = [i for i in range(400, 500) if len(vectors[i][0])]
+    for i, (found, cosines) in zip(asked, index.nearest([vectors[i] for i in asked], 7)):
+        exact = dense[:400] @ dense[i]
+        np.testing.assert_allclose(cosines, np.sort(exact[exact > 0])[::-1][:7])
+        np.testing.assert_allclose(exact[index.ids[found]], cosines)
