@@ -3,12 +3,14 @@
 A model is a function ``fit_fn(data, rng, num_samples, num_warmup, **options)``
 returning parameter name -> draws.  Names starting with ``brand`` are brand
 parameters; ``upc<base>`` vectors (one element per product, in first-appearance
-order) are product parameters.  Two models ship with the library:
+order) are product parameters.  These models ship with the library:
 
 * :func:`trend_model` - a conjugate Bayesian linear trend of log units, sampled
   exactly (no MCMC), useful as a real baseline and for smoke runs;
 * :func:`checksum_model` - deterministic pseudo-draws computed from the input,
-  so a whole fit/summarize run can be verified value by value.
+  so a whole fit/summarize run can be verified value by value;
+* :func:`growth_model` - one growth per fit, drawn from its exact posterior;
+* :func:`stumbling_model` - fails on chosen chains, to rehearse restarts.
 """
 
 from __future__ import annotations
@@ -102,3 +104,28 @@ def trend_model(data, rng, num_samples, num_warmup=0, prior_scale=10.0, **_):
         "upc_level": beta[:, :k],
         "sigma": np.sqrt(sigma2),
     }
+
+
+def growth_model(data, rng, num_samples, num_warmup=0, **_):
+    """One growth for all products of a fit, drawn from its exact posterior.
+
+    ``ln(units) = level[product] + brand_growth * time_since_start + e`` with
+    flat priors on levels, growth and the log of the error variance, which
+    gives ``brand_growth`` a Student t distribution around the least-squares growth."""
+    y, x = np.log(np.asarray(data["units"], float)), np.asarray(data["time_since_start"], float)
+    _, product = np.unique(np.asarray(data["upc_id"]), return_inverse=True)
+    sizes = np.bincount(product)
+    x, y = (v - (np.bincount(product, v) / sizes)[product] for v in (x, y))
+    df, growth = len(y) - len(sizes) - 1, (x @ y) / (x @ x)
+    scale = np.sqrt(((y - growth * x) ** 2).sum() / df / (x @ x))
+    return {"brand_growth": growth + scale * rng.standard_t(df, num_samples)}
+
+
+def stumbling_model(data, rng, num_samples, num_warmup=0, chain=1, attempt=1, **_):
+    """Fails on some chains and attempts, to rehearse restarts: where the brand
+    id + 3 x chain + 6 x attempt is divisible by 29.  Else all draws of its one
+    parameter are the number of observations + the attempt."""
+    brand_id = data["fit_brand_id"]
+    if (int(brand_id or 0) + 3 * chain + 6 * attempt) % 29 == 0:
+        raise RuntimeError(f"chain {chain} of attempt {attempt} stumbled")
+    return {"brand_size": np.full(num_samples, float(data["N_obs"]) + attempt)}

@@ -144,6 +144,7 @@ def _model_data(row) -> dict:
     data = {k: (np.asarray(row[k]) if row[k] is not None else None) for k in MODEL_ARRAYS}
     n_obs = int(row["N_obs"]) if row["N_obs"] is not None else 0
     data["brand_id"] = np.full(n_obs, row["brand_id"])
+    data["fit_brand_id"] = None if pd.isna(row["brand_id"]) else int(row["brand_id"])
     data["N_upc"] = row["N_upc"]
     data["N_obs"] = row["N_obs"]
     return data
@@ -198,7 +199,7 @@ def fit_groups(
     (``status`` set: 'finished' or 'failed', with elapsed seconds and error).
 
     ``fit_fn(data, rng, num_samples, num_warmup, chain=, attempt=, seed=, **options)``
-    gets the thirteen fields as NumPy values and returns a mapping of
+    gets the thirteen fields as NumPy values, and ``fit_brand_id``, and returns a mapping of
     parameter name -> array of shape (num_samples,) or (num_samples, k).
     """
     spark = inputs.sparkSession

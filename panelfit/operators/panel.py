@@ -39,7 +39,10 @@ def build_panel(obs: DataFrame, upcs: DataFrame, brands: DataFrame) -> DataFrame
 
 def filter_categories(panel: DataFrame, categories) -> DataFrame:
     """Keep rows whose category equals a listed name exactly (case, spaces and
-    accents matter; NULL never matches).  An empty list keeps nothing."""
+    accents matter; NULL never matches).  An empty list keeps nothing, None
+    every named category."""
+    if categories is None:
+        return panel.where(F.col("thg_category").isNotNull())
     names = sorted(set(categories))
     if not names:
         return panel.where(F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.functions.names import path_parts as _path_parts
-from panelfit.models import checksum_model
+from panelfit.models import checksum_model, stumbling_model
 from panelfit.operators import fitting as fit
 from panelfit.operators import runs
 from panelfit.operators.inputs import largest_inputs
@@ -21,6 +21,7 @@ from panelfit.plans.prepare_jobs import prepare_fit_inputs
 from panelfit.plans.summary_jobs import DRAWS_SQL
 from panelfit.plans.study import FIRST_SEED, MAX_ATTEMPTS, N_CHAINS
 from panelfit.schemas import MODEL_INPUT_FIELDS
+from panelfit.session import scratch_path
 from panelfit.sources import model_inputs as mi
 from panelfit.sources.tables import read_table
 from panelfit.sources.worklist import read_work_list as _read_work_list
@@ -304,3 +305,27 @@ def fit_groups(spark: SparkSession, tables_dir: str, num_samples: int = 25) -> D
     inputs = mi.parse_model_inputs(files.join(assigned.select("path"), "path", "left_semi"))
     result = fit.fit_groups(inputs, checksum_model, n_chains=N_CHAINS, num_samples=num_samples, num_warmup=0, seed=FIRST_SEED)
     return result.where(F.col("name").isNotNull()).select("thg_category", "stem", "chain", "draw", "name", "value")
+
+
+def fit_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit every assigned input on eight chains, all anew on a new seed when one
+    fails, and report per file the attempts made and the draws kept.
+
+    A rehearsal of restarts with a model that stumbles on purpose.  Each file is
+    a fit of its own, even where two are of one brand.  Chain runs and the
+    draws of complete attempts are stored in a new folder under the shared work folder."""
+    files = _files(spark, tables_dir)
+    inputs = mi.parse_model_inputs(files.join(select_assigned(spark, tables_dir).select("path"), "path", "left_semi"))
+    by_file = inputs.withColumn("stem", F.col("path")).withColumn("thg_category", F.coalesce("thg_category", F.lit("")))
+    draws, chain_runs = fit.fit_with_retries(
+        by_file, stumbling_model, max_attempts=MAX_ATTEMPTS, n_chains=N_CHAINS, seed=FIRST_SEED, num_samples=25, num_warmup=0
+    )
+    base = scratch_path(spark, "fits-with-retries")
+    draws.write.parquet(f"{base}/draws")
+    chain_runs.write.parquet(f"{base}/runs")
+    kept = spark.read.parquet(f"{base}/draws").groupBy("stem").agg(F.count(F.lit(1)).alias("draws"), F.avg("value").alias("value"))
+    made = spark.read.parquet(f"{base}/runs").groupBy("stem").agg(F.max("attempt").alias("attempts"))
+    status = F.when(F.col("draws").isNull(), "incomplete").otherwise("complete")
+    return made.join(kept, "stem", "left").select(
+        F.col("stem").alias("path"), "attempts", status.alias("status"), F.coalesce("draws", F.lit(0)).cast("long").alias("draws"), "value"
+    )

@@ -114,8 +114,8 @@ def run_summarize(spark: SparkSession, draws_path: str, inputs_path: str, out_di
     base = out_dir.rstrip("/")
     for name, table in out.items():
         sinks.write_version(table, f"{base}/long/{name}", ["thg_category"])
-    brands = sinks.read_summary_table(spark, f"{base}/long/brands")
-    upcs = sinks.read_summary_table(spark, f"{base}/long/upcs")
+    brands = sinks.read_summary_table(spark, f"{base}/long/brands", out["brands"].schema)
+    upcs = sinks.read_summary_table(spark, f"{base}/long/upcs", out["upcs"].schema)
     sinks.write_summaries(
         sm.widen_summary(brands, "brand_id", _order_by_name(brands)),
         sm.widen_summary(upcs, "upc_id", _order_by_name(upcs)),

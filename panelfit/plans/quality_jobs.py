@@ -132,3 +132,27 @@ def validate_and_split(spark: SparkSession, tables_dir: str, clean_path: str, qu
 def heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products holding a large share of observation rows (skew report)."""
     return q.heavy_products(_obs(spark, tables_dir))
+
+
+SETTLE_OBSERVATIONS_SQL = """
+WITH once AS (SELECT DISTINCT ON (obs_id) * FROM obs_table),
+placed AS (
+  SELECT o.*, s.store_id FROM once o LEFT JOIN obs_stores s ON o.obs_id = s.obs_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY upc_id, store_id, t ORDER BY loaded_at DESC, obs_id DESC) AS pick,
+         count(*) OVER (PARTITION BY upc_id, store_id, t) AS versions
+  FROM placed
+),
+numbered AS (
+  SELECT *, t - row_number() OVER (PARTITION BY upc_id, store_id ORDER BY t) AS stretch FROM ranked WHERE pick = 1
+)
+SELECT upc_id, store_id, t, obs_id, dollars, units, acv, avgunitprice, loaded_at, CAST(versions AS INTEGER) AS versions,
+       CAST(dense_rank() OVER (PARTITION BY upc_id, store_id ORDER BY stretch) AS INTEGER) AS run
+FROM numbered
+"""
+
+
+def settle_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current observation per product, store and week, so that each store's series can be followed."""
+    return q.settle_observations(_obs(spark, tables_dir), read_table(spark, tables_dir, "obs_stores"))

@@ -9,6 +9,8 @@ label, and merge crackers and cookies into one sweet-biscuits category.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from panelfit.schemas import Rules
 
 # Categories of the study, as stored in the product table.
@@ -32,6 +34,9 @@ STUDY_RULES = Rules(
     excluded_brands=("PRIVATE LABEL",),
 )
 
+#: The same eligibility rules over every named category, none of them merged.
+ALL_CATEGORY_RULES = replace(STUDY_RULES, categories=None, category_regroup=())
+
 #: Chains per fit and the first attempt's seed.
 N_CHAINS = 8
 FIRST_SEED = 561

@@ -79,9 +79,12 @@ WORK_LIST_SCHEMA = T.StructType(
     ]
 )
 
+OBS_STORES_SCHEMA = T.StructType([T.StructField("obs_id", T.LongType()), T.StructField("store_id", T.LongType())])
+
 #: Table name -> schema of every source the library reads.
 TABLE_SCHEMAS = {
     "obs_table": OBS_SCHEMA,
+    "obs_stores": OBS_STORES_SCHEMA,
     "upc_table": UPC_SCHEMA,
     "brand_table": BRAND_SCHEMA,
     "model_input_files": MODEL_INPUT_FILES_SCHEMA,
@@ -178,7 +181,7 @@ class Rules:
     of (source, target) pairs applied one after another, so rules cascade.
     """
 
-    categories: tuple[str, ...]
+    categories: tuple[str, ...] | None  # None: every named category
     eval_period_start: int
     eval_period_end: int
     category_regroup: tuple[tuple[str, str], ...] = ()
@@ -194,7 +197,7 @@ class Rules:
     def __post_init__(self):
         if self.eval_period_start is None or self.eval_period_end is None:
             raise ValueError("both ends of the evaluation window are required")
-        object.__setattr__(self, "categories", tuple(self.categories))
+        object.__setattr__(self, "categories", None if self.categories is None else tuple(self.categories))
         object.__setattr__(self, "excluded_brands", tuple(self.excluded_brands))
         regroup = self.category_regroup
         if isinstance(regroup, dict):

@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelfit.functions.names import named_stem, short_name
 from panelfit.functions.rdump import render_model_input
@@ -49,12 +50,16 @@ def write_text_files(documents: DataFrame, base: str) -> None:
     Runs on the executors; every file goes to a unique temporary name and is
     then moved to its final name, so retries and speculative copies are safe.
     """
-    root_uri = base.rstrip("/")
+    # As Spark's own writers do, take a path without a scheme to be on the cluster's default file system.
+    spark = documents.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(base.rstrip("/"))
+    root_uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
     def write_partition(rows):
         import pyarrow.fs as pafs
 
-        fs, root = pafs.FileSystem.from_uri(root_uri) if "://" in root_uri else (pafs.LocalFileSystem(), root_uri)
+        local = root_uri.startswith("file:")
+        fs, root = (pafs.LocalFileSystem(), root_uri.removeprefix("file:")) if local else pafs.FileSystem.from_uri(root_uri)
         for row in rows:
             folder, name = row["path"].rsplit("/", 1) if "/" in row["path"] else ("", row["path"])
             stem, ending = os.path.splitext(name)
@@ -107,10 +112,14 @@ def write_version(df: DataFrame, path: str, parts) -> str:
     return version
 
 
-def read_latest(spark: SparkSession, path: str, parts) -> DataFrame:
-    """The newest version of every part of a versioned table."""
+def read_latest(spark: SparkSession, path: str, parts, schema: T.StructType | None = None) -> DataFrame:
+    """The newest version of every part of a versioned table.  Given its
+    ``schema``, a table that never got a row reads as an empty one."""
     # Versions may differ in columns: a fit without a parameter has NULL there.
-    stored = spark.read.option("mergeSchema", True).parquet(path)
+    reader = spark.read.option("mergeSchema", True)
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
+    stored = reader.parquet(path)
     newest = stored.groupBy(*parts).agg(F.max("version").alias("version"))
     return stored.join(newest, [*parts, "version"], "left_semi").drop("version")
 
@@ -135,9 +144,9 @@ def write_summaries(brands_wide: DataFrame, upcs_wide: DataFrame, path: str) ->
         write_version(table, f"{path.rstrip('/')}/{name}", ["thg_category"])
 
 
-def read_summary_table(spark: SparkSession, path: str) -> DataFrame:
+def read_summary_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The current rows of every category of a summary table."""
-    return read_latest(spark, path, ["thg_category"])
+    return read_latest(spark, path, ["thg_category"], schema)
 
 
 def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:

@@ -2,10 +2,10 @@
 
 import pytest
 
-from panelfit.plans import fit_jobs, prepare_jobs, quality_jobs, stream_jobs, summary_jobs
+from panelfit.plans import fit_jobs, growth_jobs, prepare_jobs, quality_jobs, stream_jobs, summary_jobs
 from tests.support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
-MODULES = [prepare_jobs, fit_jobs, summary_jobs, quality_jobs, stream_jobs]
+MODULES = [prepare_jobs, fit_jobs, summary_jobs, quality_jobs, stream_jobs, growth_jobs]
 CASES = [
     (module, attr[: -len("_SQL")].lower())
     for module in MODULES
