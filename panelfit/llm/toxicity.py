@@ -1,18 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that labelled texts show to be telling.
-A text's nearest labelled examples by exact cosine vote on it, each with its
+Texts are TF-IDF vectors over all their words; words that labelled texts show to be
+telling weigh more.  A text's nearest labelled examples by exact cosine vote on it, each with its
 cosine as weight, and a logistic curve fitted on held-back votes turns the vote into a
 probability.  The examples lie in an inverted index in blocks, each with its largest weight
 per word: blocks are scored in order of what they could reach at best, until no
 block can hold a nearer example.
 
-Bounds: at most ``EXAMPLES`` labelled texts, ``WORDS`` words and ``CALIBRATION``
-votes are used.  Word frequencies are counted over all documents.
+Bounds: at most ``EXAMPLES`` labelled texts and ``CALIBRATION`` votes are used.  Word
+frequencies are counted over all documents.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -25,13 +26,17 @@ from pyspark.sql import functions as F
 from panelfit.llm.tasks import map_batches
 from panelfit.session import cut_lineage
 
-EXAMPLES, WORDS, CALIBRATION = 50_000, 4096, 4096
+EXAMPLES, CALIBRATION = 50_000, 4096
 #: How many examples vote, and how many share a block of the index.
 NEIGHBOURS, BLOCK = 15, 16_384
 #: Words in more than one of so many examples are kept as full columns and scored by matrix products, for so many texts at a time.
 COMMON, TEXTS_AT_A_TIME = 8, 64
 #: A telling word is in more toxic examples than chance explains, by so many standard deviations, and in three at least.
 TELLING, LEAST_TEXTS = 5.0, 3
+#: How many times its TF-IDF a telling word weighs.
+EMPHASIS = 3.0
+#: Distinct words that a task gathers before it hands on their counts.
+GATHERED = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -42,23 +47,30 @@ class BlockMaxIndex:
         # Similar examples side by side keep the blocks' bounds tight.
         order = sorted(range(len(ids)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), float(-vectors[i][1].max()), ids[i]))
         self.ids, self.labels = np.array([ids[i] for i in order], np.int64), np.array([labels[i] for i in order], np.float64)
-        terms = np.concatenate([vectors[i][0] for i in order] or [np.zeros(0, np.int64)])
-        weights = np.concatenate([vectors[i][1] for i in order] or [np.zeros(0)])
-        examples = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        by_term = np.lexsort((examples, terms))
-        self.examples, self.weights = examples[by_term], weights[by_term]
+        kind = vectors[0][1].dtype if vectors else np.float64
         self.blocks = -(-len(order) // BLOCK)
-        # Where each word's postings of each block start.
-        self.starts = np.searchsorted(terms[by_term] * self.blocks + self.examples // BLOCK, np.arange(words * self.blocks + 1))
-        self.most = np.zeros((words, self.blocks))
-        np.maximum.at(self.most, (terms, examples // BLOCK), weights)
-        # Rows of the common words' weights over each block's examples; -1 for words that have only postings.
-        common = np.flatnonzero(np.bincount(terms, minlength=words) * COMMON > len(order))
-        self.row = np.full(words, -1)
+        self.most = np.zeros((words, self.blocks), kind)
+        texts = np.zeros(words, np.int64)
+        for terms, _ in vectors:
+            texts[terms] += 1
+        # Rows of the common words' weights over each block's examples; -1 for the others, which have postings.
+        common = np.flatnonzero(texts * COMMON > len(order))
+        self.row = np.full(words, -1, np.int32)
         self.row[common] = np.arange(len(common))
-        self.columns = np.zeros((self.blocks, len(common), BLOCK))
-        full = self.row[terms] >= 0
-        self.columns[examples[full] // BLOCK, self.row[terms[full]], examples[full] % BLOCK] = weights[full]
+        self.columns = np.zeros((self.blocks, len(common), BLOCK), kind)
+        #: Of each block, where each word's postings start, and the postings: an example's place in the block, and its weight.
+        self.postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for block in range(self.blocks):
+            own = [vectors[i] for i in order[block * BLOCK : (block + 1) * BLOCK]]
+            terms, weights = np.concatenate([t for t, _ in own]), np.concatenate([w for _, w in own])
+            places = np.repeat(np.arange(len(own), dtype=np.uint16), [len(t) for t, _ in own])
+            np.maximum.at(self.most, (terms, block), weights)
+            full = self.row[terms] >= 0
+            self.columns[block, self.row[terms[full]], places[full]] = weights[full]
+            by_term = np.flatnonzero(~full)
+            by_term = by_term[np.argsort(terms[by_term], kind="stable")]
+            starts = np.searchsorted(terms[by_term], np.arange(words + 1)).astype(np.int32)
+            self.postings.append((starts, places[by_term], weights[by_term]))
 
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """(examples, cosines) of the ``k`` nearest with a word in common, nearest first, for each
@@ -71,9 +83,9 @@ class BlockMaxIndex:
             rare.append((terms[~full], weights[~full]))
         best, floors = [(np.zeros(0, np.int64), np.zeros(0))] * len(texts), np.zeros(len(texts))
         for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
-            open_texts = np.flatnonzero(bounds[:, block] > floors * (1 + 1e-12))
+            open_texts = np.flatnonzero(bounds[:, block] * (1 + 1e-5) > floors)
             for i, scores in zip(open_texts, common[open_texts] @ self.columns[block]):
-                scores += self._posted(block, *rare[i])
+                scores = scores + self._posted(block, *rare[i])
                 own = np.flatnonzero(scores > floors[i])
                 if len(own) > k:
                     own = own[scores[own] >= np.partition(scores[own], -k)[-k]]
@@ -85,12 +97,11 @@ class BlockMaxIndex:
 
     def _posted(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray | float:
         """What a text's rarer words add to the cosines of a block's examples."""
-        at = terms * self.blocks + block
-        runs = [(slice(a, b), w) for a, b, w in zip(self.starts[at].tolist(), self.starts[at + 1].tolist(), weights) if a < b]
+        starts, places, own = self.postings[block]
+        runs = [(slice(a, b), w) for a, b, w in zip(starts[terms].tolist(), starts[terms + 1].tolist(), weights) if a < b]
         if not runs:
             return 0.0
-        own = np.concatenate([self.examples[run] for run, _ in runs]) - block * BLOCK
-        return np.bincount(own, np.concatenate([w * self.weights[run] for run, w in runs]), BLOCK)
+        return np.bincount(np.concatenate([places[run] for run, _ in runs]), np.concatenate([w * own[run] for run, w in runs]), BLOCK)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -102,37 +113,44 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
     return beta
 
 
+def name_of(*arrays: np.ndarray) -> bytes:
+    """A short name that only equal arrays share."""
+    return hashlib.blake2b(b"".join(a.tobytes() for a in arrays), digest_size=16).digest()
+
+
 class Voter:
-    """Scores word counts by the vote of their nearest examples."""
+    """Scores texts by the vote of their nearest examples.
 
-    def __init__(self, index: BlockMaxIndex, idf: np.ndarray):
-        self.index, self.idf, self.curve = index, idf, np.zeros(3)
+    ``numbers`` has the words that an example shares with another document, ``weights`` what each
+    weighs, ``telling`` whether it is telling.  A text's other words are in no example: they change
+    its length, and so all its cosines by one factor, but neither their order nor the vote."""
+
+    def __init__(self, index: BlockMaxIndex, numbers: dict[str, int], weights: np.ndarray, telling: np.ndarray, curve: np.ndarray):
+        self.index, self.numbers, self.weights, self.telling, self.curve = index, numbers, weights, telling, curve
         self.seen: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        length = float(np.sqrt((weights**2).sum()))
-        return weights / (length or 1.0), length
+    def vectors(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        counted = [count_words(t, self.numbers)[:2] for t in texts]
+        return [(terms, unit((1 + np.log(counts)) * self.weights[terms])) for terms, counts in counted]
 
-    def vote(self, texts: list[tuple[np.ndarray, np.ndarray]], owns: list[int | None]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """([vote, strength], ids of the voters) for each text's (terms, counts); an example does not vote on itself.
+    def vote(self, vectors: list[tuple[np.ndarray, np.ndarray]], owns: list[int | None]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """(vote, ids of the voters) for each text's (terms, weights); an example does not vote on itself.
 
-        Copies of a text and texts with the same few words are looked up once."""
+        Copies of a text are looked up once."""
         if len(self.seen) > 50_000:
             self.seen.clear()
-        vectors = [self.vector(terms, counts) for terms, counts in texts]
-        keys = [terms.tobytes() + weights.tobytes() for (terms, _), (weights, _) in zip(texts, vectors)]
-        new = {key: (terms, weights) for key, (terms, _), (weights, _) in zip(keys, texts, vectors) if key and key not in self.seen}
+        keys = [name_of(*v) if len(v[0]) else b"" for v in vectors]
+        new = {key: v for key, v in zip(keys, vectors) if key and key not in self.seen}
         for at in range(0, len(new), TEXTS_AT_A_TIME):
             some = list(new)[at : at + TEXTS_AT_A_TIME]
             self.seen.update(zip(some, self.index.nearest([new[key] for key in some], NEIGHBOURS + 1)))
-        votes, voters = np.zeros((len(texts), 2)), [np.zeros(0, np.int64)] * len(texts)
-        for i, (key, own, (_, length)) in enumerate(zip(keys, owns, vectors)):
+        votes, voters = np.zeros(len(vectors)), [np.zeros(0, np.int64)] * len(vectors)
+        for i, (key, own) in enumerate(zip(keys, owns)):
             if key:
                 found, cosines = self.seen[key]
                 others = np.flatnonzero(self.index.ids[found] != own)[:NEIGHBOURS]
                 found, cosines = found[others], cosines[others]
-                votes[i] = cosines @ self.index.labels[found] / cosines.sum() if len(found) else 0.0, np.log1p(length)
+                votes[i] = cosines @ self.index.labels[found] / cosines.sum() if len(found) else 0.0
                 voters[i] = self.index.ids[found]
         return votes, voters
 
@@ -140,64 +158,99 @@ class Voter:
         return 1 / (1 + np.exp(-np.clip(np.column_stack([votes, np.ones(len(votes))]) @ self.curve, -30, 30)))
 
 
-def telling_words(examples: DataFrame) -> list[str]:
-    """The words that set the toxic examples apart, the most telling first."""
+def unit(weights: np.ndarray, beside: float = 0.0) -> np.ndarray:
+    """``weights`` over the length of the whole vector, whose other weights have the sum of squares ``beside``."""
+    return (weights / (np.sqrt((weights**2).sum() + beside) or 1.0)).astype(np.float32)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, toxic = Counter(), Counter()
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = set(LETTERS.findall((text or "").lower()))
-                texts.update(words)
-                if label:
-                    toxic.update(words)
-            yield pa.RecordBatch.from_arrays([pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.int64()), pa.array([toxic[w] for w in texts], pa.int64())], names=["word", "texts", "toxic"])
 
-    rate = F.lit(float(examples.agg(F.avg("label")).first()[0] or 0.0))
-    counts = map_batches(examples.select("text", "label"), count, "word string, texts long, toxic long")
-    counts = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt(F.col("texts") * rate * (1 - rate))
-    best = counts.withColumn("excess", excess).where((F.col("toxic") >= LEAST_TEXTS) & (F.col("excess") > TELLING))
-    return [r["word"] for r in best.orderBy(F.desc("excess"), "word").limit(WORDS).collect()]
+def count_words(text: str | None, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(numbers of the text's words, ascending, how often each occurs, how often each word without a number occurs)."""
+    words = Counter(LETTERS.findall((text or "").lower()))
+    terms, counts = np.array([numbers.get(w, -1) for w in words], np.int32), np.array(list(words.values()), np.int32)
+    order = np.argsort(terms)
+    terms, counts = terms[order], counts[order]
+    first = np.searchsorted(terms, 0)
+    return terms[first:], counts[first:], counts[:first]
+
 
+def shared_words(docs: DataFrame, picked: DataFrame) -> pa.Table:
+    """(word, texts): in how many documents each word occurs that an example shares with another document."""
 
-def count_words(texts: list[str | None], numbers: dict[str, int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(numbers of the telling words, ascending, and how often they occur) of each text."""
-    found = [Counter([numbers[w] for w in LETTERS.findall((t or "").lower()) if w in numbers]) for t in texts]
-    return [(np.array(sorted(c), np.int64), np.array([c[t] for t in sorted(c)], np.int64)) for c in found]
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, shown = Counter(), set()
 
+        def gathered() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.int64()), pa.array([w in shown for w in texts], pa.bool_())], names=["word", "texts", "shown"])
 
-def fit_voter(docs: DataFrame, labels: DataFrame) -> tuple[Voter, list[str], DataFrame]:
-    """(voter, telling words, word counts of all documents), from ``labels`` as in :func:`score_toxicity`."""
+        for batch in batches:
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+                words = set(LETTERS.findall((text or "").lower()))
+                texts.update(words)
+                if label is not None:
+                    shown |= words
+                if len(texts) > GATHERED:
+                    yield gathered()
+                    texts.clear(), shown.clear()
+        yield gathered()
+
+    marked = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left").select("text", "label")
+    counts = map_batches(marked, count, "word string, texts long, shown boolean").groupBy("word").agg(F.sum("texts").alias("texts"), F.max("shown").alias("shown"))
+    # As many rows as at most EXAMPLES texts have words.
+    return counts.where("shown and texts > 1").select("word", "texts").toArrow().sort_by("word")
+
+
+def telling_words(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], words: int) -> np.ndarray:
+    """Whether each word sets the toxic examples apart; copies of a text are one example, toxic if any of them is."""
+    distinct: dict[bytes, tuple[np.ndarray, int]] = {}
+    for (terms, counts), label in zip(texts, labels):
+        name = name_of(terms, counts)
+        distinct[name] = terms, max(label, distinct.get(name, (terms, 0))[1])
+    rate = sum(label for _, label in distinct.values()) / max(1, len(distinct))
+    if not 0 < rate < 1:
+        return np.zeros(words, bool)
+    shown, toxic = np.zeros(words), np.zeros(words)
+    for terms, label in distinct.values():
+        shown[terms] += 1
+        toxic[terms] += label
+    return (toxic >= LEAST_TEXTS) & (toxic - rate * shown > TELLING * np.sqrt(shown * rate * (1 - rate)))
+
+
+def fit_voter(docs: DataFrame, labels: DataFrame) -> Voter:
+    """The voter that ``labels``, as in :func:`score_toxicity`, teach."""
     picked = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(EXAMPLES)
-    picked = cut_lineage(picked.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
     # At most EXAMPLES rows of two numbers.
-    words = telling_words(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label"))
-    numbers = {w: i for i, w in enumerate(words)}
+    picked = cut_lineage(picked.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    vocabulary = shared_words(docs, picked)
+    numbers = {w: i for i, w in enumerate(vocabulary.column("word").to_pylist())}
+    total = docs.count()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = count_words(batch.column("text").to_pylist(), numbers)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))], names=["doc_id", "terms", "counts"])
-
-    counted = cut_lineage(map_batches(docs.select("doc_id", "text"), count, "doc_id long, terms array<int>, counts array<int>"))
-    texts = np.ones(len(words))
-    for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # one row per telling word
-        texts[row["term"]] = row["count"]
-    idf = np.log(1 + counted.count() / texts)
-
-    examples = counted.join(F.broadcast(picked), "doc_id").orderBy("doc_id", "terms", "counts").collect()  # at most EXAMPLES texts, a few numbers each
-    arrays = [(r["doc_id"], r["label"], np.array(r["terms"], np.int64), np.array(r["counts"], np.float64)) for r in examples]
-    shown = [a for a in arrays if len(a[2])]
-    voter = Voter(None, idf)
-    voter.index = BlockMaxIndex([a[0] for a in shown], [a[1] for a in shown], [(a[2], voter.vector(a[2], a[3])[0]) for a in shown], len(words))
+            found = [count_words(t, numbers) for t in batch.column("text").to_pylist()]
+            # Words without a number are in this document only.
+            alone = [float(((1 + np.log(c)) ** 2).sum()) * np.log(1 + total) ** 2 for *_, c in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("label"), *(pa.array([f[i].tobytes() for f in found], pa.binary()) for i in (0, 1)), pa.array(alone, pa.float64())],
+                names=["doc_id", "label", "terms", "counts", "alone"],
+            )
+
+    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    rows = map_batches(examples, count, "doc_id long, label int, terms binary, counts binary, alone double").toArrow()  # at most EXAMPLES texts
+    rows = sorted(zip(*(column.to_pylist() for column in rows.columns)))
+    ids, toxic, alone = ([r[i] for r in rows] for i in (0, 1, 4))
+    texts = [(np.frombuffer(r[2], np.int32), np.frombuffer(r[3], np.int32)) for r in rows]
+    telling = telling_words(texts, toxic, len(numbers))
+    weights = np.log(1 + total / np.maximum(1, vocabulary.column("texts").to_numpy())) * np.where(telling, EMPHASIS, 1.0)
+    vectors = [(terms, unit((1 + np.log(counts)) * weights[terms], beside)) for (terms, counts), beside in zip(texts, alone)]
+    del rows, texts
+    shown = [i for i, (terms, _) in enumerate(vectors) if len(terms)]
+    index = BlockMaxIndex([ids[i] for i in shown], [toxic[i] for i in shown], [vectors[i] for i in shown], len(numbers))
+    voter = Voter(index, numbers, weights, telling, np.array([0.0, -5.0]))
     if shown:
-        tried = [arrays[i] for i in np.unique(np.linspace(0, len(arrays) - 1, CALIBRATION).astype(int))]
-        voter.curve = fit_logistic(voter.vote([(t, c) for _, _, t, c in tried], [own for own, *_ in tried])[0], np.array([label for _, label, _, _ in tried], float))
-    else:
-        voter.curve = np.array([0.0, 0.0, -5.0])
-    voter.seen.clear()
-    return voter, words, counted
+        tried = np.unique(np.linspace(0, len(vectors) - 1, CALIBRATION).astype(int)).tolist()
+        voter.curve = fit_logistic(voter.vote([vectors[i] for i in tried], [ids[i] for i in tried])[0][:, None], np.array([toxic[i] for i in tried], float))
+        voter.seen.clear()
+    return voter
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -205,33 +258,32 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; null is no label) of the rows to learn
     from.  ``score`` is the probability of label 1, ``predicted`` is 1 from 0.5 on;
-    ``neighbours`` are the examples that voted and ``words`` the telling words of the text.
-    All texts without telling words, null and empty ones too, have the same low
+    ``neighbours`` are the examples that voted, nearest first, and ``words`` the telling words of the text.
+    All texts that share no word with an example, null and empty ones too, have the same low
     score.  Without any label 1 all scores are the same and below 0.5.  Repeated rows are scored each."""
-    voter, words, counted = fit_voter(docs, labels)
+    voter = fit_voter(docs, labels)
+    words = {i: w for w, i in voter.numbers.items() if voter.telling[i]}
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, counts = ([np.array(x, np.int64) for x in batch.column(c).to_pylist()] for c in ("terms", "counts"))
-            votes, voters = voter.vote(list(zip(terms, counts)), batch.column("doc_id").to_pylist())
+            vectors = voter.vectors(batch.column("text").to_pylist())
+            votes, voters = voter.vote(vectors, batch.column("doc_id").to_pylist())
             scores = voter.score(votes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(voters, pa.list_(pa.int64())), pa.array([[words[i] for i in t] for t in terms], pa.list_(pa.string()))],
+                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(voters, pa.list_(pa.int64())), pa.array([[words[i] for i in t[voter.telling[t]].tolist()] for t, _ in vectors], pa.list_(pa.string()))],
                 names=["doc_id", "score", "predicted", "neighbours", "words"],
             )
 
-    return map_batches(counted, score, "doc_id long, score double, predicted int, neighbours array<long>, words array<string>")
+    return map_batches(docs.select("doc_id", "text"), score, "doc_id long, score double, predicted int, neighbours array<long>, words array<string>")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`score_toxicity` predicts to be toxic, all columns as they were."""
-    voter, words, _ = fit_voter(docs, labels)
-    numbers = {w: i for i, w in enumerate(words)}
+    voter = fit_voter(docs, labels)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = count_words(batch.column("text").to_pylist(), numbers)
-            votes, _ = voter.vote(counts, batch.column("doc_id").to_pylist())
+            votes, _ = voter.vote(voter.vectors(batch.column("text").to_pylist()), batch.column("doc_id").to_pylist())
             yield batch.filter(pa.array(voter.score(votes) < 0.5))
 
     return map_batches(docs, keep, docs.schema)

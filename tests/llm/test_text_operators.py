@@ -185,6 +185,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.predicted for r in toxicity.score_toxicity(table, labels.where("label = 0")).collect()} == {0}
 
 
+def test_copies_of_labelled_texts_find_them_without_telling_words(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=3)) for _ in range(30))
+    rows = [(i, text() + (" vile" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)]
+    # The only toxic text with these words, and a copy of it without a label.
+    rows += [(200, "mnop nopq opqr pqrs", 1), (201, "mnop nopq opqr pqrs", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(table, table.select("doc_id", "label")).collect()}
+    assert got[201].neighbours == [200] and got[201].words == [] and got[201].predicted == 1
+    assert got[0].words == ["vile"]
+
+
 def test_empty_tables(spark, tmp_path):
     docs = _docs(spark).limit(0)
     none = spark.createDataFrame([], "doc_id long, label int")
