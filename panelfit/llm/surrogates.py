@@ -1,7 +1,8 @@
 """Replace personal data by surrogates.
 
 Electronic addresses, phone, card, bank account and social security numbers, network
-addresses and titled names are detected by pattern.  Each distinct value gets
+addresses and titled names are detected by pattern, and so is every mention, without
+a title, of a name that has one elsewhere in the same text.  Each distinct value gets
 a surrogate derived from a secret key: of the same type and format, digits for
 digits and letters of the same script, card numbers with a valid check digit,
 and given names that fit the title's gender.  The same value has the same surrogate
@@ -17,7 +18,12 @@ from pyspark.sql import functions as F
 
 from panelfit.session import cut_lineage
 
-MALE, FEMALE = "Mr|Sir|Herr|Señor|Monsieur|Господин", "Mrs|Ms|Miss|Madam|Frau|Señora|Madame|Госпожа"
+MALE = "Mr|Mister|Sir|Lord|Herrn?|Señor|Sr|Monsieur|Господин"
+FEMALE = "Mrs|Ms|Miss|Madam|Lady|Frau|Señora|Sra|Doctora|Dra|Madame|Mme|Mademoiselle|Mlle|Госпожа"
+TITLES = rf"(?:{MALE}|{FEMALE}|Mx|Dr|Doctor|Docteur|Prof|Professor|Professeur|Доктор|Профессор)"
+#: Initials, the small words within surnames, and a name such as Stone, O'Brien or Smith-Jones.
+INITIALS, PARTICLE = r"(?:\p{Lu}\.)+", "(?:von|van|vom|zu|de|den|der|del|della|di|da|du|la|le|al|bin)"
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:['’-]\p{Lu}\p{L}*)*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is detected, in the order in which it is tried.
 PATTERNS = {
@@ -27,7 +33,7 @@ PATTERNS = {
     "address": rf"(?<![\p{{L}}\p{{N}}.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\p{{N}}]|\.\d)",
     "security": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{TITLES}\.? )+(?:(?:{INITIALS}|{PARTICLE}) ?\b)*{NAME}(?: (?:(?:{INITIALS}|{PARTICLE}) )*{NAME}){{0,2}}",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -46,9 +52,11 @@ ALPHABETS = {
 NAMES = {
     ("given m", "latin"): "Adam Alan Bruno Carl David Emil Felix Hugo Ivan Jonas Karl Leo Luis Martin Oscar Paul Robin Simon Victor Walter",
     ("given f", "latin"): "Ada Alice Anna Clara Diana Elena Emma Flora Helen Ines Julia Laura Lucia Maria Nina Olga Paula Rosa Sofia Vera",
+    ("given", "latin"): "Alex Andrea Charlie Chris Dominique Eden Jamie Jordan Kim Lou Morgan Noa Quinn Robin Sam Sascha Sidney Taylor Toni Yael",
     ("family", "latin"): "Adler Baker Berger Carter Costa Dubois Fischer Garcia Keller Lambert Lopez Martin Moreau Navarro Parker Romero Turner Vidal Weber Wood",
     ("given m", "cyrillic"): "Алексей Андрей Борис Виктор Иван Игорь Максим Олег Павел Сергей",
     ("given f", "cyrillic"): "Алла Анна Вера Галина Елена Ирина Мария Нина Ольга Татьяна",
+    ("given", "cyrillic"): "Валя Женя Мика Саша Слава Шура",
     ("family", "cyrillic"): "Белый Волков Зайцев Козлов Лебедев Морозов Новиков Орлов Попов Соколов",
 }
 
@@ -106,17 +114,41 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
 
 def _atoms(found: Column) -> Column:
-    """A detected value as the (kind, value) parts that are replaced one by one: names word by word."""
-    words = F.split(found, " ")
+    """A detected value as the (kind, value) parts that are replaced one by one: names word by word.
+
+    Titles and particles stay.  The kind of a word without a title is ``mention``, and that of a
+    given name whose title fits any gender is ``given``."""
+    words = F.split(F.regexp_replace(found, rf"(?<=\.)(?={NAME})", " "), " ")
     atom = lambda kind, value: F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
-    gender = F.when(words[0].rlike(rf"^(?:{MALE})\.?$"), "given m").otherwise("given f")
-    family = atom("family", F.element_at(words, -1))
-    names = F.when(F.size(words) == 3, F.array(atom("title", words[0]), atom(gender, words[1]), family)).otherwise(F.array(atom("title", words[0]), family))
-    out = F.when(found.rlike(f"^(?:{PATTERNS['name']})$"), names)
+    titled = lambda titles: found.rlike(rf"^(?:{TITLES}\.? )*(?:{titles})\.? ")
+    given = F.when(titled(MALE), "given m").when(titled(FEMALE), "given f").otherwise("given")
+    part = lambda word, i: (
+        F.when(word.rlike(rf"^(?:{TITLES}\.?|{PARTICLE})$"), "title").when(word.rlike(f"^{INITIALS}$"), "initials").when(i == F.size(words) - 1, "family").otherwise(given)
+    )
+    out = F.when(found.rlike(f"^(?:{PATTERNS['name']})$"), F.transform(words, lambda word, i: atom(part(word, i), word)))
     for kind, pattern in PATTERNS.items():
         if kind != "name":
             out = out.when(found.rlike(f"^(?:{pattern})$"), F.array(atom(kind, found)))
-    return out.otherwise(F.array(atom("phone", found)))
+    return out.when(~found.rlike("[0-9@]"), F.transform(words, lambda word: atom("mention", word))).otherwise(F.array(atom("phone", found)))
+
+
+def _mentions(text: Column) -> Column:
+    """What to look for in a text besides ``ANY``: the names that have a title in it."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), lambda name: F.split(F.regexp_replace(name, r"\.", " "), " ")))
+    names = F.array_distinct(F.filter(words, lambda w: w.rlike(f"^{NAME}$") & ~w.rlike(f"^{TITLES}$")))
+    # Of two names that start alike, the longer one is tried first.
+    either = F.concat(F.lit("(?:"), F.array_join(F.reverse(F.array_sort(names)), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])"), either, F.lit("(?: "), either, F.lit(")*"))).otherwise("")
+
+
+def _resolved(atoms: DataFrame) -> DataFrame:
+    """``atoms`` with mentions as the kind of name they are in their text, and given
+    names of open gender as that which they have with another title."""
+    same = ["_a", "_b", "value"]
+    own = atoms.where("kind = 'family' or kind like 'given%'").groupBy(*same).agg(F.min("kind").alias("own"))
+    atoms = atoms.join(own, same, "left").withColumn("kind", F.when(F.col("kind") == "mention", F.coalesce("own", F.lit("family"))).otherwise(F.col("kind"))).drop("own")
+    gender = atoms.where("kind in ('given m', 'given f')").groupBy("value").agg(F.min("kind").alias("gender"))
+    return atoms.join(gender, "value", "left").withColumn("kind", F.when(F.col("kind") == "given", F.coalesce("gender", "kind")).otherwise(F.col("kind"))).drop("gender")
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -148,18 +180,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     restore = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "replaced")]
     has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     clean = rows.where(~has).select(*restore, "text", F.lit(0).alias("replaced"))
-    found = rows.where(has).withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = rows.where(has).withColumn("_mentions", _mentions(F.col("text")))
+    pattern = F.concat(F.lit(ANY), "_mentions")
+    found = found.withColumn("_found", F.regexp_extract_all("text", pattern, F.lit(0)))
     # Two 64-bit hashes name a list of values.
     found = found.select("*", F.xxhash64("_found").alias("_a"), F.xxhash64(F.lit(1), F.reverse("_found")).alias("_b"))
     # Surrogates are looked up once for each distinct list of values, not for each document.
     lists = found.groupBy("_a", "_b").agg(F.any_value("_found").alias("_found"))
     atoms = lists.select("_a", "_b", F.posexplode("_found").alias("i", "found")).select("_a", "_b", "i", F.posexplode(_atoms(F.col("found"))).alias("j", "atom"))
-    atoms = cut_lineage(atoms.select("_a", "_b", "i", "j", "atom.kind", "atom.value"))
-    drawn = draw_surrogates(atoms.where("kind <> 'title'").select("kind", "value").distinct(), key)
-    parts = atoms.join(drawn, ["kind", "value"], "left").withColumn("new", F.coalesce("surrogate", "value"))
+    atoms = cut_lineage(_resolved(cut_lineage(atoms.select("_a", "_b", "i", "j", "atom.kind", "atom.value"))))
+    drawn = draw_surrogates(atoms.where("kind not in ('title', 'initials')").select("kind", "value").distinct(), key)
+    parts = atoms.join(drawn, ["kind", "value"], "left")
+    # There are too few initials for each to have one of its own.
+    initials = _scramble(F.col("value"), F.sha2(F.concat_ws("|", F.lit(key), "kind", "value"), 512))
+    parts = parts.withColumn("new", F.when(F.col("kind") == "initials", initials).otherwise(F.coalesce("surrogate", "value")))
     values = parts.groupBy("_a", "_b", "i").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("j", "new"))), lambda p: p["new"]), " ").alias("new"))
     new = values.groupBy("_a", "_b").agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "new"))), lambda p: p["new"]).alias("_new"))
-    between = F.split("text", ANY, -1)
+    between = F.split("text", pattern, -1)
     text = F.concat(between[0], F.array_join(F.zip_with("_new", F.slice(between, F.lit(2), F.size("_new")), lambda n, b: F.concat(n, b)), ""))
     changed = found.join(new, ["_a", "_b"]).select(*restore, text.alias("text"), F.size("_new").alias("replaced"))
     return clean.unionByName(changed).select(*[c for c in docs.columns if c != "replaced"], "replaced")

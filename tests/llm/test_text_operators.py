@@ -163,6 +163,21 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert got[1][0].split()[1] == family and got[2][0].split()[2] == family != got[2][0].split()[-1]
 
 
+def test_names_are_replaced_with_and_without_title(spark):
+    # Invented people.
+    texts = [
+        "Mr. John Stone called. Stone said that John's car, a gift to John Stone, was gone.", "Mrs. O'Brien and Mrs. Smith-Jones met Smith-Jones.", "Mr. J. Stone, Mr. J.R. Stone",
+        "Dr. Ada Stone, Prof. Dr. Kim Reed", "Mrs. Ada Reed", "Frau von Stein", "Stone is hard.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    given, family = got[0].split()[1], got[0].split()[2].rstrip(".")
+    assert got[0] == f"Mr. {given} {family} called. {family} said that {given}'s car, a gift to {given} {family}, was gone."
+    assert not any(name in text for text in got[:6] for name in ("John", "Stone", "Brien", "Smith", "Jones", "Ada", "Reed", "Kim", "Stein"))
+    assert got[2].count(f". {family}") == 2 and got[3].startswith(f"Dr. {got[4].split()[1]} {family}, Prof. Dr. ") and got[5].startswith("Frau von ")
+    assert got[6] == texts[6]
+
+
 def test_many_names_share_no_surrogate(spark):
     values = spark.range(500).select(F.lit("family").alias("kind"), F.concat(F.lit("Name"), "id").alias("value"))
     drawn = surrogates.draw_surrogates(values, "key").collect()
