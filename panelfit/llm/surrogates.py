@@ -25,6 +25,15 @@ TITLES = rf"(?:{MALE}|{FEMALE}|Mx|Dr|Doctor|Docteur|Prof|Professor|Professeur|Д
 INITIALS, PARTICLE = r"(?:\p{Lu}\.)+", "(?:von|van|vom|zu|de|den|der|del|della|di|da|du|la|le|al|bin)"
 NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:['’-]\p{Lu}\p{L}*)*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Phone numbers as written within a country, by leading digits and grouping: 01 23 45 67 89, 0171 2345678 and
+#: 020 7946 0958, 612 345 678 and 612 34 56 78, 91 234 56 78, 8 (495) 123-45-67.  Longer rows of numbers are none.
+_NATIONAL = "|".join([
+    r"0[1-9](?:[ .-]\d{2}){4}",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ -]))(?:\d{5,8}|\d{3,4}(?:[ -]\d{2,5}){1,2})",
+    r"[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})",
+    r"9\d[ -]\d{3}(?:[ -]\d{2}){2}",
+    r"8(?: ?\(\d{3}\) ?|[ -]\d{3}[ -])\d{3}[ -]\d{2}[ -]\d{2}",
+])
 #: What is detected, in the order in which it is tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -32,7 +41,8 @@ PATTERNS = {
     "card": r"(?<![\p{L}\p{N}])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?![\p{L}\p{N}])",
     "address": rf"(?<![\p{{L}}\p{{N}}.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\p{{N}}]|\.\d)",
     "security": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
+    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}|\(?\d{3}(?:\)[ .-]?|[ .-])\d{3}[ .-]\d{4}"
+    rf"|(?<!\d[ .,-])(?:{_NATIONAL})(?![ .,-]?\d))(?![\p{{L}}\p{{N}}])",
     "name": rf"(?<!\p{{L}})(?:{TITLES}\.? )+(?:(?:{INITIALS}|{PARTICLE}) ?\b)*{NAME}(?: (?:(?:{INITIALS}|{PARTICLE}) )*{NAME}){{0,2}}",
 }
 ANY = "|".join(PATTERNS.values())
@@ -101,7 +111,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     check = (10 - _luhn(F.concat(drawn, F.lit("0")))) % 10
     card = F.concat(drawn, F.when(_luhn(value) == 0, check.cast("string")).otherwise((_byte(digest, 63) % 10).cast("string")))
     address = F.array_join(F.transform(F.split(value, r"\."), lambda o, i: (_byte(digest, i) % 254 + 1).cast("string")), ".")
-    prefix = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|[A-Z]{2}|)", 1)
+    prefix = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|[A-Z]{2}|\(?0(?!\d\d-\d\d-)|)", 1)
     number = F.concat(prefix, _scramble(value.substr(F.length(prefix) + 1, F.length(value)), digest))
     out = F.when(kind == "email", email).when(kind == "card", card).when(kind == "address", address)
     script = F.when(value.rlike("[А-Яа-яЁё]"), "cyrillic").otherwise("latin")

@@ -178,6 +178,17 @@ def test_names_are_replaced_with_and_without_title(spark):
     assert got[6] == texts[6]
 
 
+def test_phone_numbers_as_written_within_a_country(spark):
+    # Invented numbers; the last texts hold none.
+    phones = ["01 23 45 67 89", "0171 2345678", "020 7946 0958", "612 345 678", "612 34 56 78", "91 234 56 78", "8 (495) 123-45-67", "(743)555-3824"]
+    texts = [f"Call {p}, please." for p in phones] + ["1 612 345 678 people", "on 01.02.2024 at 10", "612.345.678 items"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.text, r.replaced) for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    assert [n for _, n in got] == [1] * len(phones) + [0] * 3 and [t for t, _ in got[len(phones) :]] == texts[len(phones) :]
+    assert all(p not in t and shape(t) == shape(old) for p, (t, _), old in zip(phones, got, texts))
+
+
 def test_many_names_share_no_surrogate(spark):
     values = spark.range(500).select(F.lit("family").alias("kind"), F.concat(F.lit("Name"), "id").alias("value"))
     drawn = surrogates.draw_surrogates(values, "key").collect()
