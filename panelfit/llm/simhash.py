@@ -220,9 +220,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group that :func:`near_duplicates` finds, the one with the smallest ``doc_id``.
-
-    Rows that share a ``doc_id`` stay or go together; groups of rows without one stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept"]), "left_semi")
+    """``docs`` with one row of each group that :func:`near_duplicates` finds, one with the smallest ``doc_id``.
+
+    Rows are told apart by numbers of their own, so repeated and missing ids do no harm."""
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle_words, max_bits).withColumnRenamed("doc_id", "number")
+    ids = rows.select("number", F.col("row.doc_id").alias("id"))
+    first = groups.join(ids, "number").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")

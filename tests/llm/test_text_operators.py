@@ -58,6 +58,12 @@ def test_near_duplicates_link_all_close_fingerprints(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(got.values()))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (None, "u v w x y z"), (None, "u v w x y z"), (8, "k l m n o p")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a b c d e f", "k l m n o p", "u v w x y z"] and {r.doc_id for r in kept} == {7, 8, None}
+
+
 def test_links_within_a_shard_are_those_of_all_pairs():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 400, dtype=np.uint64)
