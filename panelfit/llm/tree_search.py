@@ -76,18 +76,19 @@ class KMeansTree:
                 at[own] = node
         return at
 
-    def visits(self, queries: np.ndarray, leaves: int) -> list[list[int]]:
-        """The first ``leaves`` leaves of each query, best bin first."""
+    def visits(self, queries: np.ndarray, leaves: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[list[int]]:
+        """The first ``leaves`` leaves of each query, best bin first, and more until they hold ``least`` vectors by ``sizes``."""
         out = []
         for scores in (-(queries @ self.centres.T)).tolist():
-            queue, found = [(0.0, 0)], []
-            while queue and len(found) < leaves:
+            queue, found, held = [(0.0, 0)], [], 0
+            while queue and (len(found) < leaves or held < least):
                 _, node = heapq.heappop(queue)
                 if self.children[node]:
                     for child in self.children[node]:
                         heapq.heappush(queue, (scores[child], child))
                 else:
                     found.append(node)
+                    held += (sizes or {}).get(node, 0)
             out.append(found)
         return out
 
@@ -129,15 +130,19 @@ def tree_top_k(candidates: DataFrame, queries: DataFrame, k: int, id_col: str =
     places = np.sort([order[r["query_id"]][r["leaf"]] for r in truth])
     leaves = int(places[min(len(places) - 1, math.ceil(recall * len(places)) - 1)]) + 1 if len(places) else every
 
+    sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # one row per leaf
+    # A query does not find the rows of its own id, so as many more are needed.
+    least = k + (own.groupBy("id").count().agg(F.max("count")).first()[0] or 0)
+
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                found = tree.visits(_vectors(rows.column("vector")), leaves)
+                found = tree.visits(_vectors(rows.column("vector")), leaves, sizes, least)
                 yield rows.append_column("leaf", pa.array(found, pa.list_(pa.int64())))
 
     # Large leaves are cut into parts, each of which meets the leaf's queries; one row per leaf.
-    parts = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(float(LEAF_ROWS))).cast("int").alias("parts"))
+    parts = candidates.sparkSession.createDataFrame([(leaf, math.ceil(n / LEAF_ROWS)) for leaf, n in sizes.items()], "leaf long, parts int")
     filed = filed.join(F.broadcast(parts), "leaf").withColumn("part_no", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
     visited = map_batches(asked, visit, f"id long, vector {kind}, dim int, leaf array<long>").withColumn("leaf", F.explode("leaf"))
     visited = visited.join(F.broadcast(parts), "leaf").withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")

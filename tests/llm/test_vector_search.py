@@ -45,6 +45,13 @@ def test_tree_search_reaches_its_recall(spark):
     assert sum(len(set(got[q]) & set(want[q])) for q in want) >= 0.93 * 10 * len(want)
 
 
+def test_tree_search_fills_every_list_from_small_leaves(spark):
+    table = spark.createDataFrame(_vectors(), "vec_id long, embedding array<double>")
+    # So low a share is reached with one leaf, which holds fewer vectors than are asked for.
+    got = _lists(tree_top_k(table, table.where("vec_id % 20 = 0"), 200, recall=0.01))
+    assert len(got) == 47 and all(len(v) == 200 for v in got.values())
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame(ODD + [(0, [1.0] * 8), (20, [2.0] * 8)], "vec_id long, embedding array<double>")
     for search in (exact_top_k, tree_top_k):
