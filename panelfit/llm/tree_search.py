@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from panelfit.llm.search import exact_top_k, search_cells, usable
 from panelfit.llm.tasks import map_batches
+from panelfit.session import cut_lineage
 
 #: Vectors on which the tree is grown, and queries on which visits are calibrated.
 TREE_SAMPLE, QUERY_SAMPLE = 16_384, 256
 #: Children of a node, and sampled vectors below which it is not split.
 BRANCHES, LEAF_SAMPLE = 8, 64
-#: Most vectors of a leaf in one task.
+#: About the most vectors, and the most queries, of a leaf in one task.
 LEAF_ROWS = 1 << 17
 
 
@@ -141,9 +142,12 @@ def tree_top_k(candidates: DataFrame, queries: DataFrame, k: int, id_col: str =
                 found = tree.visits(_vectors(rows.column("vector")), leaves, sizes, least)
                 yield rows.append_column("leaf", pa.array(found, pa.list_(pa.int64())))
 
-    # Large leaves are cut into parts, each of which meets the leaf's queries; one row per leaf.
+    # Large leaves are cut into parts and their queries into panels, and each part meets each panel; one row per leaf.
     parts = candidates.sparkSession.createDataFrame([(leaf, math.ceil(n / LEAF_ROWS)) for leaf, n in sizes.items()], "leaf long, parts int")
     filed = filed.join(F.broadcast(parts), "leaf").withColumn("part_no", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    visited = map_batches(asked, visit, f"id long, vector {kind}, dim int, leaf array<long>").withColumn("leaf", F.explode("leaf"))
+    visited = cut_lineage(map_batches(asked, visit, f"id long, vector {kind}, dim int, leaf array<long>")).withColumn("leaf", F.explode("leaf"))
+    panels = visited.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(float(LEAF_ROWS))).cast("int").alias("panels"))
+    filed = filed.join(F.broadcast(panels), "leaf").withColumn("panel", F.explode(F.sequence(F.lit(0), F.col("panels") - 1))).drop("panels")
+    visited = visited.join(F.broadcast(panels), "leaf").withColumn("panel", F.pmod(F.xxhash64("id"), "panels").cast("int")).drop("panels")
     visited = visited.join(F.broadcast(parts), "leaf").withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    return search_cells(filed, visited, ["leaf", "part_no"], k, merge_by="leaf")
+    return search_cells(filed, visited, ["leaf", "part_no", "panel"], k, merge_by="leaf")

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from panelfit.llm import tree_search
 from panelfit.llm.search import exact_top_k
 from panelfit.llm.tree_search import tree_top_k
 
@@ -52,6 +53,20 @@ def test_tree_search_fills_every_list_from_small_leaves(spark):
     assert len(got) == 47 and all(len(v) == 200 for v in got.values())
 
 
+def test_queries_of_a_crowded_leaf_are_dealt_into_panels(spark, monkeypatch):
+    table = spark.createDataFrame(_vectors(), "vec_id long, embedding array<double>")
+    whole = _lists(tree_top_k(table, table, 5))
+    most, search = [], tree_search.search_cells
+
+    def watched(candidates, queries, cell, *rest, **named):
+        most.append(max(r["count"] for r in queries.groupBy(*cell).count().collect()))
+        return search(candidates, queries, cell, *rest, **named)
+
+    monkeypatch.setattr(tree_search, "LEAF_ROWS", 20)
+    monkeypatch.setattr(tree_search, "search_cells", watched)
+    assert _lists(tree_top_k(table, table, 5)) == whole and most[0] <= 50
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame(ODD + [(0, [1.0] * 8), (20, [2.0] * 8)], "vec_id long, embedding array<double>")
     for search in (exact_top_k, tree_top_k):
