@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.llm.lines import drop_repeated_lines
 from panelfit.llm.mixing import measured, mix, mixing_plan
 from panelfit.llm.packing import pack
 from panelfit.llm.search import exact_top_k, usable
@@ -21,6 +22,7 @@ from panelfit.llm.surrogates import replace_personal_data
 from panelfit.llm.token_files import read_token_store, write_token_store
 from panelfit.llm.toxicity import score_toxicity
 from panelfit.llm.tree_search import tree_top_k
+from panelfit.llm.whitening import whiten
 from panelfit.operators.ranking import global_position
 from panelfit.session import cut_lineage, scratch_path
 
@@ -111,3 +113,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once all passages of 35 words that occur twice are removed."""
     kept = remove_repeated_passages(table(spark, tables_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once all lines that 10 documents have are removed."""
+    kept = drop_repeated_lines(table(spark, tables_dir, "documents"), min_docs=10, keep_first=False)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's 32 largest whitened components, a row each, from vectors in steps of 1/64."""
+    vectors = table(spark, tables_dir, "embeddings")
+    steps = vectors.select("vec_id", F.transform("embedding", lambda c: c.cast("double") * 64).alias("embedding"))
+    steps = usable(steps, "vec_id", "embedding").select("id", F.transform("vector", lambda c: F.floor(c) + 1_000_000).alias("vector"))
+    rows = whiten(steps, "id", "vector", components=32)
+    deviation = F.aggregate("scaled", F.lit(0).cast("long"), lambda a, d: a + d * d)
+    rows = rows.select("id", "n", deviation.alias("deviation"), "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("i", "of"))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("i") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
