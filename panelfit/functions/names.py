@@ -23,10 +23,12 @@ def named_stem(brand_id, stem) -> Column:
     return F.coalesce(_c(stem), F.concat(_c(brand_id).cast("string"), F.lit("_")))
 
 
-def short_name(name, most_bytes: int = 180) -> Column:
-    """A name that file systems accept: a long one is cut and ends in its hash, so two never become one."""
-    cut = F.concat(F.substring(_c(name), 1, most_bytes // 6), F.lit("-"), F.substring(F.sha2(_c(name), 256), 1, 32))
-    return F.when(F.octet_length(_c(name)) > most_bytes, cut).otherwise(_c(name))
+def stored_path(path) -> Column:
+    """``path`` with a file name that file systems accept: the stem of a name over 255 bytes is
+    cut and ends in its hash, so two never become one and a fit's files keep one stem."""
+    folder, stem, ending = (F.regexp_extract(_c(path), r"(?s)^(.*/)?([^/]*?)(\.[^./]*)?$", i) for i in (1, 2, 3))
+    cut = F.concat(folder, F.substring(stem, 1, 50), F.lit("-"), F.substring(F.sha2(stem, 256), 1, 32), ending)
+    return F.when(F.octet_length(stem) > 250, cut).otherwise(_c(path))
 
 
 def path_dir(path) -> Column:

@@ -1,8 +1,8 @@
 """Fit stage: which inputs to fit, and running a model over every chain.
 
-``fit_groups`` runs a user's model once per (fit, chain): the tasks are
-hash-partitioned into an explicit number of partitions (so adaptive execution
-does not merge slow sampling tasks) and handed to ``mapInPandas``, where the
+``fit_groups`` runs a user's model once per (fit, chain): the chains are
+dealt to an explicit number of partitions, those of the largest fits first and each to
+another partition, and handed to ``mapInPandas``, where the
 model gets one fit's vectors as NumPy arrays.  The result is long-form draws
 plus one status row per chain; a model exception becomes a ``failed`` status
 instead of failing the job.  ``fit_with_retries`` re-runs, on a new seed,
@@ -15,14 +15,17 @@ import hashlib
 import time
 import traceback
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfit.functions.names import named_stem, path_parts
+from panelfit.operators.ranking import global_position
 from panelfit.operators.runs import attempt_seed
 from panelfit.session import cut_lineage, ship_package_code
 
@@ -39,6 +42,7 @@ FIT_OUTPUT_SCHEMA = T.StructType(
         T.StructField("draw", T.IntegerType()),
         T.StructField("name", T.StringType()),
         T.StructField("value", T.DoubleType()),
+        T.StructField("position", T.IntegerType()),
         T.StructField("status", T.StringType()),
         T.StructField("elapsed", T.DoubleType()),
         T.StructField("error", T.StringType()),
@@ -121,23 +125,23 @@ def chain_rng(seed: int, attempt: int, category: str, stem: str, chain: int) ->
 
 
 def _flatten(draws: dict, num_samples: int) -> pd.DataFrame:
-    """Long (draw, name, value) frame from a mapping name -> array shaped
-    (num_samples,) or (num_samples, k); element i of a vector is ``name.i``."""
-    frames = []
-    steps = np.arange(1, num_samples + 1, dtype=np.int32)
+    """Long (draw, name, value, position) frame from a mapping name -> array shaped
+    (num_samples,) or (num_samples, k); element i of a vector is ``name.i``, and
+    ``position`` its place among all elements, from 0."""
+    labels, columns = [], [np.zeros((num_samples, 0))]
     for name, arr in draws.items():
         a = np.asarray(arr, dtype="float64")
         if a.ndim not in (1, 2) or len(a) != num_samples:
             raise ValueError(f"parameter {name} has shape {a.shape}; {num_samples} draws were asked for")
-        if a.ndim == 1:
-            frames.append(pd.DataFrame({"draw": steps, "name": name, "value": a}))
-        else:
-            k = a.shape[1]
-            labels = np.array([f"{name}.{i + 1}" for i in range(k)], dtype=object)
-            frames.append(pd.DataFrame({"draw": np.repeat(steps, k), "name": np.tile(labels, num_samples), "value": a.reshape(-1)}))
-    if not frames:
-        return pd.DataFrame({"draw": pd.Series(dtype="int32"), "name": pd.Series(dtype=object), "value": pd.Series(dtype="float64")})
-    return pd.concat(frames, ignore_index=True)
+        labels += [name] if a.ndim == 1 else [f"{name}.{i + 1}" for i in range(a.shape[1])]
+        columns.append(a.reshape(num_samples, -1))
+    k = len(labels)
+    return pd.DataFrame({
+        "draw": np.repeat(np.arange(1, num_samples + 1, dtype=np.int32), k),
+        "name": np.tile(np.array(labels, dtype=object), num_samples),
+        "value": np.concatenate(columns, axis=1).reshape(-1),
+        "position": np.tile(np.arange(k, dtype=np.int32), num_samples),
+    })
 
 
 def _model_data(row) -> dict:
@@ -155,30 +159,27 @@ def _chain_runner(fit_fn: Callable, num_samples: int, num_warmup: int, options:
 
     def run(batches):
         for pdf in batches:
-            frames, statuses = [], []
             for row in pdf.to_dict("records"):
                 keys = {
                     "thg_category": row["thg_category"], "stem": row["stem"], "brand_id": row["brand_id"],
                     "chain": int(row["chain"]), "attempt": int(row["attempt"]), "seed": int(row["seed"]),
                 }
                 start = time.perf_counter()
+                status, error = "finished", None
                 try:
                     rng = chain_rng(keys["seed"], keys["attempt"], keys["thg_category"], keys["stem"], keys["chain"])
                     draws = fit_fn(
                         _model_data(row), rng, num_samples, num_warmup,
                         chain=keys["chain"], attempt=keys["attempt"], seed=keys["seed"], **options,
                     )
-                    frames.append(_flatten(draws, num_samples).assign(**keys))
-                    status, error = "finished", None
+                    frame = _flatten(draws, num_samples)
                 except Exception:
-                    status, error = "failed", traceback.format_exc()
-                statuses.append(dict(keys, status=status, elapsed=time.perf_counter() - start, error=error))
-            status_frame = pd.DataFrame(statuses).assign(draw=pd.NA, name=None, value=np.nan)
-            if frames:
-                draws_frame = pd.concat(frames, ignore_index=True).assign(status=None, elapsed=np.nan, error=None)
-                yield draws_frame[columns]
-            if statuses:
-                yield status_frame[columns]
+                    status, error, frame = "failed", traceback.format_exc(), None
+                elapsed = time.perf_counter() - start
+                # A chain's draws leave the worker before the next chain starts.
+                if frame is not None and len(frame):
+                    yield frame.assign(**keys, status=None, elapsed=np.nan, error=None)[columns]
+                yield pd.DataFrame([keys]).assign(draw=pd.NA, name=None, value=np.nan, position=pd.NA, status=status, elapsed=elapsed, error=error)[columns]
 
     return run
 
@@ -201,11 +202,16 @@ def fit_groups(
     ``fit_fn(data, rng, num_samples, num_warmup, chain=, attempt=, seed=, **options)``
     gets the thirteen fields as NumPy values, and ``fit_brand_id``, and returns a mapping of
     parameter name -> array of shape (num_samples,) or (num_samples, k).
+
+    Chains are dealt by the size of their fit: of the largest ones, as many as there are
+    ``partitions``, no two share a task, and each task starts with its largest.
     """
-    spark = inputs.sparkSession
     ship_package_code()
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
-    tasks = inputs.select(
+    n_parts = partitions or max(inputs.sparkSession.sparkContext.defaultParallelism * 4, 1)
+    ranked = global_position(inputs, [F.desc_nulls_last("N_obs"), *FIT_KEYS], "_rank")
+    place = (F.col("_rank") - 1) * n_chains + F.col("chain") - 1
+    tasks = ranked.select(
+        "_rank",
         *FIT_KEYS,
         "brand_id",
         "N_upc",
@@ -215,13 +221,13 @@ def fit_groups(
         F.lit(attempt).cast("int").alias("attempt"),
         F.lit(seed).cast("long").alias("seed"),
     )
-    tasks = tasks.repartition(n_parts, *FIT_KEYS, "chain")
+    tasks = tasks.repartitionById(n_parts, (place % n_parts).cast("int")).sortWithinPartitions("_rank", "chain").drop("_rank")
     return tasks.mapInPandas(_chain_runner(fit_fn, num_samples, num_warmup, options), FIT_OUTPUT_SCHEMA)
 
 
 def draws_of(result: DataFrame) -> DataFrame:
     """The draw rows of a fit result."""
-    return result.where(F.col("name").isNotNull()).select(*FIT_KEYS, "brand_id", "chain", "attempt", "draw", "name", "value")
+    return result.where(F.col("name").isNotNull()).select(*FIT_KEYS, "brand_id", "chain", "attempt", "draw", "name", "value", "position")
 
 
 def runs_of(result: DataFrame) -> DataFrame:
@@ -246,6 +252,7 @@ def fit_with_retries(
     n_chains: int = 8,
     seed: int = 561,
     start_attempts: DataFrame | None = None,
+    groups: int = 4,
     **kwargs,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit every input; refit on a new seed every fit with a chain that did
@@ -257,31 +264,44 @@ def fit_with_retries(
     run.  Each attempt's result is written once to the shared checkpoint
     folder, so deriving draws and runs never samples twice and a lost
     executor does not rerun finished attempts.
+
+    Fits of similar size form up to ``groups`` groups, which run side by side as Spark jobs of
+    their own: small fits start over without waiting for large ones to end.
     """
-    keys = list(FIT_KEYS)
     pending = inputs.withColumn("stem", named_stem("brand_id", "stem")).withColumn("_next", F.lit(1))
     if start_attempts is not None:
-        starts = start_attempts.select(*keys, F.col("next_attempt").alias("_start"))
-        pending = pending.join(starts, keys, "left").withColumn("_next", F.coalesce("_start", "_next")).drop("_start")
-    kept, runs = [], []
+        starts = start_attempts.select(*FIT_KEYS, F.col("next_attempt").alias("_start"))
+        pending = pending.join(starts, list(FIT_KEYS), "left").withColumn("_next", F.coalesce("_start", "_next")).drop("_start")
+    pending = pending.withColumn("_size", F.coalesce("N_obs", F.lit(0)).cast("double"))
+    bounds = sorted(set(pending.approxQuantile("_size", [i / groups for i in range(1, groups)], 0.01))) if groups > 1 else []
+    group = sum((F.when(F.col("_size") > b, 1).otherwise(0) for b in bounds), F.lit(0))
+
+    def attempts(number: int) -> list[tuple[DataFrame, DataFrame]]:
+        return _attempts(pending.where(group == number).drop("_size"), fit_fn, max_attempts, n_chains, seed, kwargs)
+
+    with ThreadPoolExecutor(len(bounds) + 1) as pool:
+        made = [pair for pairs in pool.map(inheritable_thread_target(inputs.sparkSession)(attempts), range(len(bounds) + 1)) for pair in pairs]
+    if not made:
+        empty = inputs.sparkSession.createDataFrame([], FIT_OUTPUT_SCHEMA)
+        return draws_of(empty), runs_of(empty)
+    draws, report = made[0]
+    for d, r in made[1:]:
+        draws, report = draws.unionByName(d), report.unionByName(r)
+    return draws, report
+
+
+def _attempts(pending: DataFrame, fit_fn: Callable, max_attempts: int, n_chains: int, seed: int, options: dict) -> list[tuple[DataFrame, DataFrame]]:
+    """(draws of the fits it completed, status rows) of each attempt at the fits of one group."""
+    keys, made = list(FIT_KEYS), []
     for attempt in range(1, max_attempts + 1):
         due = pending.where(F.col("_next") <= attempt).drop("_next")
         if due.isEmpty():
             if pending.isEmpty():
                 break
             continue
-        result = cut_lineage(
-            fit_groups(due, fit_fn, n_chains=n_chains, seed=attempt_seed(seed, attempt), attempt=attempt, **kwargs)
-        )
-        attempt_runs = runs_of(result)
-        done = complete_fits(attempt_runs, n_chains)
-        kept.append(draws_of(result).join(done, keys, "left_semi"))
-        runs.append(attempt_runs)
+        result = cut_lineage(fit_groups(due, fit_fn, n_chains=n_chains, seed=attempt_seed(seed, attempt), attempt=attempt, **options))
+        runs = runs_of(result)
+        done = complete_fits(runs, n_chains)
+        made.append((draws_of(result).join(done, keys, "left_semi"), runs))
         pending = pending.join(done, keys, "left_anti")
-    if not kept:
-        empty = inputs.sparkSession.createDataFrame([], FIT_OUTPUT_SCHEMA)
-        return draws_of(empty), runs_of(empty)
-    draws, report = kept[0], runs[0]
-    for d, r in zip(kept[1:], runs[1:]):
-        draws, report = draws.unionByName(d), report.unionByName(r)
-    return draws, report
+    return made

@@ -54,6 +54,11 @@ def _above(col: str, minimum) -> Column:
     return (c > F.lit(minimum)) & ~F.isnan(c)
 
 
+def observation_test(min_obs_dollars=0, min_obs_units=0, min_acv=0) -> Column:
+    """Whether a row passes :func:`filter_observations`."""
+    return _above("dollars", min_obs_dollars) & _above("units", min_obs_units) & _above("acv", min_acv)
+
+
 def filter_observations(panel: DataFrame, min_obs_dollars=0, min_obs_units=0, min_acv=0) -> DataFrame:
     """Keep rows whose dollars, units and acv all exceed their minimums.
 
@@ -61,8 +66,7 @@ def filter_observations(panel: DataFrame, min_obs_dollars=0, min_obs_units=0, mi
     zeros, returns (negative values), NULL and NaN are all dropped.  The
     comparisons reach the Parquet scan as pushed filters.
     """
-    cond = _above("dollars", min_obs_dollars) & _above("units", min_obs_units) & _above("acv", min_acv)
-    return panel.where(cond)
+    return panel.where(observation_test(min_obs_dollars, min_obs_units, min_acv))
 
 
 def filter_period(panel: DataFrame, eval_period_start: int, eval_period_end: int) -> DataFrame:
@@ -158,84 +162,52 @@ def regroup_categories(panel: DataFrame, category_regroup) -> DataFrame:
     return panel.withColumn("thg_category", regroup_expr("thg_category", category_regroup))
 
 
-def category_list(panel: DataFrame) -> DataFrame:
-    """Distinct final categories numbered by their first row in
-    (upc_id, t, obs_id) order."""
-    first = (
-        panel.where(F.col("thg_category").isNotNull())
-        .groupBy("thg_category")
-        .agg(F.min(F.struct("upc_id", "t", "obs_id")).alias("_first"))
-    )
-    numbered = global_position(first, ["_first"], out="position")
-    return numbered.select(F.col("position").cast("int").alias("position"), "thg_category")
-
-
-def product_rows(panel: DataFrame) -> DataFrame:
-    """Rows per (product, brand) of a panel - the counting table of a stage."""
-    return panel.groupBy("upc_id", "brand_id").agg(F.count(F.lit(1)).alias("n"))
-
+#: The cleaning stages, in order.
+STAGES = ("joined", "observations", "longest_run", "upcs", "brands")
 
-def stage_counts(products: DataFrame, stage_no: int, stage: str) -> DataFrame:
-    """Rows, distinct products and distinct brands of one stage, from its
-    per-product row counts (:func:`product_rows`)."""
-    return products.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.count_distinct("upc_id").alias("upcs"),
-        F.count_distinct("brand_id").alias("brands"),
-    ).select(F.lit(stage_no).cast("int").alias("stage_no"), F.lit(stage).alias("stage"), "rows", "upcs", "brands")
 
+def product_record(obs: DataFrame, products: DataFrame, upc_results: DataFrame, brand_results: DataFrame, passes_row: Column) -> DataFrame:
+    """How far each product with observations came: its brand, category and rows after
+    each of the ``STAGES``, 0 from the stage on that it fails.
 
-def panel_counts(stages) -> DataFrame:
-    """Counts after each cleaning stage; ``stages`` is a sequence of
-    (stage name, per-product row counts) in pipeline order."""
-    parts = [stage_counts(df, i + 1, name) for i, (name, df) in enumerate(stages)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ``products`` has the attributes of the products in question, ``upc_results`` and
+    ``brand_results`` come from :func:`upc_checks` and :func:`brand_checks`, and ``passes_row`` tests an observation."""
+    seen = obs.groupBy("upc_id").agg(F.count(F.lit(1)).alias("joined"), F.count_if(F.coalesce(passes_row, F.lit(False))).alias("observations"))
+    record = products.select("upc_id", "brand_id", "thg_category").join(seen, "upc_id")
+    record = record.join(upc_results.select("upc_id", F.col("n_periods").alias("longest_run"), F.col("passes").alias("_upc")), "upc_id", "left")
+    record = record.join(brand_results.select("brand_id", F.col("passes").alias("_brand")), "brand_id", "left")
+    left = lambda passes: F.when(passes, F.col("longest_run")).otherwise(0)
+    record = record.withColumns({"upcs": left(F.col("_upc")), "brands": left(F.col("_upc") & F.col("_brand")), "longest_run": F.coalesce("longest_run", F.lit(0))})
+    return record.select("upc_id", "brand_id", "thg_category", *STAGES)
 
 
-def approx_stage_counts(products: DataFrame, stage_no: int, stage: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimates of distinct products and brands,
-    from a stage's per-product row counts.
-
-    Each estimate is a fixed-size sketch merged across partitions, so the cost
-    stays flat however many distinct keys a stage holds.
-    """
-    return products.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.approx_count_distinct("upc_id", rsd).cast("double").alias("upcs"),
-        F.approx_count_distinct("brand_id", rsd).cast("double").alias("brands"),
-    ).select(F.lit(stage_no).cast("int").alias("stage_no"), F.lit(stage).alias("stage"), "rows", "upcs", "brands")
-
+def category_list(record: DataFrame) -> DataFrame:
+    """Distinct final categories numbered by their first row in (upc_id, t, obs_id) order,
+    which is one of their smallest product, from a :func:`product_record`."""
+    kept = record.where((F.col("brands") > 0) & F.col("thg_category").isNotNull())
+    numbered = global_position(kept.groupBy("thg_category").agg(F.min("upc_id").alias("_first")), ["_first"], out="position")
+    return numbered.select(F.col("position").cast("int").alias("position"), "thg_category")
 
-def pass_rates(checks) -> DataFrame:
-    """Share of rows (or products) surviving each filter.
 
-    ``checks`` is a sequence of (check name, surviving count table, count
-    table before the filter); a count table has one row per counted item and
-    its count ``n``.  Both sides are summed with one-row aggregates that are
-    unioned and folded per check; ``rate`` is NULL when nothing was there to
-    filter.
-    """
-    parts = []
-    for i, (check, passed, total) in enumerate(checks):
-        for flag, table in ((True, passed), (False, total)):
-            parts.append(
-                table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
-                    F.lit(i).alias("_i"), F.lit(check).alias("check"), F.lit(flag).alias("_passed"), "n"
-                )
-            )
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    folded = allrows.groupBy("_i", "check").agg(
-        F.sum(F.when(F.col("_passed"), F.col("n"))).cast("long").alias("passed"),
-        F.sum(F.when(~F.col("_passed"), F.col("n"))).cast("long").alias("total"),
-    )
-    return folded.select(
-        "check",
-        "passed",
-        "total",
-        F.try_divide(F.col("passed").cast("double"), F.col("total").cast("double")).alias("rate"),
-    )
+def panel_counts(record: DataFrame, approximate: bool = False) -> DataFrame:
+    """Rows, distinct products and distinct brands after each cleaning stage, from a :func:`product_record`.
+
+    With ``approximate`` products and brands are estimated by sketches of fixed size, which are
+    exact up to 16,384 distinct keys and rarely more than 2% off beyond."""
+    distinct = (lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, 14)).cast("double")) if approximate else F.count_distinct
+    of = lambda stage, column: F.when(F.col(stage) > 0, F.col(column))
+    totals = record.agg(*[
+        F.struct(F.coalesce(F.sum(stage), F.lit(0)).alias("rows"), distinct(of(stage, "upc_id")).alias("upcs"), distinct(of(stage, "brand_id")).alias("brands")).alias(stage)
+        for stage in STAGES
+    ])
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("stage_no"), F.lit(stage).alias("stage"), F.col(stage).alias("_of")) for i, stage in enumerate(STAGES)])
+    return totals.select(F.explode(rows).alias("r")).select("r.stage_no", "r.stage", "r._of.*")
+
+
+def pass_rates(record: DataFrame) -> DataFrame:
+    """Share surviving the row rules and the longest run (of rows) and the product
+    checks (of products), each relative to the stage before; NULL when nothing was there to filter."""
+    rows, products = (lambda stage: F.coalesce(F.sum(stage), F.lit(0))), (lambda stage: F.count_if(F.col(stage) > 0))
+    checks = [("observations", rows, "joined"), ("longest_run", rows, "observations"), ("upcs", products, "longest_run")]
+    totals = record.agg(F.array(*[F.struct(F.lit(c).alias("check"), n(c).cast("long").alias("passed"), n(before).cast("long").alias("total")) for c, n, before in checks]).alias("_all"))
+    return totals.select(F.inline("_all")).withColumn("rate", F.try_divide(F.col("passed").cast("double"), F.col("total").cast("double")))

@@ -6,8 +6,8 @@ repeated week both start a new run.
 
 The run structure is decided at the product-week level, never on raw rows:
 
-* rows collapse to one cell per (product, week) holding the row count and the
-  rows with the smallest and largest obs_id.  This is a partial aggregation,
+* rows collapse to one cell per (product, week) holding the row count and, where
+  needed, the rows with the smallest and largest obs_id.  This is a partial aggregation,
   so a hot product or a huge group of copies is combined map-side;
 * the weeks of one product, at most one per calendar period, are then walked
   by a window partitioned by product.  In week ``w`` with ``c`` rows the first
@@ -22,7 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfit.operators.ranking import expand_copies, prefix_within
+from panelfit.operators.ranking import expand_copies
+from panelfit.session import cut_lineage
+
+#: Bits of the row ids that one task orders, and how many copies of a row stay in one task.
+BLOCK_BITS, COPIES = 21, 1 << 16
 
 
 def _run_starts(weeks: DataFrame, key: str, time: str) -> DataFrame:
@@ -39,19 +43,24 @@ def _run_starts(weeks: DataFrame, key: str, time: str) -> DataFrame:
 
 def label_runs(panel: DataFrame, key: str = "upc_id", time: str = "t", tiebreak: str = "obs_id", out: str = "run") -> DataFrame:
     """Every input row plus ``out``, the 1-based number of its run within its
-    product.  Identical repeated rows (same ``tiebreak`` value) are
-    interchangeable and take consecutive run numbers."""
-    others = [c for c in panel.columns if c not in (key, time, tiebreak)]
-    cells = panel.groupBy(key, time, tiebreak).agg(
-        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*others)).alias("_row")
-    )
-    weeks = _run_starts(cells.groupBy(key, time).agg(F.sum("_n").alias("_c")), key, time)
-    cells = prefix_within(cells, [key, time], tiebreak, weight="_n", out="_before")
-    placed = cells.join(weeks.select(key, time, "_first_run"), [key, time])
-    rows = expand_copies(placed, "_n", out="_copy")
-    run = (F.col("_first_run") + F.col("_before") + F.col("_copy")).cast("int")
-    cols = [F.col(c) if c in (key, time, tiebreak) else F.col("_row").getField(c).alias(c) for c in panel.columns]
-    return rows.select(*cols, run.alias(out))
+    product.  Identical repeated rows are interchangeable and take consecutive run numbers.
+
+    A first pass reads only the key columns and counts rows per product, week and block of
+    2**BLOCK_BITS ``tiebreak`` values; it is stored.  The rows themselves are read once and
+    find their place within their block."""
+    in_week, in_block = [key, time], [key, time, "_block"]
+    rows = panel.withColumn("_block", F.shiftright(F.col(tiebreak).cast("long"), BLOCK_BITS))
+    blocks = cut_lineage(rows.groupBy(*in_block).agg(F.count(F.lit(1)).alias("_n")))
+    few_copies = blocks.where(F.col("_n") > COPIES).isEmpty()
+    weeks = _run_starts(blocks.groupBy(*in_week).agg(F.sum("_n").alias("_c")), key, time)
+    earlier = Window.partitionBy(*in_week).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(weeks, in_week)
+    blocks = blocks.select(*in_block, (F.col("_first_run") + F.col("_before")).alias("_first_run"))
+    cells = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).join(blocks, in_block)
+    above = Window.partitionBy(*in_block).orderBy(tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("_first_run", F.col("_first_run") + F.coalesce(F.sum("_n").over(above), F.lit(0)))
+    copies = cells.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("_copy")) if few_copies else expand_copies(cells, "_n", "_copy", COPIES)
+    return copies.select(*panel.columns, (F.col("_first_run") + F.col("_copy")).cast("int").alias(out))
 
 
 def keep_longest_run(
@@ -69,12 +78,12 @@ def keep_longest_run(
     been combined map-side, so no product's raw rows are ever shuffled
     together by a join.
     """
-    row = F.struct(*[F.col(c) for c in panel.columns if c != key])
-    weeks = panel.groupBy(key, time).agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.min_by(row, F.col(tiebreak)).alias("_first"),
-        F.max_by(row, F.col(tiebreak)).alias("_last"),
-    )
+    # Column by column, as fixed-width values are combined without sorting the rows first.
+    others = [c for c in panel.columns if c not in (key, time)]
+    ends = [f(c, tiebreak).alias(f"{end}{c}") for end, f in (("_first_", F.min_by), ("_last_", F.max_by)) for c in others]
+    weeks = panel.groupBy(key, time).agg(F.count(F.lit(1)).alias("_c"), *ends)
+    row = lambda end: F.struct(*[F.col(c if c == time else f"{end}{c}").alias(c) for c in panel.columns if c != key])
+    weeks = weeks.select(key, time, "_c", row("_first_").alias("_first"), row("_last_").alias("_last"))
     if keep_keys is not None:
         weeks = weeks.join(keep_keys.select(key), key, "left_semi")
     weeks = _run_starts(weeks, key, time)
@@ -114,9 +123,3 @@ def add_upc_in_brand(panel: DataFrame, fit=("thg_category", "brand_id"), key: st
     )
     joined = panel.join(ranked, [*fit, key])
     return joined.select(*panel.columns, "upc_in_brand")
-
-
-def order_series(panel: DataFrame, key: str = "upc_id", time: str = "t", tiebreak: str = "obs_id") -> DataFrame:
-    """Co-locate each product's rows and sort them by (t, obs_id) inside the
-    partition, the layout run detection reads."""
-    return panel.repartition(key).sortWithinPartitions(key, time, tiebreak)

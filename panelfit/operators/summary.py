@@ -4,16 +4,19 @@ Draws are long-form (one row per fit, chain, draw and parameter element), so
 fits with different parameters share one table.  Statistics are computed per
 parameter over all chains of a fit; each exact percentile buffers only the
 draws of one parameter element (chains x samples, fixed by the sampler
-settings), whatever the number of fits.  Products are attached after
-aggregating, so joins see summaries, not draws.
+settings), whatever the number of fits.  No join sees single draws: those read from
+lines find their brand and products through their file's header
+(:func:`summarize_lines`), stored ones after aggregating (:func:`summarize_fits`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.names import parameter_base, parameter_index
+from panelfit.session import cut_lineage
+from panelfit.sources.chains import draw_lines
 
 
 def require_inputs(draws: DataFrame, input_keys: DataFrame) -> DataFrame:
@@ -98,40 +101,95 @@ def summarize_upcs(upc_rows: DataFrame, low: float = 0.1, high: float = 0.9, exa
     return out.select("upc_id", "thg_category", "parameter", "n_draws", "low", "mean", "high")
 
 
-def combine_summaries(brands: DataFrame, upcs: DataFrame) -> DataFrame:
-    """Brand and product summaries as one long table keyed by level."""
-    b = brands.select(F.lit("brand").alias("level"), "thg_category", F.col("brand_id").alias("entity_id"), "parameter", "low", "mean", "high")
-    u = upcs.select(F.lit("upc").alias("level"), "thg_category", F.col("upc_id").alias("entity_id"), "parameter", "low", "mean", "high")
-    return b.unionByName(u)
+def _element(name: Column, brand_id: str, products: str) -> Column:
+    """What a column named ``name`` tells about: (level, parameter, entity_id) of a brand
+    parameter or a product's, NULL for all else and for indexes beyond the fit's products."""
+    idx = parameter_index(name)
+    part = lambda level, parameter, entity: F.struct(F.lit(level).alias("level"), parameter.alias("parameter"), entity.alias("entity_id"))
+    found = name.startswith("upc") & (idx <= F.size(products))
+    return F.when(name.startswith("brand"), part("brand", name, F.col(brand_id))).when(found, part("upc", parameter_base(name), F.get(F.col(products), idx - 1)))
+
+
+def _products(inputs: DataFrame) -> DataFrame:
+    """The fits of ``inputs`` with their products in index order."""
+    return inputs.select("thg_category", "stem", F.col("brand_id").cast("long").alias("brand_id"), F.array_distinct(F.filter("upc_id", lambda u: u.isNotNull())).alias("_products"))
+
+
+def summarize_lines(lines: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9, exact: bool = True, pooled_files: bool = False) -> DataFrame:
+    """Brand and product summaries of sampler output files, from their lines.
+
+    One row per level ('brand' or 'upc'), category, brand or product, and parameter, with
+    ``n_draws``, ``low``, ``mean`` and ``high``.  Brands and products are looked up once for
+    each file's header; a file without a model input fails the job, naming the fit."""
+    fits = _products(inputs)
+
+    def describe(files: DataFrame) -> DataFrame:
+        found = require_inputs(files, fits).drop("_input_brand").join(fits, ["thg_category", "stem"])
+        return found.withColumn("_elements", F.transform("_names", lambda n: _element(n, "brand_id", "_products"))).drop("brand_id", "_products")
 
+    drawn = draw_lines(lines, pooled_files, describe)
+    cells = F.filter(F.arrays_zip(F.col("_elements").alias("of"), F.col("_cells").alias("cell")), lambda c: c["of"].isNotNull())
+    rows = drawn.select("thg_category", F.explode(cells).alias("c")).select("thg_category", "c.of.*", F.col("c.cell").try_cast("double").alias("value"))
+    return summarize_draws(rows, ["level", "thg_category", "entity_id"], "parameter", low, high, exact)
 
-def summarize_levels(draws: DataFrame, index: DataFrame, low: float = 0.1, high: float = 0.9, exact: bool = True) -> DataFrame:
-    """Brand and product summaries in one pass over the matched draws.
 
-    Each draw row is classified once - brand parameter, product parameter or
-    neither - product rows find their product through the fit's index, and a
-    single aggregation keyed by level produces both kinds of rows (the same
-    values as :func:`combine_summaries` of the two separate summaries).
-    """
+def summarize_fits(draws: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """The summaries of :func:`summarize_lines` from long-form draws, such as
+    :func:`panelfit.operators.fitting.fit_with_retries` returns."""
+    elements = summarize_draws(draws, ["thg_category", "stem"], "name", low, high).withColumnRenamed("parameter", "name")
+    fits = _products(inputs)
+    found = require_inputs(elements, fits).drop("_input_brand").join(fits, ["thg_category", "stem"])
+    found = cut_lineage(found.withColumn("of", _element(F.col("name"), "brand_id", "_products")).where("of is not null"))
+    if found.groupBy("thg_category", "of").count().where("count > 1").isEmpty():
+        return found.select("of.level", "thg_category", "of.entity_id", "of.parameter", "n_draws", "low", "mean", "high")
+    # Where fits share a product, its draws of all of them count together.
+    rows = draws.join(found.select("thg_category", "stem", "name", "of"), ["thg_category", "stem", "name"]).select("thg_category", "of.*", "value")
+    return summarize_draws(rows, ["level", "thg_category", "entity_id"], "parameter", low, high)
+
+
+def level_of(summary: DataFrame, level: str, id_col: str) -> DataFrame:
+    """The brand or the product rows of a summary, their entity named ``id_col``."""
+    return summary.where(F.col("level") == level).select(F.col("entity_id").alias(id_col), "thg_category", "parameter", "n_draws", "low", "mean", "high")
+
+
+def first_places(positions: DataFrame) -> DataFrame:
+    """(level, thg_category, parameter, place) from header positions (thg_category, stem, name, position):
+    parameters in order of first appearance, fits by stem, within a fit as its header has them."""
     name = F.col("name")
-    idx = parameter_index(name)
-    is_brand = name.startswith("brand")
-    is_upc = name.startswith("upc") & idx.isNotNull()
-    rows = draws.where(is_brand | is_upc).select(
-        "thg_category",
-        "stem",
-        "brand_id",
-        "value",
-        F.when(is_brand, F.lit("brand")).otherwise(F.lit("upc")).alias("level"),
-        F.when(is_brand, name).otherwise(parameter_base(name)).alias("_param"),
-        F.when(~is_brand, idx).alias("idx"),
-    )
-    products = index.select("thg_category", "stem", "idx", "upc_id")
-    placed = rows.join(products, ["thg_category", "stem", "idx"], "left")
-    entity = F.when(F.col("level") == "brand", F.col("brand_id")).otherwise(F.col("upc_id"))
-    placed = placed.where((F.col("level") == "brand") | F.col("upc_id").isNotNull()).withColumn("entity_id", entity)
-    out = summarize_draws(placed, ["level", "thg_category", "entity_id"], "_param", low, high, exact)
-    return out.select("level", "thg_category", "entity_id", "parameter", "low", "mean", "high")
+    level = F.when(name.startswith("brand"), "brand").when(name.startswith("upc") & parameter_index(name).isNotNull(), "upc")
+    named = positions.select(level.alias("level"), "thg_category", F.when(level == "brand", name).otherwise(parameter_base(name)).alias("parameter"), F.struct("stem", "position").alias("place"))
+    return named.where("level is not null").groupBy("level", "thg_category", "parameter").agg(F.min("place").alias("place"))
+
+
+def summary_csv_lines(summary: DataFrame, places: DataFrame) -> DataFrame:
+    """(path, place, line) of the CSV tables ``<category>_brands.csv`` and ``<category>_upcs.csv``.
+
+    A header, then one line per brand or product by ascending id: the id, the category,
+    then <parameter>_low, _mean and _high of each parameter of the category in ``places`` order,
+    empty where there is none.  Parameters differ between categories, so each table has a header of its own."""
+    table, stats = ["level", "thg_category"], ("low", "mean", "high")
+    path = F.concat("thg_category", F.lit("_"), "level", F.lit("s.csv")).alias("path")
+    category = F.when(F.col("thg_category").rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace("thg_category", F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.col("thg_category"))
+    shown = summary.select(*table, "parameter").distinct().join(places, [*table, "parameter"], "left")
+    # As many names as the table has columns.
+    headers = shown.groupBy(*table).agg(F.sort_array(F.collect_list(F.struct("place", "parameter")))["parameter"].alias("_names"))
+    fields = F.flatten(F.transform("_names", lambda n: F.array(*[F.concat(n, F.lit(f"_{s}")) for s in stats])))
+    value = F.struct(*[F.coalesce(F.col(s).cast("string"), F.lit("")).alias(s) for s in stats])
+    rows = summary.groupBy(*table, "entity_id").agg(F.map_from_entries(F.collect_list(F.struct("parameter", value))).alias("_of")).join(headers, table)
+    cells = F.flatten(F.transform("_names", lambda n: F.array(*[F.coalesce(F.col("_of")[n][s], F.lit("")) for s in stats])))
+    line = lambda first, second, more: F.concat(first, F.lit(","), second, F.lit(","), F.array_join(more, ",")).alias("line")
+    place = lambda kind, entity: F.struct(F.lit(kind).alias("kind"), entity.cast("long").alias("id")).alias("place")
+    head = headers.select(path, place(0, F.lit(None)), line(F.concat("level", F.lit("_id")), F.lit("thg_category"), fields))
+    return head.unionByName(rows.select(path, place(1, F.col("entity_id")), line(F.coalesce(F.col("entity_id").cast("string"), F.lit("")), category, cells)))
+
+
+def read_summary_lines(lines: DataFrame) -> DataFrame:
+    """(file, entity_id, field, position, value) from the (path, line_no, line) rows of such CSV tables."""
+    parts = lambda line: [F.regexp_extract(line, r'^([^,]*),("(?:[^"]|"")*+"|[^,]*),(.*)$', i) for i in (1, 3)]
+    headers = lines.where("line_no = 1").select("path", F.split(parts(F.col("line"))[1], ",").alias("_fields"))
+    entity, cells = parts(F.col("line"))
+    rows = lines.where("line_no > 1").join(headers, "path").select(F.col("path").alias("file"), entity.try_cast("long").alias("entity_id"), F.posexplode(F.arrays_zip(F.col("_fields").alias("f"), F.split(cells, ",").alias("v"))).alias("i", "c"))
+    return rows.select("file", "entity_id", F.col("c.f").alias("field"), (F.col("i") + 1).alias("position"), F.col("c.v").try_cast("double").alias("value"))
 
 
 def parameter_order(positions: DataFrame, kind: str) -> DataFrame:

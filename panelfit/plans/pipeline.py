@@ -4,7 +4,8 @@
 those a work list assigns), runs the model over every fit and chain with
 refits, and writes pooled draws (partitioned by category) and the chain run
 table.  ``run_summarize`` reduces stored draws to brand and product
-summaries and writes the long tables and the wide per-category tables.
+summaries and writes them as tables and CSV files; ``summarize_folder`` does so
+for a folder of pooled sampler output files.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from panelfit.functions.names import named_stem, short_name
+from panelfit.functions.names import named_stem
 from panelfit.operators import fitting as fit
 from panelfit.operators import summary as sm
-from panelfit.operators.inputs import upc_index
+from panelfit.session import cut_lineage
 from panelfit.sources import sinks
+from panelfit.sources.chains import pooled_header_positions, read_chain_files
+from panelfit.sources.model_inputs import parse_model_inputs, read_model_input_tree
 from panelfit.sources.worklist import read_work_list
 
 
@@ -89,36 +92,40 @@ def run_fit(
     return sinks.read_pooled_draw_table(spark, f"{base}/draws"), spark.read.parquet(runs_path)
 
 
-def summarize(draws: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9) -> dict:
-    """Brand and product summaries of pooled draws.  ``draws`` carries
-    (thg_category, stem, brand_id, chain, draw, name, value); ``inputs`` the
-    model inputs with their ``upc_id`` vectors."""
-    inputs = inputs.withColumn("stem", short_name(named_stem("brand_id", "stem")))
-    draws = sm.require_inputs(draws, inputs).drop("_input_brand")
-    brands = sm.summarize_brands(sm.brand_parameters(draws), low, high)
-    index = upc_index(inputs)
-    upcs = sm.summarize_upcs(sm.resolve_upc_ids(sm.upc_parameters(draws), index), low, high)
-    return {"brands": brands, "upcs": upcs}
+def summarize_folder(spark: SparkSession, folder: str, out_dir: str, low: float = 0.1, high: float = 0.9) -> None:
+    """Summarize a folder that holds each fit's pooled draws ``<category>/<stem>.csv`` beside its
+    model input ``<stem>.R`` into ``<out_dir>/<category>_brands.csv`` and ``_upcs.csv``.
 
+    ``out_dir`` must lie outside ``folder``, where a rerun would take the tables for draws.
+    A rerun writes the same files again."""
+    if f"{out_dir.rstrip('/')}/".startswith(f"{folder.rstrip('/')}/"):
+        raise ValueError(f"{out_dir} lies in the folder of draws, {folder}")
+    lines = read_chain_files(spark, folder)
+    inputs = parse_model_inputs(read_model_input_tree(spark, folder))
+    summary = cut_lineage(sm.summarize_lines(lines, inputs, low, high, pooled_files=True))
+    sinks.write_line_files(sm.summary_csv_lines(summary, sm.first_places(pooled_header_positions(lines))), out_dir)
 
-def _order_by_name(summary: DataFrame) -> list[str]:
-    return [r.parameter for r in summary.select("parameter").distinct().orderBy("parameter").collect()]
 
+def run_summarize(spark: SparkSession, draws_path: str, inputs_path: str, out_dir: str, low: float = 0.1, high: float = 0.9) -> dict:
+    """Summarize the draws that :func:`run_fit` stored; returns the ``brands`` and ``upcs`` rows.
 
-def run_summarize(spark: SparkSession, draws_path: str, inputs_path: str, out_dir: str) -> dict:
-    """Summarize stored draws and write ``<out_dir>/long/{brands,upcs}`` and
-    the wide tables ``<out_dir>/wide/{brands,upcs}`` partitioned by category;
-    categories in this run get a new version that readers
+    Writes them to ``<out_dir>/long/{brands,upcs}``, as wide tables to
+    ``<out_dir>/wide/{brands,upcs}``, both partitioned by category, and as one CSV file per category and level to
+    ``<out_dir>/csv``.  Parameters stand in the order in which the model returns them.
+    Categories in this run get a new version that readers
     (:func:`panelfit.sources.sinks.read_summary_table`) take over the old one."""
-    out = summarize(sinks.read_pooled_draw_table(spark, draws_path), spark.read.parquet(inputs_path))
     base = out_dir.rstrip("/")
-    for name, table in out.items():
+    inputs = spark.read.parquet(inputs_path).withColumn("stem", named_stem("brand_id", "stem"))
+    draws = sinks.read_pooled_draw_table(spark, draws_path)
+    summary = cut_lineage(sm.summarize_fits(draws, inputs, low, high))
+    places = cut_lineage(sm.first_places(draws.select("thg_category", "stem", "name", "position").distinct()))
+    sinks.write_line_files(sm.summary_csv_lines(summary, places), f"{base}/csv")
+    out = {"brands": sm.level_of(summary, "brand", "brand_id"), "upcs": sm.level_of(summary, "upc", "upc_id")}
+    wide = []
+    for (name, table), (level, id_col) in zip(out.items(), (("brand", "brand_id"), ("upc", "upc_id"))):
         sinks.write_version(table, f"{base}/long/{name}", ["thg_category"])
-    brands = sinks.read_summary_table(spark, f"{base}/long/brands", out["brands"].schema)
-    upcs = sinks.read_summary_table(spark, f"{base}/long/upcs", out["upcs"].schema)
-    sinks.write_summaries(
-        sm.widen_summary(brands, "brand_id", _order_by_name(brands)),
-        sm.widen_summary(upcs, "upc_id", _order_by_name(upcs)),
-        f"{base}/wide",
-    )
+        stored = sinks.read_summary_table(spark, f"{base}/long/{name}", table.schema)
+        order = stored.select("parameter").distinct().join(places.where(F.col("level") == level).groupBy("parameter").agg(F.min("place").alias("position")), "parameter", "left")
+        wide.append(sm.widen_summary(stored, id_col, sm.ordered_parameters(order.select("parameter", F.struct(F.col("position").isNull(), F.col("position.position")).alias("position")))))
+    sinks.write_summaries(*wide, f"{base}/wide")
     return out

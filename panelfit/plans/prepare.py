@@ -7,7 +7,7 @@ cover only surviving products.
     build_panel -> filter_categories -> filter_observations -> keep_longest_run
     -> filter_upcs -> filter_brands -> regroup_categories -> pack per fit
 
-The whole stage is one lazy plan.  It shuffles on (product, week) with
+The stage shuffles on (product, week) with
 map-side combine for the run skeleton, on product for the product rules, on
 brand for the small brand aggregate and on the fit key for packing.
 """
@@ -17,12 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelfit.operators import inputs as inp
 from panelfit.operators import panel as pnl
 from panelfit.operators.series import keep_longest_run
 from panelfit.schemas import Rules
+from panelfit.session import cut_lineage
 from panelfit.sources.tables import read_sales_tables
 
 
@@ -38,20 +38,7 @@ class PrepareStages:
     final: DataFrame
     upc_checks: DataFrame
     brand_checks: DataFrame
-    joined_products: DataFrame
-    observation_products: DataFrame
-
-    def counted(self):
-        """(stage name, per-product row counts) in pipeline order, for the
-        counts report.  The first two stages are counted on the observations
-        before the product join, so the hot product is combined map-side."""
-        return [
-            ("joined", self.joined_products),
-            ("observations", self.observation_products),
-            ("longest_run", pnl.product_rows(self.longest_run)),
-            ("upcs", pnl.product_rows(self.upcs)),
-            ("brands", pnl.product_rows(self.brands)),
-        ]
+    record: DataFrame
 
 
 def product_dimension(upcs: DataFrame, brands: DataFrame, categories) -> DataFrame:
@@ -62,9 +49,12 @@ def product_dimension(upcs: DataFrame, brands: DataFrame, categories) -> DataFra
     return products.join(brands, "brand_id")
 
 
-def prepare_stages(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Rules) -> PrepareStages:
+def prepare_stages(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Rules, store: bool = False) -> PrepareStages:
     """Build every stage of the prepare plan lazily.
 
+    With ``store`` the rows of the longest runs are computed at once and written to the shared
+    checkpoint folder; several results then read them instead of cleaning the observations again.
+
     Runs depend only on the observation columns, and a product's category and
     brand are the same on all its rows, so the longest runs are found on bare
     observations and the product and brand attributes (long descriptions and
@@ -81,6 +71,8 @@ def prepare_stages(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Ru
     longest = keep_longest_run(kept_obs, keep_keys=dimension.select("upc_id")).join(dimension, "upc_id").select(
         *obs.columns, *product_cols
     )
+    if store:
+        longest = cut_lineage(longest)
     upc_ok = pnl.filter_upcs(longest, rules.min_upc_dollars, rules.min_upc_units, rules.min_periods)
     checks = pnl.brand_checks(
         upc_ok,
@@ -91,56 +83,43 @@ def prepare_stages(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Ru
     )
     brand_ok = pnl.filter_brands(upc_ok, checks)
     final = pnl.regroup_categories(brand_ok, rules.category_regroup)
-    def per_product(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("upc_id").agg(F.count(F.lit(1)).alias("n"))
-        return counts.join(dimension.select("upc_id", "brand_id"), "upc_id").select("upc_id", "brand_id", "n")
-
+    upc_results = pnl.upc_checks(longest, rules.min_upc_dollars, rules.min_upc_units, rules.min_periods)
+    passes_row = pnl.observation_test(rules.min_obs_dollars, rules.min_obs_units, rules.min_acv)
+    record = pnl.product_record(obs, dimension, upc_results, checks, passes_row)
     return PrepareStages(
-        joined_products=per_product(obs),
-        observation_products=per_product(kept_obs),
         joined=joined,
         observations=observations,
         longest_run=longest,
         upcs=upc_ok,
         brands=brand_ok,
         final=final,
-        upc_checks=pnl.upc_checks(longest, rules.min_upc_dollars, rules.min_upc_units, rules.min_periods),
+        upc_checks=upc_results,
         brand_checks=checks,
+        record=pnl.regroup_categories(record, rules.category_regroup),
     )
 
 
-def stages_from_folder(spark: SparkSession, tables_dir: str, rules: Rules) -> PrepareStages:
+def stages_from_folder(spark: SparkSession, tables_dir: str, rules: Rules, store: bool = False) -> PrepareStages:
     obs, upcs, brands = read_sales_tables(spark, tables_dir)
-    return prepare_stages(obs, upcs, brands, rules)
-
-
-def stage_pass_rates(stages: PrepareStages) -> DataFrame:
-    """Share surviving the row rules, the longest run and the product checks,
-    each relative to the stage before it."""
-    checks = stages.upc_checks.select("passes", F.lit(1).alias("n"))
-    longest = pnl.product_rows(stages.longest_run)
-    return pnl.pass_rates(
-        [
-            ("observations", stages.observation_products, stages.joined_products),
-            ("longest_run", longest, stages.observation_products),
-            ("upcs", checks.where("passes"), checks),
-        ]
-    )
+    return prepare_stages(obs, upcs, brands, rules, store)
 
 
 def prepare(obs: DataFrame, upcs: DataFrame, brands: DataFrame, rules: Rules) -> dict:
     """Tables -> clean panel, model inputs, category list, counts and rates.
 
-    Returns lazy DataFrames under ``panel``, ``inputs``, ``categories``,
-    ``counts`` and ``rates``; :func:`run_prepare` writes them.
+    Returns DataFrames under ``panel``, ``inputs``, ``categories``,
+    ``counts`` and ``rates``; :func:`run_prepare` writes them.  The observations are
+    cleaned once: the panel and inputs start from the stored longest runs,
+    the others from the stored record of how far each product came.
     """
-    stages = prepare_stages(obs, upcs, brands, rules)
+    stages = prepare_stages(obs, upcs, brands, rules, store=True)
+    record = cut_lineage(stages.record)
     return {
         "panel": stages.final,
         "inputs": inp.build_model_inputs(stages.final),
-        "categories": pnl.category_list(stages.final),
-        "counts": pnl.panel_counts(stages.counted()),
-        "rates": stage_pass_rates(stages),
+        "categories": pnl.category_list(record),
+        "counts": pnl.panel_counts(record),
+        "rates": pnl.pass_rates(record),
     }
 
 

@@ -18,7 +18,7 @@ from panelfit.operators.series import add_time_since_start as _add_tss
 from panelfit.operators.series import add_upc_in_brand as _add_uib
 from panelfit.operators.series import keep_longest_run as _keep_longest_run
 from panelfit.operators.series import label_runs as _label_runs
-from panelfit.plans.prepare import product_dimension, stage_pass_rates, stages_from_folder
+from panelfit.plans.prepare import product_dimension, stages_from_folder
 from panelfit.plans.study import STUDY_RULES
 from panelfit.schemas import FIT, Rules
 from panelfit.sources.sinks import model_input_documents
@@ -113,6 +113,11 @@ def _stages(spark: SparkSession, tables_dir: str, rules: Rules = STUDY_RULES):
     return stages_from_folder(spark, tables_dir, rules)
 
 
+def _record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each product came in the cleaning stages."""
+    return stages_from_folder(spark, tables_dir, STUDY_RULES, store=True).record
+
+
 # ---------------------------------------------------------------------------
 # Stage outputs
 
@@ -248,18 +253,13 @@ SELECT * FROM (
 
 def panel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct products and distinct brands after each cleaning stage."""
-    return pnl.panel_counts(_stages(spark, tables_dir).counted())
+    return pnl.panel_counts(_record(spark, tables_dir))
 
 
 def approx_panel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact rows and sketched distinct products and brands per stage - the
     cheap version of the counts for very large panels."""
-    stages = _stages(spark, tables_dir).counted()
-    parts = [pnl.approx_stage_counts(df, i + 1, name, rsd=0.01) for i, (name, df) in enumerate(stages)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return pnl.panel_counts(_record(spark, tables_dir), approximate=True)
 
 
 PASS_RATES_SQL = CLEAN_PANEL_SQL + """
@@ -274,7 +274,7 @@ SELECT check_name AS "check", passed, total, CASE WHEN total = 0 THEN NULL ELSE
 
 def pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of rows or products surviving each filter."""
-    return stage_pass_rates(_stages(spark, tables_dir))
+    return pnl.pass_rates(_record(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -291,7 +291,7 @@ SELECT CAST(row_number() OVER (ORDER BY fu, ft, fo) AS INTEGER) AS position, thg
 
 def category_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final categories in order of first appearance."""
-    return pnl.category_list(_stages(spark, tables_dir).final)
+    return pnl.category_list(_record(spark, tables_dir))
 
 
 ADD_TIME_SINCE_START_SQL = CLEAN_PANEL_SQL + (

@@ -10,13 +10,17 @@ header join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelfit.operators import diagnostics as diag
 from panelfit.operators import summary as sm
 from panelfit.operators.inputs import upc_index as index_products
+from panelfit.plans.pipeline import summarize_folder
 from panelfit.plans.study import HIGH_Q, LOW_Q
+from panelfit.session import scratch_path
 from panelfit.sources import chains
 from panelfit.sources import model_inputs as mi
+from panelfit.sources.sinks import write_line_files, write_text_files
 from panelfit.sources.tables import read_table
 
 
@@ -267,9 +271,13 @@ def resolve_upc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 SUMMARIZE_BRANDS_SQL = DRAWS_SQL + "SELECT * FROM brand_summary"
 
 
+def _summaries(spark, tables_dir, exact: bool = True) -> DataFrame:
+    return sm.summarize_lines(_lines(spark, tables_dir), mi.parse_model_inputs(_files(spark, tables_dir)), LOW_Q, HIGH_Q, exact)
+
+
 def summarize_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10th percentile, mean and 90th percentile of every brand parameter."""
-    return sm.summarize_brands(sm.brand_parameters(_paired(spark, tables_dir)), LOW_Q, HIGH_Q)
+    return sm.level_of(_summaries(spark, tables_dir), "brand", "brand_id")
 
 
 SUMMARIZE_UPCS_SQL = DRAWS_SQL + "SELECT * FROM upc_summary"
@@ -277,7 +285,7 @@ SUMMARIZE_UPCS_SQL = DRAWS_SQL + "SELECT * FROM upc_summary"
 
 def summarize_upcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10th percentile, mean and 90th percentile of every product parameter."""
-    return sm.summarize_upcs(_resolved(spark, tables_dir), LOW_Q, HIGH_Q)
+    return sm.level_of(_summaries(spark, tables_dir), "upc", "upc_id")
 
 
 SUMMARIZE_POSTERIORS_SQL = DRAWS_SQL + """
@@ -290,13 +298,61 @@ SELECT 'upc', thg_category, upc_id, parameter, low, mean, high FROM upc_summary
 def summarize_posteriors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand and product summaries in one long table keyed by level, from a
     single pass over the draws."""
-    return sm.summarize_levels(_paired(spark, tables_dir), _upc_index(spark, tables_dir), LOW_Q, HIGH_Q)
+    return _summaries(spark, tables_dir).drop("n_draws")
 
 
 def approx_posterior_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posterior summaries with quantiles from a mergeable sketch, for
     draw volumes where buffering every draw of a parameter is too costly."""
-    return sm.summarize_levels(_paired(spark, tables_dir), _upc_index(spark, tables_dir), LOW_Q, HIGH_Q, exact=False)
+    return _summaries(spark, tables_dir, exact=False).drop("n_draws")
+
+
+SUMMARIZE_DRAW_FOLDER_SQL = DRAWS_SQL + """
+, chain_names AS (
+  SELECT DISTINCT thg_category, stem, chain, name, position FROM (
+    SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS thg_category, regexp_extract(path, '([^/]*)_[0-9]+\\.csv$', 1) AS stem,
+           CAST(regexp_extract(path, '_([0-9]+)\\.csv$', 1) AS INTEGER) AS chain,
+           trim(unnest(string_split(header, ','))) AS name, generate_subscripts(string_split(header, ','), 1) AS position
+    FROM headers)
+),
+levels AS (
+  SELECT 'brand' AS level, thg_category, name AS parameter, stem, chain, position FROM chain_names WHERE starts_with(name, 'brand')
+  UNION ALL
+  SELECT 'upc', thg_category, regexp_extract(name, '^([^.]*)\\.[0-9]+$', 1), stem, chain, position
+  FROM chain_names WHERE starts_with(name, 'upc') AND regexp_matches(name, '^[^.]*\\.0*[1-9][0-9]*$')
+),
+all_summaries AS (
+  SELECT 'brand' AS level, thg_category, brand_id AS entity_id, parameter, low, mean, high FROM brand_summary
+  UNION ALL
+  SELECT 'upc', thg_category, upc_id, parameter, low, mean, high FROM upc_summary
+),
+placed AS (
+  SELECT level, thg_category, parameter, row_number() OVER (PARTITION BY level, thg_category ORDER BY first) AS place
+  FROM (SELECT level, thg_category, parameter, min({'s': encode(stem), 'c': chain, 'p': position}) AS first FROM levels GROUP BY ALL)
+  SEMI JOIN all_summaries USING (level, thg_category, parameter)
+),
+grid AS (
+  SELECT e.level, e.thg_category, e.entity_id, p.parameter, p.place
+  FROM (SELECT DISTINCT level, thg_category, entity_id FROM all_summaries) e JOIN placed p USING (level, thg_category)
+)
+SELECT thg_category || '_' || level || 's.csv' AS file, entity_id, parameter || '_' || stat AS field,
+       CAST(3 * (place - 1) + nr AS INTEGER) AS position, CASE nr WHEN 1 THEN low WHEN 2 THEN mean ELSE high END AS value
+FROM grid LEFT JOIN all_summaries USING (level, thg_category, entity_id, parameter)
+CROSS JOIN (VALUES (1, 'low'), (2, 'mean'), (3, 'high')) stats(nr, stat)
+"""
+
+
+def summarize_draw_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A folder of pooled sampler output summarized into CSV tables, a brand and a product table per category.
+
+    Each fit's chains are pooled into one CSV file beside its model input, in a new folder under
+    the shared work folder; the tables are computed from that folder alone and read back."""
+    base = scratch_path(spark, "draw-folder")
+    write_line_files(chains.pooled_csv_lines(_lines(spark, tables_dir)), f"{base}/fits")
+    own_path = F.concat_ws("/", F.regexp_extract("path", "([^/]*)/[^/]*$", 1), F.regexp_extract("path", "([^/]*)$", 1))
+    write_text_files(_files(spark, tables_dir).withColumn("path", own_path), f"{base}/fits")
+    summarize_folder(spark, f"{base}/fits", f"{base}/summaries", LOW_Q, HIGH_Q)
+    return sm.read_summary_lines(chains.read_chain_files(spark, f"{base}/summaries"))
 
 
 CREDIBLE_GROWTH_BRANDS_SQL = DRAWS_SQL + """

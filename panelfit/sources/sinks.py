@@ -5,24 +5,25 @@ by category where readers select categories).  Tables whose parts are
 replaced over time (a fit's draws, a category's summaries) are written
 append-only: each write goes into a new ``version`` folder and readers take
 the newest version of each part, so replacing never deletes stored files.  Files that must carry a given
-name - one R-dump per fit - are rendered with Column expressions and written
-by the executors through PyArrow's file systems, each to a temporary name
-first and then moved into place, so a retried task rewrites the same file
-instead of leaving a partial one.
+name - a fit's R dump and pooled draws, a category's summaries - are rendered with
+Column expressions and written by the executors through PyArrow's file systems,
+each to a temporary name first and then moved into place, so a retried task
+rewrites the same file instead of leaving a partial one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfit.functions.names import named_stem, short_name
+from panelfit.functions.names import named_stem, stored_path
 from panelfit.functions.rdump import render_model_input
 from panelfit.session import ship_package_code
 
@@ -44,36 +45,57 @@ def model_input_documents(inputs: DataFrame) -> DataFrame:
     )
 
 
+def _file_system_uri(spark: SparkSession, base: str) -> str:
+    """``base`` as Spark's own writers take it: without a scheme it is on the cluster's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(base.rstrip("/"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+@contextmanager
+def _new_file(root_uri: str, path: str) -> Iterator:
+    """A stream into the file ``path`` under ``root_uri``, which takes its name once all is written."""
+    import pyarrow.fs as pafs
+
+    local = root_uri.startswith("file:")
+    fs, root = (pafs.LocalFileSystem(), root_uri.removeprefix("file:")) if local else pafs.FileSystem.from_uri(root_uri)
+    folder, _, name = f"{root}/{path}".rpartition("/")
+    fs.create_dir(folder, recursive=True)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(unfinished, buffer_size=1 << 20) as out:
+        yield out
+    fs.move(unfinished, f"{folder}/{name}")
+
+
 def write_text_files(documents: DataFrame, base: str) -> None:
     """Write each (path, content) row as its own file ``<base>/<path>``.
 
-    Runs on the executors; every file goes to a unique temporary name and is
-    then moved to its final name, so retries and speculative copies are safe.
-    """
-    # As Spark's own writers do, take a path without a scheme to be on the cluster's default file system.
-    spark = documents.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(base.rstrip("/"))
-    root_uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    Runs on the executors, safe for retries and speculative copies."""
+    root_uri = _file_system_uri(documents.sparkSession, base)
 
     def write_partition(rows):
-        import pyarrow.fs as pafs
-
-        local = root_uri.startswith("file:")
-        fs, root = (pafs.LocalFileSystem(), root_uri.removeprefix("file:")) if local else pafs.FileSystem.from_uri(root_uri)
         for row in rows:
-            folder, name = row["path"].rsplit("/", 1) if "/" in row["path"] else ("", row["path"])
-            stem, ending = os.path.splitext(name)
-            if len(name.encode()) > 180:  # file systems take 255 bytes, the temporary ending included
-                name = f"{stem[:30]}-{hashlib.sha256(stem.encode()).hexdigest()[:32]}{ending}"
-            target = f"{root}/{folder}/{name}" if folder else f"{root}/{name}"
-            fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp) as out:
+            with _new_file(root_uri, row["path"]) as out:
                 out.write(row["content"].encode("utf-8"))
-            fs.move(tmp, target)
 
     ship_package_code()
-    documents.select("path", "content").foreachPartition(write_partition)
+    documents.select(stored_path("path").alias("path"), "content").foreachPartition(write_partition)
+
+
+def write_line_files(lines: DataFrame, base: str) -> None:
+    """Write (path, place, line) rows as files ``<base>/<path>``, the lines of each in ascending ``place``.
+
+    A file is written by one task, line by line, so it may be larger than memory."""
+    root_uri = _file_system_uri(lines.sparkSession, base)
+
+    def write_partition(rows):
+        for path, own in groupby(rows, lambda row: row["path"]):
+            with _new_file(root_uri, path) as out:
+                for row in own:
+                    out.write(row["line"].encode("utf-8") + b"\n")
+
+    ship_package_code()
+    named = lines.select(stored_path("path").alias("path"), "place", "line")
+    named.repartition("path").sortWithinPartitions("path", "place").select("path", "line").foreachPartition(write_partition)
 
 
 def write_rdump_files(inputs: DataFrame, base: str) -> None:
@@ -125,15 +147,24 @@ def read_latest(spark: SparkSession, path: str, parts, schema: T.StructType | No
 
 
 def write_pooled_draws(draws: DataFrame, path: str) -> str:
-    """Pooled draws in a folder per category and fit.  A fit written here
-    replaces its earlier draws as a whole (readers see its newest version);
-    other fits keep theirs, so refitting one fit never disturbs complete ones."""
-    return write_version(draws.withColumn("stem", short_name("stem")), path, ["thg_category", "stem"])
+    """Store pooled draws under ``path``; returns the version id.
+
+    A fit written here replaces its earlier draws as a whole, other fits keep theirs.
+    The draws go to ``draws``, in files of even size however many fits there are, and then
+    each fit's current version to the small table ``fits``: without it, draws do not count."""
+    version, fit = new_version(), ["thg_category", "stem"]
+    rows = draws.hint("rebalance", *fit).sortWithinPartitions(*fit)
+    rows.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{path}/draws")
+    stored = draws.sparkSession.read.parquet(f"{path}/draws").where(F.col("version") == version)
+    stored.select(*fit, "version").distinct().write.mode("append").parquet(f"{path}/fits")
+    return version
 
 
 def read_pooled_draw_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current draws of every fit in a pooled-draw table."""
-    return read_latest(spark, path, ["thg_category", "stem"])
+    """The current draws of every fit that :func:`write_pooled_draws` stored."""
+    fit = ["thg_category", "stem"]
+    current = spark.read.parquet(f"{path}/fits").groupBy(*fit).agg(F.max("version").alias("version"))
+    return spark.read.parquet(f"{path}/draws").join(current, [*fit, "version"], "left_semi").drop("version")
 
 
 def write_summaries(brands_wide: DataFrame, upcs_wide: DataFrame, path: str) -> None:
@@ -157,35 +188,21 @@ def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
 
 
-def pooled_draw_documents(draws: DataFrame) -> DataFrame:
-    """(path, content): one wide CSV per fit at ``<category>/<stem>.csv`` - a
+def pooled_draw_lines(draws: DataFrame) -> DataFrame:
+    """(path, place, line): one wide CSV per fit at ``<category>/<stem>.csv`` - a
     header of parameter names, then one line per pooled draw in chain, then
-    draw order.  Columns follow the names' order (parameter elements by
-    index).  The lines of one fit are gathered into its file, so a task holds
-    one fit's draws, the size of the file it writes."""
-    keys = ["thg_category", "stem"]
+    draw order.  Columns follow the names' order (parameter elements by index)."""
     base = F.regexp_extract("name", r"^([^.]*)", 1)
     idx = F.regexp_extract("name", r"\.([0-9]+)$", 1).try_cast("int")
-    ordered = draws.withColumn("_key", F.struct(base.alias("b"), F.coalesce(idx, F.lit(0)).alias("i"), F.col("name").alias("n")))
-    lines = ordered.groupBy(*keys, "chain", "draw").agg(
-        F.sort_array(F.collect_list(F.struct("_key", F.col("value").cast("string").alias("v")))).alias("_cells")
-    )
-    lines = lines.select(
-        *keys, "chain", "draw",
-        F.transform("_cells", lambda c: c.getField("_key").getField("n")).alias("_names"),
-        F.array_join(F.transform("_cells", lambda c: c.getField("v")), ",", "nan").alias("_line"),
-    )
-    files = lines.groupBy(*keys).agg(
-        F.min("_names").alias("_names"),
-        F.sort_array(F.collect_list(F.struct("chain", "draw", "_line"))).alias("_lines"),
-    )
-    content = F.concat(
-        F.array_join("_names", ","), F.lit("\n"),
-        F.array_join(F.transform("_lines", lambda r: r.getField("_line")), "\n"), F.lit("\n"),
+    cell = F.struct(base.alias("b"), F.coalesce(idx, F.lit(0)).alias("i"), F.col("name").alias("n"), F.col("value").cast("string").alias("v"))
+    path = F.concat("thg_category", F.lit("/"), "stem", F.lit(".csv")).alias("path")
+    lines = draws.groupBy(path, F.struct("chain", "draw").alias("place")).agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
+    headers = lines.groupBy("path").agg(F.min(F.array_join("_cells.n", ",")).alias("line"))
+    return lines.select("path", "place", F.array_join("_cells.v", ",", "nan").alias("line")).unionByName(
+        headers.select("path", F.lit(None).cast(lines.schema["place"].dataType).alias("place"), "line")
     )
-    return files.select(F.concat("thg_category", F.lit("/"), "stem", F.lit(".csv")).alias("path"), content.alias("content"))
 
 
 def write_pooled_csv(draws: DataFrame, base: str) -> None:
     """Pooled draws as one wide CSV per fit beside its input, under ``base``."""
-    write_text_files(pooled_draw_documents(draws), base)
+    write_line_files(pooled_draw_lines(draws), base)

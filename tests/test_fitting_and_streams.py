@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from panelfit.models import checksum_model, trend_model
 from panelfit.operators import fitting as fit
 from panelfit.operators import runs
-from panelfit.plans import fit_jobs, prepare_jobs
+from panelfit.plans import fit_jobs, prepare_jobs, summary_jobs
 from panelfit.sources import model_inputs as mi
 from panelfit.sources.tables import read_table
 from panelfit.streaming.common import read_table_stream
@@ -175,3 +177,44 @@ def test_run_fit_resumes_without_refitting_complete_fits(spark, tmp_path):
     assert {(r.thg_category, r.attempt) for r in draws.select("thg_category", "attempt").distinct().collect()} == {("A", 1), ("B", 2)}
     again_draws, again_runs = run_fit(spark, inputs_path, _stalls_once, out, n_chains=4, num_samples=3, max_attempts=3)
     assert again_runs.count() == report.count() and again_draws.count() == draws.count()
+
+
+def test_small_fits_start_over_while_large_ones_still_run(spark):
+    """The small fits fail once; their second attempts begin before the slow large fit's first one ends."""
+    inputs = _inputs(spark).limit(1)
+    sized = lambda stem, n: inputs.withColumns({"stem": F.lit(stem), "N_obs": F.lit(n)})
+    fits = sized("1_small", 1).unionByName(sized("2_small", 2)).unionByName(sized("3_large", 900))
+
+    def model(data, rng, num_samples, num_warmup, attempt, **_):
+        if data["N_obs"] == 900:
+            time.sleep(25)
+        elif attempt == 1:
+            raise RuntimeError("starts over")
+        return {"at": np.full(num_samples, time.time())}
+
+    draws, runs = fit.fit_with_retries(fits, model, n_chains=1, num_samples=1, num_warmup=0)
+    at = {r.stem: r.value for r in draws.collect()}
+    assert max(at["1_small"], at["2_small"]) < at["3_large"]
+    assert sorted((r.stem, r.attempt) for r in runs.collect()) == [("1_small", 1), ("1_small", 2), ("2_small", 1), ("2_small", 2), ("3_large", 1)]
+
+
+def test_the_largest_fits_get_tasks_of_their_own(spark):
+    inputs = _inputs(spark).limit(1)
+    fits = inputs.drop("stem", "N_obs").crossJoin(spark.range(12).select(F.format_string("%02d", "id").alias("stem"), (F.col("id") % 5 * 100).cast("int").alias("N_obs")))
+    result = fit.fit_groups(fits, lambda data, rng, n, w, **_: {"a": np.zeros(n)}, n_chains=2, num_samples=1, partitions=8)
+    tasks = fit.runs_of(result.withColumn("stem", F.concat("stem", F.lit("@"), F.spark_partition_id()))).collect()
+    large = [r.stem.split("@")[1] for r in tasks if r.stem[:2] in ("04", "09")]
+    assert len(tasks) == 24 and len(set(large)) == 4
+    assert {n for n in Counter(r.stem.split("@")[1] for r in tasks).values()} == {3}
+
+
+def _scans(df, table):
+    """How often the plan of ``df`` reads a table's file."""
+    return df._jdf.queryExecution().executedPlan().toString().count(f"/{table}.parquet")
+
+
+def test_large_tables_are_read_at_most_twice(spark):
+    folder = data_dir("sf0.001")
+    assert _scans(prepare_jobs.label_runs(spark, folder), "obs_table") == 1
+    assert _scans(summary_jobs.pool_chains(spark, folder), "chain_output_lines") == 2
+    assert _scans(summary_jobs.summarize_posteriors(spark, folder), "chain_output_lines") == 2

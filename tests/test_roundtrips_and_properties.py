@@ -152,6 +152,24 @@ def test_chain_files_round_trip(spark, tmp_path):
     assert ("C", "5_B", 1, 2, "brand_g", float("inf")) in from_table
 
 
+def test_one_large_chain_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "C").mkdir()
+    lines = ["# made up", "a,b"] + [f"{i},{i * 2}" for i in range(70_000)]
+    (tmp_path / "C" / "1_X_2.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "C" / "1_X_1.csv").write_text("b,a\r\n7,-1\r\n7\r\n8,-2")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        table = chains.read_chain_files(spark, str(tmp_path))
+        read = sorted((r.line_no, r.line) for r in table.where("path like '%2.csv'").collect())
+        draws = sorted((r.pooled_draw, r.chain, r.draw, r.value) for r in chains.pool_chains(table).where("name = 'a'").collect())
+        assert table.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert read == list(enumerate(lines, start=1))
+    assert draws == [(1, 1, 1, -1.0), (2, 1, 3, -2.0)] + [(i + 3, 2, i + 1, float(i)) for i in range(70_000)]
+
+
 def test_pooled_files_align_each_by_its_own_header(spark, tmp_path):
     root = tmp_path / "pooled" / "TEA"
     root.mkdir(parents=True)
@@ -204,7 +222,7 @@ def test_rewriting_one_fit_keeps_the_others(spark, tmp_path):
     got = sorted((r.stem, r.chain, r.value) for r in sinks.read_pooled_draw_table(spark, path).collect())
     assert got == [("1_X", 1, 9.0), ("1_X", 2, 8.0), ("2_Y", 1, 2.0)]
     # Nothing stored is deleted: the first version of 1_X is still on disk.
-    assert spark.read.parquet(path).count() == 4
+    assert spark.read.parquet(f"{path}/draws").count() == 4
 
 
 def test_scanned_paths_decode_spaces_plus_and_accents(spark, tmp_path):

@@ -3,12 +3,14 @@
 import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelfit.functions.durations import format_duration
 from panelfit.operators import runs
 from panelfit.operators import summary as sm
 from panelfit.operators.inputs import upc_index
+from panelfit.plans.pipeline import summarize_folder
 from panelfit.schemas import CHAIN_EVENTS_SCHEMA, CHAIN_LINES_SCHEMA, MODEL_INPUT_FILES_SCHEMA
 from panelfit.sources import chains
 from panelfit.sources import model_inputs as mi
@@ -127,3 +129,32 @@ def test_report_from_runner_status_rows(spark):
     got = {r.thg_category: r for r in runs.report_from_runs(table).collect()}
     assert (got["A"].finished, got["A"].half_seconds, got["A"].all_seconds, got["A"].complete) == (8, 40.0, 80.0, True)
     assert (got["B"].finished, got["B"].failed, got["B"].all_seconds, got["B"].complete) == (7, 1, None, False)
+
+
+def test_a_folder_of_pooled_draws_gives_csv_tables(spark, tmp_path):
+    """Two fits of one category with different parameters, another category, and output that a rerun must not read."""
+    folder, out = tmp_path / "fits", tmp_path / "tables"
+    for category, stem, brand, draws in [
+        ("TEA, hot", "2_B", 2, "lp__,brand_b,upc_level.1,upc_level.2,upc_level.3\n-1,1,10,0,7\n-1,2,20,nan,7\n"),
+        ("TEA, hot", "10_A", 10, "brand_a,upc_trend.1,brand_b\n5,1,6\n"),
+        ("SODA", "3_C", 3, "upc_level.1\n4\n"),
+    ]:
+        (folder / category).mkdir(parents=True, exist_ok=True)
+        (folder / category / f"{stem}.csv").write_text(draws)
+        (folder / category / f"{stem}.R").write_text(f"brand_id <- c({brand}, {brand})\nupc_id <- c({brand}1, {brand}2)\n")
+    expected = {
+        # 10_A comes first in code point order and sets the order of the columns.
+        "TEA, hot_brands.csv": 'brand_id,thg_category,brand_a_low,brand_a_mean,brand_a_high,brand_b_low,brand_b_mean,brand_b_high\n2,"TEA, hot",,,,1.1,1.5,1.9\n10,"TEA, hot",5.0,5.0,5.0,6.0,6.0,6.0\n',
+        "TEA, hot_upcs.csv": 'upc_id,thg_category,upc_trend_low,upc_trend_mean,upc_trend_high,upc_level_low,upc_level_mean,upc_level_high\n21,"TEA, hot",,,,11.0,15.0,19.0\n22,"TEA, hot",,,,0.0,0.0,0.0\n101,"TEA, hot",1.0,1.0,1.0,,,\n',
+        "SODA_upcs.csv": "upc_id,thg_category,upc_level_low,upc_level_mean,upc_level_high\n31,SODA,4.0,4.0,4.0\n",
+    }
+    for _ in range(2):
+        summarize_folder(spark, str(folder), str(out))
+        assert {f.name: f.read_text() for f in out.iterdir() if not f.name.startswith(".")} == expected
+    rows = {(r.file, r.entity_id, r.field): (r.position, r.value) for r in sm.read_summary_lines(chains.read_chain_files(spark, str(out))).collect()}
+    assert rows["TEA, hot_brands.csv", 2, "brand_a_mean"] == (2, None) and rows["TEA, hot_brands.csv", 2, "brand_b_high"] == (6, 1.9)
+    with pytest.raises(ValueError, match="folder of draws"):
+        summarize_folder(spark, str(folder), str(folder / "tables"))
+    (folder / "SODA" / "3_C.R").rename(tmp_path / "3_C.R")
+    with pytest.raises(PySparkException, match="SODA/3_C"):
+        summarize_folder(spark, str(folder), str(tmp_path / "more"))
