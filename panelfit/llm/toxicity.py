@@ -3,9 +3,9 @@
 Texts are TF-IDF vectors over all their words; words that labelled texts show to be
 telling weigh more.  A text's nearest labelled examples by exact cosine vote on it, each with its
 cosine as weight, and a logistic curve fitted on held-back votes turns the vote into a
-probability.  The examples lie in an inverted index in blocks, each with its largest weight
-per word: blocks are scored in order of what they could reach at best, until no
-block can hold a nearer example.
+probability.  The examples lie in an inverted index.  A text's rarer words are looked up there;
+for the common ones, which say little, each example and each block of examples has a bound.  Blocks, and
+examples within them, whose bound stays below the nearest found so far are never scored in full.
 
 Bounds: at most ``EXAMPLES`` labelled texts and ``CALIBRATION`` votes are used.  Word
 frequencies are counted over all documents.
@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from panelfit.llm.tasks import map_batches
 from panelfit.session import cut_lineage
 
-EXAMPLES, CALIBRATION = 50_000, 4096
+EXAMPLES, CALIBRATION = 4096, 2048
 #: How many examples vote, and how many share a block of the index.
-NEIGHBOURS, BLOCK = 15, 16_384
-#: Words in more than one of so many examples are kept as full columns and scored by matrix products, for so many texts at a time.
-COMMON, TEXTS_AT_A_TIME = 8, 64
+NEIGHBOURS, BLOCK = 15, 128
+#: Words in more than one of so many examples are common: kept as full columns, and bounded before they are scored.
+COMMON = 8
+#: Blocks that are scored in full at first, to have a floor for the others.
+FIRST_BLOCKS = 8
 #: A telling word is in more toxic examples than chance explains, by so many standard deviations, and in three at least.
 TELLING, LEAST_TEXTS = 5.0, 3
 #: How many times its TF-IDF a telling word weighs.
@@ -47,61 +49,55 @@ class BlockMaxIndex:
         # Similar examples side by side keep the blocks' bounds tight.
         order = sorted(range(len(ids)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), float(-vectors[i][1].max()), ids[i]))
         self.ids, self.labels = np.array([ids[i] for i in order], np.int64), np.array([labels[i] for i in order], np.float64)
-        kind = vectors[0][1].dtype if vectors else np.float64
-        self.blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((words, self.blocks), kind)
-        texts = np.zeros(words, np.int64)
-        for terms, _ in vectors:
-            texts[terms] += 1
-        # Rows of the common words' weights over each block's examples; -1 for the others, which have postings.
-        common = np.flatnonzero(texts * COMMON > len(order))
-        self.row = np.full(words, -1, np.int32)
-        self.row[common] = np.arange(len(common))
-        self.columns = np.zeros((self.blocks, len(common), BLOCK), kind)
-        #: Of each block, where each word's postings start, and the postings: an example's place in the block, and its weight.
-        self.postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for block in range(self.blocks):
-            own = [vectors[i] for i in order[block * BLOCK : (block + 1) * BLOCK]]
-            terms, weights = np.concatenate([t for t, _ in own]), np.concatenate([w for _, w in own])
-            places = np.repeat(np.arange(len(own), dtype=np.uint16), [len(t) for t, _ in own])
-            np.maximum.at(self.most, (terms, block), weights)
-            full = self.row[terms] >= 0
-            self.columns[block, self.row[terms[full]], places[full]] = weights[full]
-            by_term = np.flatnonzero(~full)
-            by_term = by_term[np.argsort(terms[by_term], kind="stable")]
-            starts = np.searchsorted(terms[by_term], np.arange(words + 1)).astype(np.int32)
-            self.postings.append((starts, places[by_term], weights[by_term]))
+        self.places = -(-len(order) // BLOCK) * BLOCK
+        terms, weights = (np.concatenate([vectors[i][part] for i in order] or [np.zeros(0, kind)]) for part, kind in ((0, np.int32), (1, np.float32)))
+        places = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
+        common = np.flatnonzero(np.bincount(terms, minlength=words) * COMMON > len(order))
+        # Columns of the common words; -1 for the others, which have postings.
+        self.column = np.full(words, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        full = self.column[terms] >= 0
+        self.common = np.zeros((self.places, len(common)), weights.dtype)
+        self.common[places[full], self.column[terms[full]]] = weights[full]
+        #: The length of each example's common part, a little more than less, and the greatest of each block.
+        self.reach = np.sqrt((self.common.astype(np.float64) ** 2).sum(axis=1)) * (1 + 1e-6)
+        self.most = self.reach.reshape(-1, BLOCK).max(axis=1)
+        by_term = np.flatnonzero(~full)
+        by_term = by_term[np.argsort(terms[by_term], kind="stable")]
+        self.starts = np.searchsorted(terms[by_term], np.arange(words + 1))
+        self.posted, self.weights = places[by_term].astype(np.int64), weights[by_term].astype(np.float64)
 
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """(examples, cosines) of the ``k`` nearest with a word in common, nearest first, for each
-        text's (terms, weights); of examples that tie for the last places, those in the blocks scored first."""
-        bounds = np.array([weights @ self.most[terms] for terms, weights in texts]).reshape(len(texts), self.blocks)
-        common, rare = np.zeros((len(texts), self.columns.shape[1])), []
-        for i, (terms, weights) in enumerate(texts):
-            full = self.row[terms] >= 0
-            common[i, self.row[terms[full]]] = weights[full]
-            rare.append((terms[~full], weights[~full]))
-        best, floors = [(np.zeros(0, np.int64), np.zeros(0))] * len(texts), np.zeros(len(texts))
-        for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
-            open_texts = np.flatnonzero(bounds[:, block] * (1 + 1e-5) > floors)
-            for i, scores in zip(open_texts, common[open_texts] @ self.columns[block]):
-                scores = scores + self._posted(block, *rare[i])
-                own = np.flatnonzero(scores > floors[i])
-                if len(own) > k:
-                    own = own[scores[own] >= np.partition(scores[own], -k)[-k]]
-                found, cosines = np.concatenate([best[i][0], own + block * BLOCK]), np.concatenate([best[i][1], scores[own]])
-                first = np.argsort(-cosines, kind="stable")[:k]
-                best[i] = found[first], cosines[first]
-                floors[i] = cosines[first[-1]] if len(first) == k else 0.0
-        return best
-
-    def _posted(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray | float:
-        """What a text's rarer words add to the cosines of a block's examples."""
-        starts, places, own = self.postings[block]
-        runs = [(slice(a, b), w) for a, b, w in zip(starts[terms].tolist(), starts[terms + 1].tolist(), weights) if a < b]
+        """(examples, cosines) of the ``k`` nearest with a word in common, nearest first, equal ones by id, for each text's (terms, weights)."""
+        return [self._nearest(terms, weights, k) for terms, weights in texts]
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        full = self.column[terms] >= 0
+        rare = self._posted(terms[~full], weights[~full])
+        asked = np.zeros(self.common.shape[1], self.common.dtype)
+        asked[self.column[terms[full]]] = weights[full]
+        reach = float(np.sqrt((asked**2).sum())) * (1 + 1e-5)
+        # Two common parts have at most the product of their lengths in common.
+        bounds = rare.reshape(-1, BLOCK).max(axis=1) + reach * self.most
+        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
+        own = (first[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        scores = rare[own] + self.common[own] @ asked
+        floor = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        bounds[first] = -1.0
+        others = (np.flatnonzero(bounds >= max(floor, 0.0))[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        others = others[rare[others] + reach * self.reach[others] >= floor]
+        own, scores = np.concatenate([own, others]), np.concatenate([scores, rare[others] + self.common[others] @ asked])
+        shown = np.flatnonzero((scores > 0) & (scores >= floor) & (own < len(self.ids)))
+        own, scores = own[shown], scores[shown]
+        best = np.lexsort((self.ids[own], -scores))[:k]
+        return own[best], scores[best]
+
+    def _posted(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What a text's rarer words add to the cosine of each example."""
+        runs = [(slice(a, b), w) for a, b, w in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist(), weights.tolist()) if a < b]
         if not runs:
-            return 0.0
-        return np.bincount(np.concatenate([places[run] for run, _ in runs]), np.concatenate([w * own[run] for run, w in runs]), BLOCK)
+            return np.zeros(self.places)
+        return np.bincount(np.concatenate([self.posted[run] for run, _ in runs]), np.concatenate([w * self.weights[run] for run, w in runs]), self.places)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -133,23 +129,25 @@ class Voter:
         counted = [count_words(t, self.numbers)[:2] for t in texts]
         return [(terms, unit((1 + np.log(counts)) * self.weights[terms])) for terms, counts in counted]
 
-    def vote(self, vectors: list[tuple[np.ndarray, np.ndarray]], owns: list[int | None]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """(vote, ids of the voters) for each text's (terms, weights); an example does not vote on itself.
+    def vote(self, vectors: list[tuple[np.ndarray, np.ndarray]], owns: list[int] | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """(vote, ids of the voters) for each text's (terms, weights).
+
+        For calibration, ``owns`` names the example that each text is, which then does not vote.
 
         Copies of a text are looked up once."""
         if len(self.seen) > 50_000:
             self.seen.clear()
         keys = [name_of(*v) if len(v[0]) else b"" for v in vectors]
         new = {key: v for key, v in zip(keys, vectors) if key and key not in self.seen}
-        for at in range(0, len(new), TEXTS_AT_A_TIME):
-            some = list(new)[at : at + TEXTS_AT_A_TIME]
-            self.seen.update(zip(some, self.index.nearest([new[key] for key in some], NEIGHBOURS + 1)))
+        self.seen.update(zip(new, self.index.nearest(list(new.values()), NEIGHBOURS + 1)))
         votes, voters = np.zeros(len(vectors)), [np.zeros(0, np.int64)] * len(vectors)
-        for i, (key, own) in enumerate(zip(keys, owns)):
+        for i, key in enumerate(keys):
             if key:
                 found, cosines = self.seen[key]
-                others = np.flatnonzero(self.index.ids[found] != own)[:NEIGHBOURS]
-                found, cosines = found[others], cosines[others]
+                if owns:
+                    others = self.index.ids[found] != owns[i]
+                    found, cosines = found[others], cosines[others]
+                found, cosines = found[:NEIGHBOURS], cosines[:NEIGHBOURS]
                 votes[i] = cosines @ self.index.labels[found] / cosines.sum() if len(found) else 0.0
                 voters[i] = self.index.ids[found]
         return votes, voters
@@ -236,9 +234,9 @@ def fit_voter(docs: DataFrame, labels: DataFrame) -> Voter:
 
     examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     rows = map_batches(examples, count, "doc_id long, label int, terms binary, counts binary, alone double").toArrow()  # at most EXAMPLES texts
-    rows = sorted(zip(*(column.to_pylist() for column in rows.columns)))
-    ids, toxic, alone = ([r[i] for r in rows] for i in (0, 1, 4))
-    texts = [(np.frombuffer(r[2], np.int32), np.frombuffer(r[3], np.int32)) for r in rows]
+    rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "terms", "counts")])
+    ids, toxic, alone = (rows.column(c).to_pylist() for c in ("doc_id", "label", "alone"))
+    texts = [tuple(np.frombuffer(x.as_buffer(), np.int32) for x in pair) for pair in zip(rows.column("terms"), rows.column("counts"))]
     telling = telling_words(texts, toxic, len(numbers))
     weights = np.log(1 + total / np.maximum(1, vocabulary.column("texts").to_numpy())) * np.where(telling, EMPHASIS, 1.0)
     vectors = [(terms, unit((1 + np.log(counts)) * weights[terms], beside)) for (terms, counts), beside in zip(texts, alone)]
@@ -260,14 +258,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     from.  ``score`` is the probability of label 1, ``predicted`` is 1 from 0.5 on;
     ``neighbours`` are the examples that voted, nearest first, and ``words`` the telling words of the text.
     All texts that share no word with an example, null and empty ones too, have the same low
-    score.  Without any label 1 all scores are the same and below 0.5.  Repeated rows are scored each."""
+    score.  Equal texts have equal scores, whatever their ids.  Without any label 1 all scores are the same and below 0.5.  Repeated rows are scored each."""
     voter = fit_voter(docs, labels)
     words = {i: w for w, i in voter.numbers.items() if voter.telling[i]}
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = voter.vectors(batch.column("text").to_pylist())
-            votes, voters = voter.vote(vectors, batch.column("doc_id").to_pylist())
+            votes, voters = voter.vote(vectors)
             scores = voter.score(votes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(voters, pa.list_(pa.int64())), pa.array([[words[i] for i in t[voter.telling[t]].tolist()] for t, _ in vectors], pa.list_(pa.string()))],
@@ -283,7 +281,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes, _ = voter.vote(voter.vectors(batch.column("text").to_pylist()), batch.column("doc_id").to_pylist())
+            votes, _ = voter.vote(voter.vectors(batch.column("text").to_pylist()))
             yield batch.filter(pa.array(voter.score(votes) < 0.5))
 
     return map_batches(docs, keep, docs.schema)
