@@ -8,6 +8,7 @@ the vocabulary from the folder that the environment variable TOKENIZER_DIR names
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"), "copies", "part")
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates are drawn with: the environment variable SURROGATE_KEY, or else a new one for each run."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
-    return replace_personal_data(table(spark, tables_dir, "documents"), key="documents").select("doc_id", "text", "replaced")
+    return replace_personal_data(table(spark, tables_dir, "documents"), surrogate_key()).select("doc_id", "text", "replaced")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -96,19 +102,14 @@ def token_store_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_store(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of documents packed into sequences of up to 2048 tokens, token ids as their check sum."""
-    return pack(docs, vocabulary(), end_id=1).select(
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents packed into sequences of up to 2048 tokens, token ids as their check sum."""
+    return pack(table(spark, tables_dir, "documents"), vocabulary(), end_id=1).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step",
     )
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences."""
-    return packed_pieces(table(spark, tables_dir, "documents"))
-
-
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once all passages of 35 words that occur twice are removed."""
     kept = remove_repeated_passages(table(spark, tables_dir, "documents"), window=35)

@@ -94,16 +94,15 @@ def step_groups(windows: list[list[Piece]], step_tokens: int = STEP_TOKENS) -> l
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
-    """One row per piece: ``doc_id``, ``start`` (its document's tokens before
-    it), ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
-    ``sequence_id``, ``offset`` (its place there), ``sequence_tokens`` and
-    ``step``.
+    """One row per piece: ``doc_id``, ``document`` (a number for each row of ``docs``, as ids may repeat),
+    ``start`` (its document's tokens before it), ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
+    ``sequence_id``, ``offset`` (its place there), ``sequence_tokens`` and ``step``.
 
     Every document ends in ``end_id``, so a null or empty text has one token.
     Each token lies in exactly one piece; repeated rows are packed each."""
 
     def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = step = TaskContext.get().partitionId() << 33
+        sequence = step = document = TaskContext.get().partitionId() << 33
         for batch in batches:
             for a, ids in encoded_texts(tokenizer_path, batch.column("text").to_pylist(), end_id):
                 doc_ids = batch.column("doc_id").slice(a, len(ids)).to_pylist()
@@ -113,14 +112,15 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, tiers: tuple[int, ..
                 for number, (window, group) in enumerate(zip(windows, groups)):
                     offset, size = 0, sum(n for _, _, n in window)
                     for doc, start, n in window:
-                        rows.append((doc_ids[doc], start, ids[doc][4 * start : 4 * (start + n)], len(ids[doc]) // 4, sequence + number, offset, size, step + group))
+                        rows.append((doc_ids[doc], document + doc, start, ids[doc][4 * start : 4 * (start + n)], len(ids[doc]) // 4, sequence + number, offset, size, step + group))
                         offset += n
                 sequence += len(windows)
+                document += len(ids)
                 step += max(groups, default=-1) + 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("sequence_tokens", pa.int64()), ("step", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("document", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("sequence_tokens", pa.int64()), ("step", pa.int64())])
     return map_batches(
         docs.select("doc_id", "text"), pack_batches,
-        "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, sequence_tokens long, step long",
+        "doc_id long, document long, start long, ids binary, doc_tokens long, sequence_id long, offset long, sequence_tokens long, step long",
     )

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -135,12 +136,26 @@ def test_packing_places_every_token_once_without_padding(spark):
 
 
 @pytest.mark.parametrize("block", [1, 3, 100])
-def test_separator_scan_across_blocks_and_files(spark, block):
+def test_separator_scan_across_blocks_and_files(spark, tmp_path, block):
     stream = np.array([7, 8, 0, 0, 9, 9, 9, 0, 5, 6], "<u2")
-    files = [("b", stream[3:].tobytes()), ("a", stream[:3].tobytes()), ("c", b""), ("d", None)]
-    got = token_scan.count_document_tokens(spark.createDataFrame(files, "path string, content binary"), 0, id_bytes=2, block_ids=block)
-    assert sorted(map(tuple, got.collect())) == [(0, 0, 2), (1, 3, 0), (2, 4, 3), (3, 8, 2)]
-    assert token_scan.count_document_tokens(spark.createDataFrame([], "path string, content binary"), 0).count() == 0
+    for name, ids in (("a", stream[:3]), ("b", stream[3:]), ("c", stream[:0])):
+        (tmp_path / name).write_bytes(ids.tobytes())
+    files = spark.read.format("binaryFile").load(str(tmp_path)).select("path", "length")
+    got = token_scan.count_document_tokens(files, 0, id_bytes=2, block_ids=block).collect()
+    assert sorted((r.document, r.start, r.n_tokens, r.path and r.path[-1], r.place) for r in got) == [(0, 0, 2, "a", 0), (1, 3, 0, "b", 0), (2, 4, 3, "b", 1), (3, 8, 2, None, None)]
+    assert token_scan.count_document_tokens(files.limit(0), 0).count() == 0
+
+
+def test_flat_files_keep_documents_that_hold_the_end_of_text_string(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    docs, tokenizer = _docs(spark), Tokenizer.from_file(VOCABULARY)
+    separator = tokenizer.get_vocab_size()
+    written = token_scan.write_flat_tokens(docs.repartition(3), VOCABULARY, separator, str(tmp_path / "flat"))
+    files = spark.read.format("binaryFile").load(str(tmp_path / "flat")).select("path", "length")
+    got = token_scan.count_document_tokens(files, separator, block_ids=64).join(written, ["path", "place"]).select("doc_id", "n_tokens").collect()
+    want = [(r.doc_id, len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect()]
+    assert Counter(map(tuple, got)) == Counter(want)
 
 
 def test_mix_meets_targets_and_clamps_small_sources(spark):
@@ -195,6 +210,32 @@ def test_phone_numbers_as_written_within_a_country(spark):
     assert all(p not in t and shape(t) == shape(old) for p, (t, _), old in zip(phones, got, texts))
 
 
+def test_long_values_do_not_use_up_the_stack(spark):
+    # Made-up texts, each with one group repeated thousands of times.
+    texts = ["x@a" + ".b" * 4000, "Mr. Stone" + "-Stone" * 5000, "Mr. Stone " + "Stone " * 5000, "Mr. " * 5000 + "Stone", "Mr. " + "J. " * 5000 + "Stone", "Mr. " + "J." * 5000 + " Stone", "+1" + " 23" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert len(got) == len(texts) and "Stone" not in got[1] + got[2] and not got[0].startswith("x@a.b")
+
+
+def test_equal_values_in_other_spellings_scripts_and_genders(spark):
+    # Invented people, numbers and addresses.
+    texts = [
+        "Dr. Παπαδόπουλος", "Госпожа Иванова", "Господин Иванов", "+1 743 555 3824", "+1 (743) 555-3824", "Ada.Stone@Mail.example.com", "ada.stone@mail.example.com",
+        "Mrs. STONE", "Mrs. Stone", "4539 1488 0343 6467", "4539148803436467",
+    ]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, replaced string")
+    rows = surrogates.replace_personal_data(docs, "key", count_as=None).orderBy("doc_id").collect()
+    got = [r.text for r in rows]
+    assert {r.replaced for r in rows} == {"own"} and not set(got) & set(texts)
+    assert re.fullmatch(r"Dr\. [Α-ώ]+", got[0]) and re.fullmatch(r"Госпожа [А-я]+а", got[1]) and re.fullmatch(r"Господин [А-я]+[вн]", got[2])
+    digits = lambda t: re.sub(r"\D", "", t)
+    assert digits(got[3]) == digits(got[4]) and got[4].startswith("+1 (") and got[5].lower() == got[6] and got[5][0].isupper()
+    assert got[7] == got[8].replace("Mrs. ", "mrs. ").upper().replace("MRS. ", "Mrs. ") and digits(got[9]) == got[10]
+    others = [r.text for r in surrogates.replace_personal_data(docs, "another key").orderBy("doc_id").collect()]
+    assert not set(got) & set(others)
+
+
 def test_many_names_share_no_surrogate(spark):
     values = spark.range(500).select(F.lit("family").alias("kind"), F.concat(F.lit("Name"), "id").alias("value"))
     drawn = surrogates.draw_surrogates(values, "key").collect()
