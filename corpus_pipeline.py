@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.llm.jobs import packed_pieces, ranked_weights, table, toxicity_labels
+from panelfit.llm.jobs import ranked_weights, surrogate_key, table, toxicity_labels, vocabulary
 from panelfit.llm.mixing import measured, mixed_documents, mixing_plan
+from panelfit.llm.packing import pack
 from panelfit.llm.simhash import without_near_duplicates
 from panelfit.llm.surrogates import replace_personal_data
 from panelfit.llm.toxicity import without_toxic
@@ -33,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _with_length(replace_personal_data(docs, key="documents").select(*docs.columns))
+    return _with_length(replace_personal_data(docs, surrogate_key(), count_as=None))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packed_pieces(docs)
+    """The token ids of the mix, in pieces; each row of the mix is a document of its own."""
+    return pack(docs, vocabulary(), end_id=1)
 
 
 STAGES = [
@@ -55,7 +57,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; returns the packed pieces."""
+    """Apply all stages to the table ``documents``; returns the packed pieces with their token ids.
+
+    Null and empty texts are documents of no words.  Repeated rows are near copies: one stays.
+    An empty table gives no rows."""
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
