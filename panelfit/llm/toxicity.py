@@ -94,10 +94,11 @@ class BlockMaxIndex:
 
     def _posted(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What a text's rarer words add to the cosine of each example."""
-        runs = [(slice(a, b), w) for a, b, w in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist(), weights.tolist()) if a < b]
-        if not runs:
-            return np.zeros(self.places)
-        return np.bincount(np.concatenate([self.posted[run] for run, _ in runs]), np.concatenate([w * self.weights[run] for run, w in runs]), self.places)
+        first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        ends = sizes.cumsum()
+        # The postings of all words in a row.
+        at = np.arange(ends[-1] if len(ends) else 0) + (first - ends + sizes).repeat(sizes)
+        return np.bincount(self.posted[at], weights.astype(np.float64).repeat(sizes) * self.weights[at], self.places)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
