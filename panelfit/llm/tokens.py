@@ -25,6 +25,10 @@ MOST_PIECES = 1_000_000
 TEXT_RUN = 4_000_000
 
 
+class _SpaceBeforeSpace(Exception):
+    """A text has a space that no visible character follows, so it can't be cut at every space."""
+
+
 class _Pieces(dict):
     """Ids of the pieces met lately, by piece; new ones are encoded when first asked for."""
 
@@ -55,7 +59,6 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.uneven = re.compile(r" (?:\s|$)")
         self.cut = re.compile(r"(?= \S)")
         # Plain prose pieces: Latin letters, digits, ASCII marks but the apostrophe, and single line breaks.
         letters, marks = "A-Za-zÀ-ÖØ-öø-ÿ", re.escape("".join(c for c in string.punctuation if c != "'"))
@@ -68,7 +71,7 @@ class TextEncoder:
         self.word = re.compile(rf"( [{letters}]+)([{marks}]+)?")
         self.id_bytes = [i.tobytes() for i in np.arange(self.tokenizer.get_vocab_size(), dtype="<u4")]
         # Words after a space, by the word alone, and other pieces, by the whole piece.
-        self.words = _Pieces(lambda word: self._ids(" " + word))
+        self.words = _Pieces(self._word_ids)
         self.others = _Pieces(self._ids)
         # Marks and line breaks between words: few, and met all the time.
         self.marks = _Pieces(self._merged)
@@ -89,6 +92,11 @@ class TextEncoder:
             return b"".join([self._merged(u) if u[-1].isalnum() else self.marks[u] for u in self.units.findall(text)])
         return self._whole(text)
 
+    def _word_ids(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise _SpaceBeforeSpace
+        return self._ids(" " + word)
+
     def _whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -97,10 +105,11 @@ class TextEncoder:
             return self._whole(text)
         for kept in (self.words, self.others, self.marks):
             kept.forget(MOST_PIECES)
-        if self.uneven.search(text):
-            return b"".join(map(self.others.__getitem__, self.cut.split(text)))
         first, *rest = text.split(" ")
-        return b"".join([self.others[first], *map(self.words.__getitem__, rest)])
+        try:
+            return b"".join([self.others[first], *map(self.words.__getitem__, rest)])
+        except _SpaceBeforeSpace:
+            return b"".join(map(self.others.__getitem__, self.cut.split(text)))
 
 
 def encoded_texts(path: str, texts: list[str | None], end_id: int | None) -> Iterator[tuple[int, list[bytes]]]:
