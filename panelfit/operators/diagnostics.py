@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelfit.session import ship_package_code
+
 
 def _nonfinite(value) -> F.Column:
     v = F.col(value)
@@ -56,6 +62,57 @@ def chain_rhat(draws: DataFrame) -> DataFrame:
     return agg.select(*keys, F.col("_m").cast("int").alias("chains"), F.when(ok, rhat).alias("rhat"))
 
 
+def independent_draws(chains: np.ndarray) -> float:
+    """How many independent draws autocorrelated chains (a row each) are worth.
+
+    Autocorrelations of all lags come from one Fourier transform; they are added
+    in pairs while a pair's sum is positive, and never let rise again."""
+    m, n = chains.shape
+    means = chains.mean(axis=1)
+    spectrum = np.fft.rfft(chains - means[:, None], 2 * n)
+    covariance = np.fft.irfft(np.abs(spectrum) ** 2, 2 * n)[:, :n].mean(axis=0) / n
+    total = covariance[0] + (means.var(ddof=1) if m > 1 else 0.0)
+    correlation = 1 - (covariance[0] * n / (n - 1) - covariance) / total
+    correlation[0] = 1
+    pairs = correlation[: n // 2 * 2].reshape(-1, 2).sum(axis=1)
+    ended = np.flatnonzero(pairs <= 0)
+    pairs = np.minimum.accumulate(pairs[: ended[0] if len(ended) else None])
+    return m * n / max(2 * pairs.sum() - 1, 1 / math.log10(m * n))
+
+
+def effective_draws(draws: DataFrame) -> DataFrame:
+    """Per parameter of each fit: its chains and draws, the independent draws they
+    are worth, and the standard error of their mean.
+
+    Both are NULL where chains differ in length or have fewer than 4 draws, where
+    all draws are equal, and where any is missing, NaN or infinite.  A row holds
+    one parameter's draws, whose number the sampler sets."""
+    ship_package_code()
+    keys = ["thg_category", "stem", "name"]
+
+    @F.pandas_udf("double")
+    def worth(chains: pd.Series) -> pd.Series:
+        return pd.Series([None if c is None else independent_draws(np.stack(c)) for c in chains], dtype="float64")
+
+    bad = F.col("value").isNull() | _nonfinite("value")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("draw", "value"))), lambda d: d["value"])
+    chains = draws.groupBy(*keys, "chain").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(bad).alias("_bad"), F.min("value").alias("_min"), F.max("value").alias("_max"), in_order.alias("_values")
+    )
+    fits = chains.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("chains"), F.sum("_n").alias("draws"),
+        (~F.max("_bad") & (F.min("_n") == F.max("_n")) & (F.min("_n") >= 4) & (F.min("_min") < F.max("_max"))).alias("_ok"),
+        F.transform(F.array_sort(F.collect_list(F.struct("chain", "_values"))), lambda c: c["_values"]).alias("_chains"),
+    )
+    fits = fits.withColumn("effective", worth(F.when(F.col("_ok"), F.col("_chains"))))
+    values = F.flatten("_chains")
+    mean = F.aggregate(values, F.lit(0.0), lambda a, v: a + v) / F.col("draws")
+    fits = fits.withColumn("_mean", mean)
+    squares = F.aggregate(values, F.lit(0.0), lambda a, v: a + (v - F.col("_mean")) * (v - F.col("_mean")))
+    error = F.when(F.col("effective").isNotNull(), F.sqrt(squares / (F.col("draws") - 1) / F.col("effective")))
+    return fits.select(*keys, "chains", "draws", "effective", error.alias("error"))
+
+
 def credible_growth_brands(brand_summary: DataFrame, brands: DataFrame, parameter: str = "brand_growth") -> DataFrame:
     """Brands whose growth parameter is credibly positive (low quantile > 0),
     ranked within each category by mean (descending, ties by brand id), with

@@ -163,22 +163,30 @@ def validate_obs(obs: DataFrame, upcs: DataFrame, brands: DataFrame) -> DataFram
     return checked.select(*[F.col(c) for c in obs.columns], "copies", reason.alias("reason"))
 
 
-def settle_observations(obs: DataFrame, stores: DataFrame) -> DataFrame:
-    """The current observation of each product, store and week.
+def current_observations(obs: DataFrame, stores: DataFrame) -> DataFrame:
+    """The observation of each product, store and week that was loaded last
+    (ties: the largest ``obs_id``), and ``versions``, how many competed.
 
-    Loads and restatements of the same week compete: the one loaded last stays
-    (ties: the largest ``obs_id``), its values as they are, even missing or
-    negative ones.  ``versions`` counts the competing observations and ``run``
-    numbers the series' unbroken stretches of weeks.  Observations that
-    ``stores`` does not list are totals over all stores; they have a NULL
-    store and form a series of their own.  Copies of an ``obs_id`` count once.
-    """
+    Observations that ``stores`` does not list have a NULL store.  Copies of an
+    ``obs_id`` count once."""
     series, values = ["upc_id", "store_id"], [c for c in obs.columns if c not in ("upc_id", "t")]
     # Both steps shuffle by obs_id, so copies and stores meet in one exchange.
     placed = obs.dropDuplicates(["obs_id"]).join(stores.select("obs_id", "store_id"), "obs_id", "left")
     newest = F.max_by(F.struct(*values), F.struct("loaded_at", "obs_id"))
     weeks = placed.groupBy(*series, "t").agg(newest.alias("_row"), F.count(F.lit(1)).cast("int").alias("versions"))
-    by_week = Window.partitionBy(*series).orderBy("t")
+    return weeks.select(*series, "t", *[F.col("_row")[c].alias(c) for c in values], "versions")
+
+
+def settle_observations(obs: DataFrame, stores: DataFrame) -> DataFrame:
+    """The current observation of each product, store and week.
+
+    Loads and restatements of the same week compete: the one loaded last stays,
+    its values as they are, even missing or negative ones.  ``run`` numbers the
+    series' unbroken stretches of weeks.  Observations without a store are totals
+    over all stores and form a series of their own.
+    """
+    weeks = current_observations(obs, stores)
+    by_week = Window.partitionBy("upc_id", "store_id").orderBy("t")
     weeks = weeks.withColumn("_new", F.when(F.lag("t").over(by_week) == F.col("t") - 1, 0).otherwise(1))
     run = F.sum("_new").over(by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return weeks.select(*series, "t", *[F.col("_row")[c].alias(c) for c in values], "versions", run.cast("int").alias("run"))
+    return weeks.withColumn("run", run.cast("int")).drop("_new")

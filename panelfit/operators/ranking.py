@@ -10,6 +10,7 @@ helpers here bound every task by a constant instead:
   over the blocks themselves.  No window partition holds more than one block.
 * :func:`global_position` numbers a whole table in a given order from a range
   partitioning plus one offset per partition.
+* :func:`weight_below` does the same for sums of a weight.
 * :func:`expand_copies` turns a (row, count) pair back into ``count`` rows,
   splitting very large counts across tasks.
 """
@@ -99,6 +100,21 @@ def global_position(df: DataFrame, order_cols, out: str = "position") -> DataFra
     )
 
 
+def weight_below(df: DataFrame, order_col: str, weight: str, out: str = "below") -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over all rows of the table with a smaller
+    ``order_col``, which must be unique.
+
+    Rows are summed inside their range of values, and one row per range carries
+    the sum of the ranges before it."""
+    ranged = cut_lineage(df.repartitionByRange(order_col).withColumn("_pf_part", F.spark_partition_id()))
+    in_part = Window.partitionBy("_pf_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_pf_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_pf_part").agg(F.sum(weight).alias("_pf_w"))
+    offsets = totals.select("_pf_part", F.coalesce(F.sum("_pf_w").over(earlier), F.lit(0.0)).alias("_pf_off"))
+    summed = ranged.withColumn("_pf_in", F.coalesce(F.sum(weight).over(in_part), F.lit(0.0))).join(F.broadcast(offsets), "_pf_part")
+    return summed.select(*df.columns, (F.col("_pf_in") + F.col("_pf_off")).alias(out))
+
+
 def expand_copies(df: DataFrame, count_col: str, out: str = "copy", chunk: int = 1 << 16) -> DataFrame:
     """Emit each row ``count_col`` times with ``out`` = 0 .. count - 1.
 

@@ -415,3 +415,8 @@ FROM rhats GROUP BY thg_category, stem
 def fit_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fit, the worst R-hat and the share of parameters above 1.1."""
     return diag.fit_convergence(chain_rhat(spark, tables_dir))
+
+
+def effective_draws(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How precise each posterior mean is: the independent draws behind it and its standard error."""
+    return diag.effective_draws(_draws(spark, tables_dir))
