@@ -25,6 +25,10 @@ from panelfit.session import cut_lineage, ship_package_code
 SEASONS = 52
 #: Shared coefficients: the seasons, then the effects of price and distribution.
 SHARED = SEASONS + 2
+#: Sums of products are kept for growth, the shared coefficients and ln(units), in this order:
+#: the upper triangle of a symmetric matrix, row by row, so growth's own row comes first.
+SIZE = SHARED + 2
+UPPER = np.triu_indices(SIZE)
 
 
 def _week_cells(rows: DataFrame) -> DataFrame:
@@ -43,19 +47,25 @@ def _week_cells(rows: DataFrame) -> DataFrame:
 
 
 def _product_sums(weeks: pd.DataFrame) -> np.ndarray:
-    """The centred sums of products of (seasons, price, distribution, growth, units) over one product."""
+    """The centred sums of products over one product's rows."""
     n, season = weeks["n"].to_numpy(), (weeks["t"].to_numpy() - 1) % SEASONS
-    values = np.zeros((len(weeks), SHARED + 2))
-    values[np.arange(len(weeks)), season] = 1
-    values[:, SEASONS:] = weeks[["p", "a", "x", "y"]]
+    values = np.zeros((len(weeks), SIZE))
+    values[np.arange(len(weeks)), 1 + season] = 1
+    values[:, 0], values[:, SEASONS + 1 :] = weeks["x"], weeks[["p", "a", "y"]]
     values -= n @ values / n.sum()
     sums = (values * n[:, None]).T @ values
     # What differs between the rows of one week.
-    p, a, y = SEASONS, SEASONS + 1, SHARED + 1
-    for name, (i, j) in {"pp": (p, p), "pa": (p, a), "aa": (a, a), "py": (p, y), "ay": (a, y)}.items():
-        sums[i, j] += weeks[name].sum()
-        sums[j, i] = sums[i, j]
-    return sums
+    p, a, y = range(SEASONS + 1, SIZE)
+    for name, place in {"pp": (p, p), "pa": (p, a), "aa": (a, a), "py": (p, y), "ay": (a, y)}.items():
+        sums[place] += weeks[name].sum()
+    return sums[UPPER]
+
+
+def _whole(sums: np.ndarray) -> np.ndarray:
+    """The symmetric matrix of an upper triangle."""
+    matrix = np.zeros((SIZE, SIZE))
+    matrix[UPPER] = sums
+    return matrix + np.triu(matrix, 1).T
 
 
 def _added(sums: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,7 +82,7 @@ def organic_growth(rows: DataFrame) -> DataFrame:
 
     def of_product(weeks: pd.DataFrame) -> pd.DataFrame:
         first = weeks.iloc[0]
-        return pd.DataFrame({"thg_category": [first["thg_category"]], "brand_id": [first["brand_id"]], "sums": [_product_sums(weeks.sort_values("t")).ravel()]})
+        return pd.DataFrame({"thg_category": [first["thg_category"]], "brand_id": [first["brand_id"]], "sums": [_product_sums(weeks.sort_values("t"))]})
 
     products = _week_cells(rows).groupBy(*FIT, "upc_id").applyInPandas(of_product, f"{keys}, sums array<double>")
     brands = cut_lineage(_added(products, list(FIT)))
@@ -81,25 +91,24 @@ def organic_growth(rows: DataFrame) -> DataFrame:
         for batch in batches:
             left = []
             for flat in batch["sums"]:
-                sums = np.reshape(flat, (SHARED + 2, SHARED + 2))
-                own = sums[SHARED]
-                left.append((sums - np.outer(own, own) / (own[SHARED] + 1)).ravel())
+                own = flat[:SIZE]
+                left.append(flat - np.outer(own, own)[UPPER] / (own[0] + 1))
             yield pd.DataFrame({"thg_category": batch["thg_category"], "sums": left})
 
     def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for flat in batch["sums"]:
-                sums = np.reshape(flat, (SHARED + 2, SHARED + 2))
-                found.append(np.linalg.solve(sums[:SHARED, :SHARED] + np.eye(SHARED), sums[:SHARED, -1]))
+                sums = _whole(flat)[1:-1, 1:]
+                found.append(np.linalg.solve(sums[:, :-1] + np.eye(SHARED), sums[:, -1]))
             yield pd.DataFrame({"thg_category": batch["thg_category"], "shared": found})
 
     categories = _added(brands.mapInPandas(without_growth, "thg_category string, sums array<double>"), ["thg_category"])
     shared = categories.mapInPandas(solve, "thg_category string, shared array<double>")
-    # The brand's own row of sums: its growth against the shared coefficients, itself and units.
-    own = F.slice("sums", SHARED * (SHARED + 2) + 1, SHARED + 2)
-    explained = F.aggregate(F.zip_with(F.slice("own", 1, SHARED), "shared", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    growth = (F.element_at("own", SHARED + 2) - explained) / (F.element_at("own", SHARED + 1) + 1)
+    # The brand's growth against itself, the shared coefficients and ln(units).
+    own = F.slice("sums", 1, SIZE)
+    explained = F.aggregate(F.zip_with(F.slice("own", 2, SHARED), "shared", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    growth = (F.element_at("own", SIZE) - explained) / (F.element_at("own", 1) + 1)
     return brands.withColumn("own", own).join(shared, "thg_category").select(
         *FIT, growth.alias("growth"), F.element_at("shared", SEASONS + 1).alias("price_effect"), F.element_at("shared", SEASONS + 2).alias("distribution_effect")
     )
