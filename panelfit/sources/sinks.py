@@ -143,7 +143,8 @@ def read_latest(spark: SparkSession, path: str, parts, schema: T.StructType | No
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
     stored = reader.parquet(path)
     newest = stored.groupBy(*parts).agg(F.max("version").alias("version"))
-    return stored.join(newest, [*parts, "version"], "left_semi").drop("version")
+    # One row per part, sent to the rows: shuffled by their part, all rows of a part would meet in one task.
+    return stored.join(F.broadcast(newest), [*parts, "version"], "left_semi").drop("version")
 
 
 def write_pooled_draws(draws: DataFrame, path: str) -> str:

@@ -15,7 +15,7 @@ from panelfit.plans.pipeline import run_fit, run_summarize
 from panelfit.schemas import OBS_SCHEMA
 from panelfit.sources.sinks import read_summary_table, write_rdump_files, write_version
 from panelfit.streaming import validate
-from panelfit.streaming.common import read_table_stream
+from panelfit.streaming.common import read_batches, read_table_stream, write_batch
 from tests.test_fitting_and_streams import _inputs
 
 
@@ -60,6 +60,22 @@ def test_versions_with_other_columns_read_back_whole(spark, tmp_path):
     assert sorted((r.thg_category, r.growth, r.share) for r in read_summary_table(spark, path).collect()) == [("A", 1.0, None), ("B", 2.0, 3.0)]
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as planned for tables too large to send to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_path, no_small_tables):
+    path = str(tmp_path / "table")
+    write_batch(spark.range(800).repartition(8), 0, path)
+    write_batch(spark.range(800).repartition(8), 0, path)
+    rows = read_batches(spark, path)
+    assert rows.count() == 800 and rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_late_and_repeated_observations_are_validated_once(spark, tmp_path):
     def row(obs_id, day, dollars=5.0):
         values = {"obs_id": obs_id, "upc_id": 10, "t": 1, "dollars": dollars, "units": 1.0, "acv": 1.0, "avgunitprice": 1.0, "loaded_at": datetime.datetime(2024, 3, day)}
