@@ -113,6 +113,11 @@ def test_longest_run_edges(spark, rows, kept):
     assert got == kept
 
 
+def test_rows_are_dealt_by_week_before_they_are_combined(spark):
+    plan = keep_longest_run(_series(spark, [(1, 1), (2, 2)]))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
 def test_label_runs_example(spark):
     rows = [(1, 1), (2, 2), (3, 2), (4, 3), (5, 5)]
     got = {r.obs_id: r.run for r in label_runs(_series(spark, rows)).collect()}
