@@ -7,7 +7,7 @@ effect x ln(acv), by least squares with unit penalties on all but the levels.
 The levels drop out by centring each product.  Growths of different brands
 never meet in a row, so each brand can be solved for its own growth, which leaves
 a system of the 54 shared coefficients whose parts add up over brands.
-No step therefore holds more than one product's weeks or one such system.
+No step therefore holds more than a batch of products' weeks and one such system per category.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ SHARED = SEASONS + 2
 #: the upper triangle of a symmetric matrix, row by row, so growth's own row comes first.
 SIZE = SHARED + 2
 UPPER = np.triu_indices(SIZE)
+PRODUCT = [*FIT, "upc_id"]
 
 
 def _week_cells(rows: DataFrame) -> DataFrame:
@@ -46,19 +47,51 @@ def _week_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def _product_sums(weeks: pd.DataFrame) -> np.ndarray:
-    """The centred sums of products over one product's rows."""
+def _starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """The places where another group of sorted ``rows`` begins."""
+    new = np.arange(len(rows)) == 0
+    for key in keys:
+        values = rows[key].to_numpy()
+        missing = pd.isna(values)
+        new[1:] |= (values[1:] != values[:-1]) & ~(missing[1:] & missing[:-1])
+    return np.flatnonzero(new)
+
+
+def _fit_sums(weeks: pd.DataFrame) -> pd.DataFrame:
+    """Each fit's sums of products over the rows of whole products, centred by product."""
     n, season = weeks["n"].to_numpy(), (weeks["t"].to_numpy() - 1) % SEASONS
     values = np.zeros((len(weeks), SIZE))
     values[np.arange(len(weeks)), 1 + season] = 1
     values[:, 0], values[:, SEASONS + 1 :] = weeks["x"], weeks[["p", "a", "y"]]
-    values -= n @ values / n.sum()
-    sums = (values * n[:, None]).T @ values
+    products = _starts(weeks, PRODUCT)
+    means = np.add.reduceat(values * n[:, None], products) / np.add.reduceat(n, products)[:, None]
+    values -= np.repeat(means, np.diff(products, append=len(weeks)), axis=0)
     # What differs between the rows of one week.
     p, a, y = range(SEASONS + 1, SIZE)
-    for name, place in {"pp": (p, p), "pa": (p, a), "aa": (a, a), "py": (p, y), "ay": (a, y)}.items():
-        sums[place] += weeks[name].sum()
-    return sums[UPPER]
+    places = {"pp": (p, p), "pa": (p, a), "aa": (a, a), "py": (p, y), "ay": (a, y)}
+    fits = _starts(weeks, list(FIT))
+    within = np.add.reduceat(weeks[list(places)].to_numpy(), fits)
+    found = []
+    for first, end, more in zip(fits, [*fits[1:], len(weeks)], within):
+        sums = (values[first:end] * n[first:end, None]).T @ values[first:end]
+        for place, value in zip(places.values(), more):
+            sums[place] += value
+        found.append(sums[UPPER])
+    return weeks.iloc[fits][list(FIT)].assign(sums=found)
+
+
+def _sums_of_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """:func:`_fit_sums` of sorted rows, a product at the end of a batch waiting for its other weeks."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            last = _starts(rows, PRODUCT)[-1]
+            rest = rows.iloc[last:]
+            if last:
+                yield _fit_sums(rows.iloc[:last])
+    if rest is not None:
+        yield _fit_sums(rest)
 
 
 def _whole(sums: np.ndarray) -> np.ndarray:
@@ -80,20 +113,17 @@ def organic_growth(rows: DataFrame) -> DataFrame:
     ship_package_code()
     keys = "thg_category string, brand_id long"
 
-    def of_product(weeks: pd.DataFrame) -> pd.DataFrame:
-        first = weeks.iloc[0]
-        return pd.DataFrame({"thg_category": [first["thg_category"]], "brand_id": [first["brand_id"]], "sums": [_product_sums(weeks.sort_values("t"))]})
-
-    products = _week_cells(rows).groupBy(*FIT, "upc_id").applyInPandas(of_product, f"{keys}, sums array<double>")
-    brands = cut_lineage(_added(products, list(FIT)))
+    # Sorted by fit, the products of one are next to each other, and a large fit still spans several tasks.
+    weeks = _week_cells(rows).repartitionByRange(*PRODUCT).sortWithinPartitions(*PRODUCT)
+    brands = cut_lineage(_added(weeks.mapInPandas(_sums_of_batches, f"{keys}, sums array<double>"), list(FIT)))
 
     def without_growth(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left = {}
         for batch in batches:
-            left = []
-            for flat in batch["sums"]:
+            for category, flat in zip(batch["thg_category"], batch["sums"]):
                 own = flat[:SIZE]
-                left.append(flat - np.outer(own, own)[UPPER] / (own[0] + 1))
-            yield pd.DataFrame({"thg_category": batch["thg_category"], "sums": left})
+                left[category] = left.get(category, 0) + flat - np.outer(own, own)[UPPER] / (own[0] + 1)
+        yield pd.DataFrame({"thg_category": list(left), "sums": list(left.values())})
 
     def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

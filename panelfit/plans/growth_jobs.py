@@ -157,4 +157,4 @@ def growth_league(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def organic_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's yearly growth net of price, distribution and the seasons of its category."""
-    return joint_growth(add_time_since_start(stages_from_folder(spark, tables_dir, ALL_CATEGORY_RULES).final))
+    return joint_growth(add_time_since_start(stages_from_folder(spark, tables_dir, ALL_CATEGORY_RULES, store=True).final))

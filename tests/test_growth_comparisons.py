@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelfit.operators.diagnostics import effective_draws
 from panelfit.operators.growth import growth_drivers, growth_league
-from panelfit.operators.organic import organic_growth
+from panelfit.operators.organic import _sums_of_batches, organic_growth
 from panelfit.operators.ranking import weight_below
 
 NAN = float("nan")
@@ -98,3 +99,16 @@ def test_organic_growth_equals_one_dense_system(spark):
         solved = np.linalg.lstsq(x.T @ x + penalty, x.T @ np.log([r[6] for r in own]), rcond=None)[0]
         for r in (r for r in got if r.thg_category == category):
             np.testing.assert_allclose([r.growth, r.price_effect, r.distribution_effect], [solved[72 + r.brand_id], *solved[77:]], atol=1e-9)
+
+
+def test_products_of_a_fit_are_summed_together_however_batches_are_cut():
+    rng = np.random.default_rng(7)
+    keys = [("TEA", b, u, t) for b, u in [(1, 1), (1, 2), (2, 2), (None, 3), (None, 4)] for t in range(1, 7)]
+    weeks = pd.DataFrame(keys, columns=["thg_category", "brand_id", "upc_id", "t"]).assign(n=1.0, **{c: rng.normal(size=len(keys)) for c in ("x", "p", "a", "y", "pp", "pa", "aa", "py", "ay")})
+    [whole, last] = _sums_of_batches([weeks])
+    assert [len(whole), len(last)] == [3, 1]
+    want = np.sum([*whole["sums"], *last["sums"]], axis=0)
+    for size in (1, 4, 11):
+        parts = pd.concat(_sums_of_batches(weeks.iloc[i : i + size] for i in range(0, len(weeks), size)))
+        np.testing.assert_allclose(np.sum(list(parts["sums"]), axis=0), want, atol=1e-9)
+        assert set(parts["brand_id"].dropna()) == {1, 2}
