@@ -3,9 +3,9 @@
 ``fit_groups`` runs a user's model once per (fit, chain): the chains are
 dealt to an explicit number of partitions, those of the largest fits first and each to
 another partition, and handed to ``mapInPandas``, where the
-model gets one fit's vectors as NumPy arrays.  The result is long-form draws
-plus one status row per chain; a model exception becomes a ``failed`` status
-instead of failing the job.  ``fit_with_retries`` re-runs, on a new seed,
+model gets one fit's vectors as NumPy arrays.  The result is one row per chain and
+parameter element with all its draws, plus one status row per chain; a model exception
+becomes a ``failed`` status instead of failing the job.  ``fit_with_retries`` re-runs, on a new seed,
 every fit that has a chain that did not finish, discarding all its chains.
 """
 
@@ -28,6 +28,7 @@ from panelfit.functions.names import named_stem, path_parts
 from panelfit.operators.ranking import global_position
 from panelfit.operators.runs import attempt_seed
 from panelfit.session import cut_lineage, ship_package_code
+from panelfit.sources.sinks import single_draws
 
 FIT_KEYS = ("thg_category", "stem")
 
@@ -39,9 +40,8 @@ FIT_OUTPUT_SCHEMA = T.StructType(
         T.StructField("chain", T.IntegerType()),
         T.StructField("attempt", T.IntegerType()),
         T.StructField("seed", T.LongType()),
-        T.StructField("draw", T.IntegerType()),
         T.StructField("name", T.StringType()),
-        T.StructField("value", T.DoubleType()),
+        T.StructField("value", T.ArrayType(T.DoubleType())),
         T.StructField("position", T.IntegerType()),
         T.StructField("status", T.StringType()),
         T.StructField("elapsed", T.DoubleType()),
@@ -49,6 +49,9 @@ FIT_OUTPUT_SCHEMA = T.StructType(
     ]
 )
 
+#: Draws that a task collects before it hands them on, and up to how many fits per task have their chains spread.
+DRAWS_HELD, SPLIT_FITS = 1 << 20, 4
+
 MODEL_ARRAYS = ("t", "time_since_start", "dollars", "units", "acv", "obs_id", "upc_id", "avgunitprice", "upc_in_brand", "obs_per_upc")
 
 
@@ -124,28 +127,22 @@ def chain_rng(seed: int, attempt: int, category: str, stem: str, chain: int) ->
     return np.random.default_rng(int.from_bytes(digest, "little"))
 
 
-def _flatten(draws: dict, num_samples: int) -> pd.DataFrame:
-    """Long (draw, name, value, position) frame from a mapping name -> array shaped
+def _elements(draws: dict, num_samples: int) -> list[tuple[str, int, np.ndarray]]:
+    """(name, position, draws) of every element of a mapping name -> array shaped
     (num_samples,) or (num_samples, k); element i of a vector is ``name.i``, and
     ``position`` its place among all elements, from 0."""
-    labels, columns = [], [np.zeros((num_samples, 0))]
+    elements = []
     for name, arr in draws.items():
         a = np.asarray(arr, dtype="float64")
         if a.ndim not in (1, 2) or len(a) != num_samples:
             raise ValueError(f"parameter {name} has shape {a.shape}; {num_samples} draws were asked for")
-        labels += [name] if a.ndim == 1 else [f"{name}.{i + 1}" for i in range(a.shape[1])]
-        columns.append(a.reshape(num_samples, -1))
-    k = len(labels)
-    return pd.DataFrame({
-        "draw": np.repeat(np.arange(1, num_samples + 1, dtype=np.int32), k),
-        "name": np.tile(np.array(labels, dtype=object), num_samples),
-        "value": np.concatenate(columns, axis=1).reshape(-1),
-        "position": np.tile(np.arange(k, dtype=np.int32), num_samples),
-    })
+        elements += [(name, a)] if a.ndim == 1 else [(f"{name}.{i + 1}", a[:, i]) for i in range(a.shape[1])]
+    return [(name, position, a) for position, (name, a) in enumerate(elements)]
 
 
 def _model_data(row) -> dict:
-    data = {k: (np.asarray(row[k]) if row[k] is not None else None) for k in MODEL_ARRAYS}
+    # Copies, as a model may change them and the fit's next chain reads the same row.
+    data = {k: (np.array(row[k]) if row[k] is not None else None) for k in MODEL_ARRAYS}
     n_obs = int(row["N_obs"]) if row["N_obs"] is not None else 0
     data["brand_id"] = np.full(n_obs, row["brand_id"])
     data["fit_brand_id"] = None if pd.isna(row["brand_id"]) else int(row["brand_id"])
@@ -157,29 +154,36 @@ def _model_data(row) -> dict:
 def _chain_runner(fit_fn: Callable, num_samples: int, num_warmup: int, options: dict):
     columns = [f.name for f in FIT_OUTPUT_SCHEMA.fields]
 
+    def run_chain(row: dict, chain: int) -> list[tuple]:
+        """The rows of one chain, in the order of ``columns``."""
+        attempt, seed = int(row["attempt"]), int(row["seed"])
+        keys = (row["thg_category"], row["stem"], row["brand_id"], chain, attempt, seed)
+        start = time.perf_counter()
+        status, error, elements = "finished", None, []
+        try:
+            rng = chain_rng(seed, attempt, row["thg_category"], row["stem"], chain)
+            draws = fit_fn(_model_data(row), rng, num_samples, num_warmup, chain=chain, attempt=attempt, seed=seed, **options)
+            elements = _elements(draws, num_samples)
+        except Exception:
+            status, error = "failed", traceback.format_exc()
+        elapsed = time.perf_counter() - start
+        rows = [(*keys, name, values, position, None, None, None) for name, position, values in elements]
+        return [*rows, (*keys, None, None, None, status, elapsed, error)]
+
     def run(batches):
+        made, held = [], 0
         for pdf in batches:
             for row in pdf.to_dict("records"):
-                keys = {
-                    "thg_category": row["thg_category"], "stem": row["stem"], "brand_id": row["brand_id"],
-                    "chain": int(row["chain"]), "attempt": int(row["attempt"]), "seed": int(row["seed"]),
-                }
-                start = time.perf_counter()
-                status, error = "finished", None
-                try:
-                    rng = chain_rng(keys["seed"], keys["attempt"], keys["thg_category"], keys["stem"], keys["chain"])
-                    draws = fit_fn(
-                        _model_data(row), rng, num_samples, num_warmup,
-                        chain=keys["chain"], attempt=keys["attempt"], seed=keys["seed"], **options,
-                    )
-                    frame = _flatten(draws, num_samples)
-                except Exception:
-                    status, error, frame = "failed", traceback.format_exc(), None
-                elapsed = time.perf_counter() - start
-                # A chain's draws leave the worker before the next chain starts.
-                if frame is not None and len(frame):
-                    yield frame.assign(**keys, status=None, elapsed=np.nan, error=None)[columns]
-                yield pd.DataFrame([keys]).assign(draw=pd.NA, name=None, value=np.nan, position=pd.NA, status=status, elapsed=elapsed, error=error)[columns]
+                for chain in row["chains"]:
+                    rows = run_chain(row, int(chain))
+                    made += rows
+                    held += len(rows) * num_samples
+                    # Many small chains leave the worker together, a large one before the next starts.
+                    if held >= DRAWS_HELD:
+                        yield pd.DataFrame(made, columns=columns)
+                        made, held = [], 0
+        if made:
+            yield pd.DataFrame(made, columns=columns)
 
     return run
 
@@ -196,7 +200,8 @@ def fit_groups(
     **options,
 ) -> DataFrame:
     """Run ``fit_fn`` on every (fit, chain) of ``inputs`` (parsed model
-    inputs).  Returns draw rows (``name`` set) and one status row per chain
+    inputs).  Returns one row per chain and parameter element (``name`` set, its draws in
+    ``value``), which :func:`draws_of` turns into single draws, and one status row per chain
     (``status`` set: 'finished' or 'failed', with elapsed seconds and error).
 
     ``fit_fn(data, rng, num_samples, num_warmup, chain=, attempt=, seed=, **options)``
@@ -205,11 +210,14 @@ def fit_groups(
 
     Chains are dealt by the size of their fit: of the largest ones, as many as there are
     ``partitions``, no two share a task, and each task starts with its largest.
+    Where there are many more fits than tasks, the small ones stay whole: their chains run
+    in one task, which gets their data once.
     """
     ship_package_code()
     n_parts = partitions or max(inputs.sparkSession.sparkContext.defaultParallelism * 4, 1)
     ranked = global_position(inputs, [F.desc_nulls_last("N_obs"), *FIT_KEYS], "_rank")
-    place = (F.col("_rank") - 1) * n_chains + F.col("chain") - 1
+    chains = F.sequence(F.lit(1), F.lit(n_chains))
+    split = F.col("_rank") <= SPLIT_FITS * n_parts
     tasks = ranked.select(
         "_rank",
         *FIT_KEYS,
@@ -217,17 +225,25 @@ def fit_groups(
         "N_upc",
         "N_obs",
         *MODEL_ARRAYS,
-        F.explode(F.sequence(F.lit(1), F.lit(n_chains))).alias("chain"),
+        F.explode(F.when(split, F.transform(chains, lambda c: F.array(c))).otherwise(F.array(chains))).alias("chains"),
         F.lit(attempt).cast("int").alias("attempt"),
         F.lit(seed).cast("long").alias("seed"),
     )
-    tasks = tasks.repartitionById(n_parts, (place % n_parts).cast("int")).sortWithinPartitions("_rank", "chain").drop("_rank")
+    place = F.when(split, (F.col("_rank") - 1) * n_chains + F.get("chains", 0) - 1).otherwise(F.col("_rank") - 1)
+    tasks = tasks.repartitionById(n_parts, (place % n_parts).cast("int")).sortWithinPartitions("_rank", "chains").drop("_rank")
     return tasks.mapInPandas(_chain_runner(fit_fn, num_samples, num_warmup, options), FIT_OUTPUT_SCHEMA)
 
 
+def samples_of(result: DataFrame) -> DataFrame:
+    """The draws of a fit result, one row per chain and parameter element: ``draw`` and
+    ``value`` are arrays of all its draws."""
+    drawn = result.where(F.col("name").isNotNull()).withColumn("draw", F.sequence(F.lit(1), F.size("value")))
+    return drawn.select(*FIT_KEYS, "brand_id", "chain", "attempt", "draw", "name", "value", "position")
+
+
 def draws_of(result: DataFrame) -> DataFrame:
-    """The draw rows of a fit result."""
-    return result.where(F.col("name").isNotNull()).select(*FIT_KEYS, "brand_id", "chain", "attempt", "draw", "name", "value", "position")
+    """The draws of a fit result, one row each."""
+    return single_draws(samples_of(result))
 
 
 def runs_of(result: DataFrame) -> DataFrame:
@@ -245,7 +261,13 @@ def complete_fits(runs: DataFrame, n_chains: int = 8) -> DataFrame:
     return agg.where((F.col("_ok") == n_chains) & (F.col("_bad") == 0)).select(*FIT_KEYS)
 
 
-def fit_with_retries(
+def fit_with_retries(inputs: DataFrame, fit_fn: Callable, **options) -> tuple[DataFrame, DataFrame]:
+    """:func:`sample_with_retries` with one row per draw."""
+    samples, runs = sample_with_retries(inputs, fit_fn, **options)
+    return single_draws(samples), runs
+
+
+def sample_with_retries(
     inputs: DataFrame,
     fit_fn: Callable,
     max_attempts: int = 3,
@@ -259,8 +281,8 @@ def fit_with_retries(
     not finish, discarding all its chains, up to ``max_attempts`` attempts.
 
     ``start_attempts`` (fit keys, ``next_attempt``) lets fits resume at a
-    later attempt; the others start at 1.  Returns ``(draws, runs)``: draws
-    only of each fit's complete attempt, and the status rows of every attempt
+    later attempt; the others start at 1.  Returns ``(samples, runs)``: draws as
+    :func:`samples_of` has them, only of each fit's complete attempt, and the status rows of every attempt
     run.  Each attempt's result is written once to the shared checkpoint
     folder, so deriving draws and runs never samples twice and a lost
     executor does not rerun finished attempts.
@@ -283,15 +305,15 @@ def fit_with_retries(
         made = [pair for pairs in pool.map(inheritable_thread_target(inputs.sparkSession)(attempts), range(len(bounds) + 1)) for pair in pairs]
     if not made:
         empty = inputs.sparkSession.createDataFrame([], FIT_OUTPUT_SCHEMA)
-        return draws_of(empty), runs_of(empty)
-    draws, report = made[0]
-    for d, r in made[1:]:
-        draws, report = draws.unionByName(d), report.unionByName(r)
-    return draws, report
+        return samples_of(empty), runs_of(empty)
+    samples, report = made[0]
+    for s, r in made[1:]:
+        samples, report = samples.unionByName(s), report.unionByName(r)
+    return samples, report
 
 
 def _attempts(pending: DataFrame, fit_fn: Callable, max_attempts: int, n_chains: int, seed: int, options: dict) -> list[tuple[DataFrame, DataFrame]]:
-    """(draws of the fits it completed, status rows) of each attempt at the fits of one group."""
+    """(samples of the fits it completed, status rows) of each attempt at the fits of one group."""
     keys, made = list(FIT_KEYS), []
     for attempt in range(1, max_attempts + 1):
         due = pending.where(F.col("_next") <= attempt).drop("_next")
@@ -302,6 +324,6 @@ def _attempts(pending: DataFrame, fit_fn: Callable, max_attempts: int, n_chains:
         result = cut_lineage(fit_groups(due, fit_fn, n_chains=n_chains, seed=attempt_seed(seed, attempt), attempt=attempt, **options))
         runs = runs_of(result)
         done = complete_fits(runs, n_chains)
-        made.append((draws_of(result).join(done, keys, "left_semi"), runs))
+        made.append((samples_of(result).join(done, keys, "left_semi"), runs))
         pending = pending.join(done, keys, "left_anti")
     return made

@@ -133,17 +133,32 @@ def summarize_lines(lines: DataFrame, inputs: DataFrame, low: float = 0.1, high:
     return summarize_draws(rows, ["level", "thg_category", "entity_id"], "parameter", low, high, exact)
 
 
-def summarize_fits(draws: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
-    """The summaries of :func:`summarize_lines` from long-form draws, such as
-    :func:`panelfit.operators.fitting.fit_with_retries` returns."""
-    elements = summarize_draws(draws, ["thg_category", "stem"], "name", low, high).withColumnRenamed("parameter", "name")
+def _summarize_samples(samples: DataFrame, keys, low: float, high: float) -> DataFrame:
+    """:func:`summarize_draws` for rows whose ``value`` is an array of draws."""
+    pooled = samples.groupBy(*keys).agg(F.flatten(F.collect_list("value")).alias("_all"))
+    pooled = pooled.select(*keys, F.sort_array(F.filter("_all", lambda v: v.isNotNull() & ~F.isnan(v))).alias("_v"))
+    n = F.size("_v")
+
+    def quantile(q: float) -> Column:
+        place = (n - 1) * F.lit(float(q))
+        below, above = F.get("_v", F.floor(place).cast("int")), F.get("_v", F.ceil(place).cast("int"))
+        return F.when(below == above, below).otherwise((F.ceil(place) - place) * below + (place - F.floor(place)) * above)
+
+    mean = F.try_divide(F.aggregate("_v", F.lit(0.0), lambda total, v: total + v), n)
+    return pooled.select(*keys, n.cast("long").alias("n_draws"), quantile(low).alias("low"), mean.alias("mean"), quantile(high).alias("high"))
+
+
+def summarize_fits(samples: DataFrame, inputs: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """The summaries of :func:`summarize_lines` from the draws that
+    :func:`panelfit.operators.fitting.sample_with_retries` returns."""
+    elements = _summarize_samples(samples, ["thg_category", "stem", "name"], low, high)
     fits = _products(inputs)
     found = require_inputs(elements, fits).drop("_input_brand").join(fits, ["thg_category", "stem"])
     found = cut_lineage(found.withColumn("of", _element(F.col("name"), "brand_id", "_products")).where("of is not null"))
     if found.groupBy("thg_category", "of").count().where("count > 1").isEmpty():
         return found.select("of.level", "thg_category", "of.entity_id", "of.parameter", "n_draws", "low", "mean", "high")
     # Where fits share a product, its draws of all of them count together.
-    rows = draws.join(found.select("thg_category", "stem", "name", "of"), ["thg_category", "stem", "name"]).select("thg_category", "of.*", "value")
+    rows = samples.join(found.select("thg_category", "stem", "name", "of"), ["thg_category", "stem", "name"]).select("thg_category", "of.*", F.explode("value").alias("value"))
     return summarize_draws(rows, ["level", "thg_category", "entity_id"], "parameter", low, high)
 
 

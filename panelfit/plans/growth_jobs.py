@@ -94,7 +94,7 @@ def brand_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs, their R files, draws, chain runs and summaries are stored in a new
     folder under the shared work folder."""
     base = scratch_path(spark, "growth-report")
-    sinks.write_model_inputs(build_model_inputs(stages_from_folder(spark, tables_dir, ALL_CATEGORY_RULES).final), f"{base}/inputs")
+    sinks.write_model_inputs(build_model_inputs(stages_from_folder(spark, tables_dir, ALL_CATEGORY_RULES, store=True).final), f"{base}/inputs")
     inputs = spark.read.parquet(f"{base}/inputs")
     sinks.write_rdump_files(inputs, f"{base}/fits")
     run_fit(spark, f"{base}/inputs", growth_model, f"{base}/fit", n_chains=N_CHAINS, num_samples=500, num_warmup=0, seed=FIRST_SEED)

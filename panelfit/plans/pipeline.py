@@ -83,11 +83,11 @@ def run_fit(
         )
         inputs = inputs.join(per_fit.where("_complete").select(*fit.FIT_KEYS), list(fit.FIT_KEYS), "left_anti")
         starts = per_fit.where(~F.col("_complete")).select(*fit.FIT_KEYS, (F.col("_last") + 1).alias("next_attempt"))
-    draws, runs = fit.fit_with_retries(
+    samples, runs = fit.sample_with_retries(
         inputs, fit_fn, max_attempts=max_attempts, n_chains=n_chains, seed=seed, start_attempts=starts,
         num_samples=num_samples, num_warmup=num_warmup, **options,
     )
-    sinks.write_pooled_draws(draws, f"{base}/draws")
+    sinks.write_samples(samples, f"{base}/draws")
     runs.write.mode("append").parquet(runs_path)
     return sinks.read_pooled_draw_table(spark, f"{base}/draws"), spark.read.parquet(runs_path)
 
@@ -116,9 +116,9 @@ def run_summarize(spark: SparkSession, draws_path: str, inputs_path: str, out_di
     (:func:`panelfit.sources.sinks.read_summary_table`) take over the old one."""
     base = out_dir.rstrip("/")
     inputs = spark.read.parquet(inputs_path).withColumn("stem", named_stem("brand_id", "stem"))
-    draws = sinks.read_pooled_draw_table(spark, draws_path)
-    summary = cut_lineage(sm.summarize_fits(draws, inputs, low, high))
-    places = cut_lineage(sm.first_places(draws.select("thg_category", "stem", "name", "position").distinct()))
+    samples = sinks.read_samples(spark, draws_path)
+    summary = cut_lineage(sm.summarize_fits(samples, inputs, low, high))
+    places = cut_lineage(sm.first_places(samples.select("thg_category", "stem", "name", "position").distinct()))
     sinks.write_line_files(sm.summary_csv_lines(summary, places), f"{base}/csv")
     out = {"brands": sm.level_of(summary, "brand", "brand_id"), "upcs": sm.level_of(summary, "upc", "upc_id")}
     wide = []

@@ -147,27 +147,46 @@ def read_latest(spark: SparkSession, path: str, parts, schema: T.StructType | No
     return stored.join(F.broadcast(newest), [*parts, "version"], "left_semi").drop("version")
 
 
+def single_draws(samples: DataFrame) -> DataFrame:
+    """One row per draw from rows whose ``draw`` and ``value`` are arrays."""
+    others = [c for c in samples.columns if c not in ("draw", "value")]
+    return samples.select(*others, F.inline(F.arrays_zip("draw", "value"))).select(*samples.columns)
+
+
 def write_pooled_draws(draws: DataFrame, path: str) -> str:
-    """Store pooled draws under ``path``; returns the version id.
+    """:func:`write_samples` for a table with one row per draw."""
+    others = [c for c in draws.columns if c not in ("draw", "value")]
+    drawn = draws.groupBy(*others).agg(F.sort_array(F.collect_list(F.struct("draw", "value"))).alias("_drawn"))
+    return write_samples(drawn.select(*others, F.col("_drawn.draw").alias("draw"), F.col("_drawn.value").alias("value")), path)
+
+
+def write_samples(samples: DataFrame, path: str) -> str:
+    """Store pooled draws under ``path``, one row per chain and parameter element whose
+    ``draw`` and ``value`` are arrays; returns the version id.
 
     A fit written here replaces its earlier draws as a whole, other fits keep theirs.
     The draws go to ``draws``, in files of even size however many fits there are, and then
     each fit's current version to the small table ``fits``: without it, draws do not count."""
     version, fit = new_version(), ["thg_category", "stem"]
-    rows = draws.hint("rebalance", *fit).sortWithinPartitions(*fit)
+    rows = samples.hint("rebalance", *fit).sortWithinPartitions(*fit)
     rows.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{path}/draws")
-    stored = draws.sparkSession.read.parquet(f"{path}/draws").where(F.col("version") == version)
+    stored = samples.sparkSession.read.parquet(f"{path}/draws").where(F.col("version") == version)
     stored.select(*fit, "version").distinct().write.mode("append").parquet(f"{path}/fits")
     return version
 
 
-def read_pooled_draw_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current draws of every fit that :func:`write_pooled_draws` stored."""
+def read_samples(spark: SparkSession, path: str) -> DataFrame:
+    """The current draws of every fit that :func:`write_samples` stored, as it got them."""
     fit = ["thg_category", "stem"]
     current = spark.read.parquet(f"{path}/fits").groupBy(*fit).agg(F.max("version").alias("version"))
     return spark.read.parquet(f"{path}/draws").join(current, [*fit, "version"], "left_semi").drop("version")
 
 
+def read_pooled_draw_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current draws of every stored fit, one row each."""
+    return single_draws(read_samples(spark, path))
+
+
 def write_summaries(brands_wide: DataFrame, upcs_wide: DataFrame, path: str) -> None:
     """Per category a brand table and a product table (Parquet, partitioned
     by category); the categories in this run get a new version, the others

@@ -208,6 +208,17 @@ def test_the_largest_fits_get_tasks_of_their_own(spark):
     assert {n for n in Counter(r.stem.split("@")[1] for r in tasks).values()} == {3}
 
 
+def test_many_small_fits_run_all_their_chains(spark):
+    some = _inputs(spark).limit(1).drop("stem", "N_obs")
+    fits = some.crossJoin(spark.range(12).select(F.format_string("%02d", "id").alias("stem"), F.col("id").cast("int").alias("N_obs")))
+    few, many = (fit.fit_groups(fits, trend_model, n_chains=3, num_samples=4, partitions=n) for n in (1, 12))
+    # A row holds all draws of a chain's parameter, of which the model has 4.
+    assert few.where("name is not null").count() == 12 * 3 * 4
+    cols = ["stem", "chain", "draw", "name", "value", "position"]
+    drawn = sorted(fit.draws_of(few).select(*cols).collect())
+    assert len(drawn) == 12 * 3 * 4 * 4 and drawn == sorted(fit.draws_of(many).select(*cols).collect())
+
+
 def _scans(df, table):
     """How often the plan of ``df`` reads a table's file."""
     return df._jdf.queryExecution().executedPlan().toString().count(f"/{table}.parquet")
