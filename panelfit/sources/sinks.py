@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,7 +142,9 @@ def read_latest(spark: SparkSession, path: str, parts, schema: T.StructType | No
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
     stored = reader.parquet(path)
-    newest = stored.groupBy(*parts).agg(F.max("version").alias("version"))
+    # The few versions are found first and then compared: a maximum of texts sorts all rows it gets.
+    place = F.row_number().over(Window.partitionBy(*parts).orderBy(F.desc("version")))
+    newest = stored.select(*parts, "version").distinct().withColumn("_place", place).where("_place = 1").drop("_place")
     # One row per part, sent to the rows: shuffled by their part, all rows of a part would meet in one task.
     return stored.join(F.broadcast(newest), [*parts, "version"], "left_semi").drop("version")
 

@@ -59,5 +59,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def read_validation(spark: SparkSession, out: str) -> DataFrame:
     """(obs_id, copies, reason) of every observation, copies summed over the batches."""
-    checks = read_batches(spark, f"{out}/checks")
+    # A batch has one row for each observation, so combining rows while reading would only
+    # hold a whole input split in memory: they are dealt by observation first.
+    checks = read_batches(spark, f"{out}/checks").repartition("obs_id")
     return checks.groupBy("obs_id").agg(F.sum("copies").cast("int").alias("copies"), F.min("reason").alias("reason"))

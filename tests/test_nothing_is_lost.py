@@ -76,6 +76,14 @@ def test_the_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_path, no_small_
     assert rows.count() == 800 and rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_the_newest_batches_are_found_without_sorting_their_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_batch(spark.range(5), 0, path)
+    write_batch(spark.range(7), 0, path)
+    rows = read_batches(spark, path)
+    assert rows.count() == 7 and "SortAggregate" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_late_and_repeated_observations_are_validated_once(spark, tmp_path):
     def row(obs_id, day, dollars=5.0):
         values = {"obs_id": obs_id, "upc_id": 10, "t": 1, "dollars": dollars, "units": 1.0, "acv": 1.0, "avgunitprice": 1.0, "loaded_at": datetime.datetime(2024, 3, day)}
