@@ -219,6 +219,13 @@ def test_many_small_fits_run_all_their_chains(spark):
     assert len(drawn) == 12 * 3 * 4 * 4 and drawn == sorted(fit.draws_of(many).select(*cols).collect())
 
 
+def test_files_are_parsed_once_for_all_attempts(spark, monkeypatch):
+    given, run = [], fit.fit_with_retries
+    monkeypatch.setattr(fit, "fit_with_retries", lambda inputs, *args, **options: given.append(inputs) or run(inputs, *args, **options))
+    fit_jobs.fit_with_retries(spark, data_dir("sf0.001"))
+    assert _scans(given[0], "model_input_files") == 0
+
+
 def _scans(df, table):
     """How often the plan of ``df`` reads a table's file."""
     return df._jdf.queryExecution().executedPlan().toString().count(f"/{table}.parquet")
