@@ -2,7 +2,7 @@
 
 These read the stored tables as they are (no row rules), to show what the
 prepare stage will meet: broken keys, repeated and late loads, gaps, skew.
-Rows sharing an ``obs_id`` are identical copies of one load, so reports that
+Rows sharing an ``obs_id`` are identical copies of one load, so most reports that
 count observations collapse them with a partial aggregation first - a huge
 group of copies is combined before any shuffle.
 """
@@ -96,14 +96,18 @@ def category_period_sales(obs: DataFrame, upcs: DataFrame) -> DataFrame:
     """Weekly distinct observations, dollars and units per stored category,
     counting each obs_id once; NULL and NaN are left out of the sums.
 
-    Copies collapse per obs_id and observations collapse per product-week
-    before the product table is joined, so the join sees product-weeks."""
-    once = obs.groupBy("upc_id", "t", "obs_id").agg(
-        F.any_value(_finite("dollars")).alias("_d"), F.any_value(_finite("units")).alias("_u")
-    )
-    product_weeks = once.groupBy("upc_id", "t").agg(
-        F.count(F.lit(1)).alias("_obs"), F.sum("_d").alias("_d"), F.sum("_u").alias("_u")
-    )
+    Observations collapse to product-weeks before the product table is joined, so
+    the join sees product-weeks.  Nearly every product-week has one row, so a hash
+    table of them would hold all of a task's rows: they are dealt by product and
+    week and sorted once instead, and both steps walk them in that order."""
+    rows = obs.select("upc_id", "t", "obs_id", _finite("dollars").alias("_d"), _finite("units").alias("_u")).repartition("upc_id", "t")
+    copy = F.row_number().over(Window.partitionBy("upc_id", "t", "obs_id").orderBy("obs_id"))
+    once = rows.withColumn("_copy", copy).where(F.col("_copy") == 1)
+    by_id = Window.partitionBy("upc_id", "t").orderBy("obs_id")
+    week = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    product_weeks = once.select(
+        "upc_id", "t", F.row_number().over(by_id).alias("_n"), F.count(F.lit(1)).over(week).alias("_obs"), F.sum("_d").over(week).alias("_d"), F.sum("_u").over(week).alias("_u")
+    ).where(F.col("_n") == 1)
     with_category = product_weeks.join(upcs.select("upc_id", "thg_category"), "upc_id")
     agg = with_category.groupBy("thg_category", "t").agg(
         F.sum("_obs").cast("long").alias("obs"),
